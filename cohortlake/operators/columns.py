@@ -1,0 +1,69 @@
+"""Projection operators: select-cast-rename, text normalisation, domains and derived columns.
+
+Each operator rewrites columns with one ``withColumns`` or ``select`` so the
+projections collapse into a single codegen stage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cohortlake.functions import outcomes, text
+
+
+def project(df: DataFrame, spec: Mapping[str, tuple[str, str | None]]) -> DataFrame:
+    """Select ``{out: (source, type)}``; a type of None keeps the source type."""
+    cols = []
+    for out, (src, dtype) in spec.items():
+        c = F.col(src)
+        if dtype is not None:
+            c = c.cast(dtype)
+        cols.append(c.alias(out))
+    return df.select(*cols)
+
+
+def normalize_text(df: DataFrame, cols: Iterable[str], upper: Iterable[str] = ()) -> DataFrame:
+    """Trim U+0020 from ``cols``; also upper-case those in ``upper``."""
+    upper = set(upper)
+    return df.withColumns(
+        {
+            c: (F.upper(text.trim_spaces(c)) if c in upper else text.trim_spaces(c))
+            for c in cols
+        }
+    )
+
+
+def null_sentinels(df: DataFrame, cols: Iterable[str], tokens: Iterable[str] = text.MISSING_TOKENS) -> DataFrame:
+    """Turn missing-value tokens into NULL in ``cols``."""
+    tokens = list(tokens)
+    return df.withColumns({c: text.null_if_in(c, tokens) for c in cols})
+
+
+def restrict_domain(df: DataFrame, col: str, allowed: Iterable[str]) -> DataFrame:
+    """NULL out values not in ``allowed``; the row is kept."""
+    return df.withColumn(col, text.restrict_to(col, allowed))
+
+
+def strip_range_brackets(df: DataFrame, col: str) -> DataFrame:
+    return df.withColumn(col, text.strip_range_brackets(col))
+
+
+def coerce_int(df: DataFrame, cols: Iterable[str], strict: bool = False) -> DataFrame:
+    """Parse integer text; malformed values become NULL, or fail the query when ``strict``."""
+    parse = text.parse_int_strict if strict else text.parse_int
+    return df.withColumns({c: parse(c) for c in cols})
+
+
+def count_present(df: DataFrame, cols: Iterable[str], out: str) -> DataFrame:
+    """Count the non-NULL values among ``cols`` of each row; repeats count again."""
+    total: Column = F.lit(0)
+    for c in cols:
+        total = total + F.col(c).isNotNull().cast("int")
+    return df.withColumn(out, total.cast("int"))
+
+
+def bucketize(df: DataFrame, col: str, ranges, default: str, out: str) -> DataFrame:
+    return df.withColumn(out, outcomes.bucketize(col, ranges, default))
