@@ -198,3 +198,18 @@ def over_silver(sql: str) -> str:
         f"admission_source_dim AS ({lookups.ADMISSION_SOURCE_MAPPING_SQL}) "
         f"SELECT * FROM ({sql})"
     )
+
+
+def over_gold(sql: str) -> str:
+    """Make a reference query over the gold relations standalone over the landed tables."""
+    gold = {
+        "readmissions_summary": READMISSIONS_SUMMARY_SQL,
+        "readmission_distribution": READMISSION_DISTRIBUTION_SQL,
+        "readmission_by_age": READMISSION_BY_AGE_SQL,
+        "readmission_by_diagnosis": READMISSION_BY_DIAGNOSIS_SQL,
+        "readmission_by_los": READMISSION_BY_LOS_SQL,
+        "readmission_by_discharge": READMISSION_BY_DISCHARGE_SQL,
+        "readmission_by_admission_type": READMISSION_BY_ADMISSION_TYPE_SQL,
+    }
+    ctes = ", ".join(f"{name} AS (SELECT * FROM ({q}))" for name, q in gold.items())
+    return over_silver(f"WITH {ctes} SELECT * FROM ({sql})")
