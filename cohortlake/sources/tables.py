@@ -36,3 +36,12 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ids_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ids_mapping")
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path pattern for streaming one landed table.
+
+    The streaming file source needs a folder or a glob; this pattern matches
+    exactly ``<name>.parquet``, whether that is one file or a folder of parts.
+    """
+    return table_path(data_dir, name)[:-1] + "[t]"
