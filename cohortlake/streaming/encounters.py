@@ -107,12 +107,14 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Enc
                 current = state.filter(F.col("bucket").isin(touched)).select(*STATE_COLUMNS, "bucket")
             merged = latest_per_key(current.unionByName(incoming), ["encounter_id"], list(silver.LINEAGE))
             if not prepared:
-                held = current.join(incoming.select("encounter_id"), "encounter_id", "left_semi")
+                keys = incoming.select("encounter_id")
+                held = current.join(keys, "encounter_id", "left_semi")
+                candidates = merged.join(keys, "encounter_id", "left_semi")
                 lineage_same = F.lit(True)
                 for c in silver.LINEAGE:
                     lineage_same = lineage_same & F.col(f"h.{c}").eqNullSafe(F.col(f"m.{c}"))
                 changed = (
-                    merged.alias("m")
+                    candidates.alias("m")
                     .join(held.alias("h"), F.col("m.encounter_id") == F.col("h.encounter_id"), "left")
                     .filter(F.col("h.encounter_id").isNull() | ~lineage_same)
                 )
