@@ -128,3 +128,15 @@ class LayerStore:
             raise WriteCheckFailed(f"{layer}.{table}: wrote {written} rows, read back {read_back}")
         self._register(layer, table)
         return read_back
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and cut its lineage.
+
+    For inputs read many times (iterative model fitting), so each pass reads
+    the written rows instead of recomputing the plan that made them.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
