@@ -18,9 +18,6 @@ MISSING_TOKENS = ("", "?")
 # NULL as "None" or "<NA>").
 LOOKUP_NULL_TOKENS = ("", "None", "<NA>")
 
-# An optional sign followed by ASCII digits, with optional white space around.
-_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-
 
 def as_column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -49,7 +46,9 @@ def clean_text(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Colum
 
 def strip_range_brackets(c: str | Column) -> Column:
     """Drop one leading ``[`` and one trailing ``)``: ``[70-80)`` becomes ``70-80``."""
-    return F.regexp_replace(F.regexp_replace(as_column(c), r"^\[", ""), r"\)$", "")
+    col = as_column(c)
+    opened = F.when(col.startswith("["), col.substr(F.lit(2), F.length(col))).otherwise(col)
+    return F.when(opened.endswith(")"), opened.substr(F.lit(1), F.length(opened) - 1)).otherwise(opened)
 
 
 def restrict_to(c: str | Column, allowed: Iterable[str]) -> Column:
@@ -63,9 +62,10 @@ def parse_int(c: str | Column) -> Column:
 
     White space around the number is ignored. Anything else (``3.0``, ``five``,
     ``2147483648``, empty text) becomes NULL instead of failing the job.
+    Spark's string-to-int ``try_cast`` has exactly these rules and runs in
+    generated code without a regular expression.
     """
-    digits = F.regexp_extract(as_column(c), _INTEGER_TEXT, 1)
-    return F.when(digits != "", digits).try_cast("int")
+    return as_column(c).try_cast("int")
 
 
 def parse_int_strict(c: str | Column) -> Column:

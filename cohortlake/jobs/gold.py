@@ -37,13 +37,17 @@ def gold_readmission_by_los(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_readmission_by_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim = lookups.discharge_disposition_mapping(tables.ids_mapping(spark, data_dir))
-    return gold.readmission_by_discharge(_encounters(spark, data_dir), dim)
+    stacked = tables.ids_mapping(spark, data_dir)
+    dim = lookups.discharge_disposition_mapping(stacked)
+    return gold.readmission_by_discharge(_encounters(spark, data_dir), dim, lookups.dimensions_fit_broadcast(stacked))
 
 
 def gold_readmission_by_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim = lookups.admission_type_mapping(tables.ids_mapping(spark, data_dir))
-    return gold.readmission_by_admission_type(_encounters(spark, data_dir), dim)
+    stacked = tables.ids_mapping(spark, data_dir)
+    dim = lookups.admission_type_mapping(stacked)
+    return gold.readmission_by_admission_type(
+        _encounters(spark, data_dir), dim, lookups.dimensions_fit_broadcast(stacked)
+    )
 
 
 def diagnosis_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,11 @@ def readmission_by_diagnosis_count(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    dims = lookups.dimensions(tables.ids_mapping(spark, data_dir))
+    stacked = tables.ids_mapping(spark, data_dir)
+    dims = lookups.dimensions(stacked)
     return gold.gold_tables(
-        _encounters(spark, data_dir), dims[lookups.ADMISSION_TYPE], dims[lookups.DISCHARGE_DISPOSITION]
+        _encounters(spark, data_dir),
+        dims[lookups.ADMISSION_TYPE],
+        dims[lookups.DISCHARGE_DISPOSITION],
+        lookups.dimensions_fit_broadcast(stacked),
     )

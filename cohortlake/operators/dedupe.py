@@ -1,29 +1,26 @@
 """Deduplication: keep one row per key, chosen by an explicit order.
 
-Both operators are hash aggregations keyed on ``keys`` whose buffer is the
-winning row. Spark runs a partial aggregation before the shuffle, so a key
-repeated in millions of rows (a hot key) is reduced to one candidate row per
-input partition before it crosses the network, instead of landing whole in
-one task as a window partition would.
+Both operators are written as ``row_number() == 1`` over a window keyed on
+``keys``. Catalyst turns that filter into a window group limit that runs in
+two steps: each input partition first keeps only its best row per key
+(before the shuffle), then the best of those candidates is kept after it. A
+key repeated in millions of rows (a hot key) therefore sends at most one row
+per input partition across the network instead of landing whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW = "__row"
+_RANK = "__rank"
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick) -> DataFrame:
-    keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
-    if not payload:
-        return df.select(*keys).distinct()
-    chosen = pick(F.struct(*payload), F.struct(*[F.col(c) for c in order_by])).alias(_ROW)
-    return df.groupBy(*keys).agg(chosen).select(*keys, f"{_ROW}.*").select(*df.columns)
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -32,12 +29,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     When rows tie on the whole order tuple they must be equal in every column
     (copies of one line), so the result is fully determined.
     """
-    return _pick(df, keys, order_by, F.max_by)
+    return _pick(df, keys, [F.col(c).desc_nulls_last() for c in order_by])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key: the row with the smallest ``order_by`` tuple (earliest in source order)."""
-    return _pick(df, keys, order_by, F.min_by)
+    return _pick(df, keys, [F.col(c).asc_nulls_last() for c in order_by])
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:

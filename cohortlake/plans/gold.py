@@ -68,20 +68,20 @@ def readmission_by_los(enc: DataFrame) -> DataFrame:
     return rated.orderBy(label_rank("los_bucket", outcomes.LOS_ORDER))
 
 
-def _by_label(enc: DataFrame, dim: DataFrame, key: str, out: str) -> DataFrame:
-    labelled = lookup_label(enc.select(key, "readmitted"), dim, key, key, "description", out)
+def _by_label(enc: DataFrame, dim: DataFrame, key: str, out: str, broadcast: bool | None = None) -> DataFrame:
+    labelled = lookup_label(enc.select(key, "readmitted"), dim, key, key, "description", out, broadcast=broadcast)
     rated = rate_by(labelled, [out], outcomes.readmitted_30d())
     return rated.orderBy(F.col("total_cases").desc(), F.col(out))
 
 
-def readmission_by_discharge(enc: DataFrame, dim: DataFrame) -> DataFrame:
+def readmission_by_discharge(enc: DataFrame, dim: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """30-day rate per discharge disposition label; unmatched or NULL labels are ``Unknown``."""
-    return _by_label(enc, dim, "discharge_disposition_id", "discharge_disposition")
+    return _by_label(enc, dim, "discharge_disposition_id", "discharge_disposition", broadcast)
 
 
-def readmission_by_admission_type(enc: DataFrame, dim: DataFrame) -> DataFrame:
+def readmission_by_admission_type(enc: DataFrame, dim: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """30-day rate per admission type label; unmatched or NULL labels are ``Unknown``."""
-    return _by_label(enc, dim, "admission_type_id", "admission_type")
+    return _by_label(enc, dim, "admission_type_id", "admission_type", broadcast)
 
 
 def diagnosis_count_histogram(diag: DataFrame) -> DataFrame:
@@ -104,7 +104,9 @@ GOLD_TABLES = (
 )
 
 
-def gold_tables(enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame) -> dict[str, DataFrame]:
+def gold_tables(
+    enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame, broadcast: bool | None = None
+) -> dict[str, DataFrame]:
     """The seven gold tables, keyed by table name."""
     return {
         "readmissions_summary": readmissions_summary(enc),
@@ -112,8 +114,8 @@ def gold_tables(enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: Da
         "readmission_by_age": readmission_by_age(enc),
         "readmission_by_diagnosis": readmission_by_diagnosis(enc),
         "readmission_by_los": readmission_by_los(enc),
-        "readmission_by_discharge": readmission_by_discharge(enc, discharge_dim),
-        "readmission_by_admission_type": readmission_by_admission_type(enc, admission_type_dim),
+        "readmission_by_discharge": readmission_by_discharge(enc, discharge_dim, broadcast),
+        "readmission_by_admission_type": readmission_by_admission_type(enc, admission_type_dim, broadcast),
     }
 
 

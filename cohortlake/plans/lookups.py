@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions import text
 from cohortlake.operators.dedupe import keep_first
+from cohortlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from cohortlake.operators.sections import header_marker, split_sections, tag_sections
 
 ADMISSION_TYPE = "admission_type"
@@ -45,6 +46,16 @@ DIMENSIONS = {
 }
 
 
+def dimensions_fit_broadcast(stacked: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether every dimension is small enough to broadcast.
+
+    A dimension has at most one row per line of the stacked lookup, so a
+    bound on the lookup's line count bounds every dimension; checking the
+    landed lookup is cheaper than building a dimension twice.
+    """
+    return fits_broadcast(stacked, max_rows)
+
+
 def section_lines(stacked: DataFrame, block_size: int | None = None) -> DataFrame:
     """Every usable lookup line with its section: ordinal, section, id (int), description.
 
