@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.plans import lookups, risk, silver
 from cohortlake.sources import tables
+from cohortlake.jobs.refresh import checkpoint_for
 from cohortlake.sources.store import materialize
 
 
@@ -23,12 +24,12 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a 30-day readmission classifier and report its quality on held-out encounters."""
-    return risk.risk_model_report(_features(spark, data_dir))
+    return risk.risk_model_report(_features(spark, data_dir), checkpoint_for(spark, data_dir, "risk_model"))
 
 
 def readmission_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver encounter's predicted probability of 30-day readmission."""
-    return risk.risk_scores(_features(spark, data_dir))
+    return risk.risk_scores(_features(spark, data_dir), checkpoint_for(spark, data_dir, "risk_model"))
 
 
 def risk_factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:

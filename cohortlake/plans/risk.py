@@ -100,8 +100,17 @@ def split(features: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = S
     return train, holdout
 
 
-def fit(train: DataFrame) -> PipelineModel:
-    return _pipeline().fit(train)
+def fit(train: DataFrame, model_path: str | None = None) -> PipelineModel:
+    """Fit the pipeline; with ``model_path``, save it there and return the saved model.
+
+    A reloaded model carries no training summary, so it holds no reference to
+    the session and scores on any cluster that can read ``model_path``.
+    """
+    model = _pipeline().fit(train)
+    if model_path is None:
+        return model
+    model.write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def positive_probability(scored: DataFrame) -> Column:
@@ -130,19 +139,19 @@ def evaluate(model: PipelineModel, train: DataFrame, holdout: DataFrame) -> Data
     )
 
 
-def risk_model_report(features: DataFrame) -> DataFrame:
+def risk_model_report(features: DataFrame, model_path: str | None = None) -> DataFrame:
     train, holdout = split(features)
-    return evaluate(fit(train), train, holdout)
+    return evaluate(fit(train, model_path), train, holdout)
 
 
-def risk_scores(features: DataFrame) -> DataFrame:
+def risk_scores(features: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each encounter's predicted probability of 30-day readmission.
 
     The model is fit on the training split; every encounter, held-out ones
     included, is scored, and ``in_training`` says which were seen in fitting.
     """
     train, holdout = split(features)
-    model = fit(train)
+    model = fit(train, model_path)
     held = holdout.select("encounter_id", F.lit(False).alias("__held"))
     scored = model.transform(features.join(held, "encounter_id", "left"))
     return scored.select(
