@@ -82,3 +82,11 @@ def approx_top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sampled_readmission_rate(_enc(spark, data_dir))
+
+
+def readmission_by_diagnosis_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.readmission_by_diagnosis_chapter(_enc(spark, data_dir))
+
+
+def readmission_by_medication_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.readmission_by_medication_change(tables.raw_encounters(spark, data_dir))

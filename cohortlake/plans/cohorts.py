@@ -163,6 +163,62 @@ def patient_cohort_summary(enc: DataFrame) -> DataFrame:
     )
 
 
+# ICD-9-CM chapters of numeric diagnosis codes: (first code, last code, chapter).
+ICD9_CHAPTERS = (
+    (1, 139, "Infectious and parasitic"),
+    (140, 239, "Neoplasms"),
+    (240, 279, "Endocrine, nutritional, metabolic and immunity"),
+    (280, 289, "Blood"),
+    (290, 319, "Mental"),
+    (320, 389, "Nervous system and sense organs"),
+    (390, 459, "Circulatory"),
+    (460, 519, "Respiratory"),
+    (520, 579, "Digestive"),
+    (580, 629, "Genitourinary"),
+    (630, 679, "Pregnancy and childbirth"),
+    (680, 709, "Skin"),
+    (710, 739, "Musculoskeletal"),
+    (740, 759, "Congenital anomalies"),
+    (760, 779, "Perinatal"),
+    (780, 799, "Symptoms and ill-defined conditions"),
+    (800, 999, "Injury and poisoning"),
+)
+# Chapters of the lettered code families.
+ICD9_SUPPLEMENTARY = "Supplementary (V codes)"
+ICD9_EXTERNAL = "External causes (E codes)"
+ICD9_OTHER = "Other"
+
+
+def diagnosis_chapter(c: str = "diag_1"):
+    """The ICD-9-CM chapter of a diagnosis code; lettered codes match in either case."""
+    code = F.upper(F.col(c))
+    number = F.split(code, r"\.").getItem(0).try_cast("int")
+    chapter = F.when(code.startswith("V"), ICD9_SUPPLEMENTARY).when(code.startswith("E"), ICD9_EXTERNAL)
+    for lo, hi, name in ICD9_CHAPTERS:
+        chapter = chapter.when(number.between(lo, hi), name)
+    return F.when(F.col(c).isNotNull(), chapter.otherwise(ICD9_OTHER))
+
+
+def readmission_by_diagnosis_chapter(enc: DataFrame) -> DataFrame:
+    """30-day rate per ICD-9 chapter of the primary diagnosis, largest groups first."""
+    rated = rate_by(
+        enc.filter(F.col("diag_1").isNotNull()),
+        [diagnosis_chapter().alias("diagnosis_chapter")],
+        outcomes.readmitted_30d(),
+    )
+    return rated.orderBy(F.col("total_cases").desc(), "diagnosis_chapter")
+
+
+def readmission_by_medication_change(raw: DataFrame) -> DataFrame:
+    """30-day rate per (diabetes medication prescribed, medication changed) pair."""
+    enc = encounters_with(
+        raw,
+        text.trim_spaces("diabetes_med").alias("diabetes_med"),
+        text.trim_spaces("change").alias("medication_change"),
+    )
+    return rate_by(enc, ["diabetes_med", "medication_change"], outcomes.readmitted_30d())
+
+
 # Reference SQL (DuckDB dialect). Queries over ``enc`` and the dimensions are
 # wrapped with ``gold.over_silver``; the kept-line attributes come from the
 # latest-line relation of the silver reference SQL.
@@ -263,3 +319,24 @@ SELECT patient_id, CAST(count(*) AS BIGINT) AS encounters, CAST(sum(time_in_hosp
        CAST(count(DISTINCT age) AS BIGINT) AS age_bands
 FROM enc GROUP BY patient_id
 """
+
+_CHAPTER_SQL = (
+    "CASE WHEN upper(diag_1) LIKE 'V%' THEN 'Supplementary (V codes)' "
+    "WHEN upper(diag_1) LIKE 'E%' THEN 'External causes (E codes)' "
+    + " ".join(
+        f"WHEN TRY_CAST(split_part(diag_1, '.', 1) AS INTEGER) BETWEEN {lo} AND {hi} THEN '{name}'"
+        for lo, hi, name in ICD9_CHAPTERS
+    )
+    + " ELSE 'Other' END"
+)
+READMISSION_BY_DIAGNOSIS_CHAPTER_SQL = (
+    _rate_sql(_CHAPTER_SQL, "diagnosis_chapter", "enc", where="diag_1 IS NOT NULL")
+    + " ORDER BY total_cases DESC, diagnosis_chapter"
+)
+READMISSION_BY_MEDICATION_CHANGE_SQL = f"""
+SELECT trim(raw_diabetes_med, ' ') AS diabetes_med, trim(raw_change, ' ') AS medication_change,
+       CAST(count(*) AS BIGINT) AS total_cases,
+       CAST(count(*) FILTER (WHERE readmitted = '<30') AS BIGINT) AS readmitted_cases,
+       CAST(count(*) FILTER (WHERE readmitted = '<30') AS DOUBLE) / count(*) AS readmission_rate
+FROM {_LATEST} GROUP BY 1, 2
+"""

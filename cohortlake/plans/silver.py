@@ -215,7 +215,8 @@ FROM (
     landed_at, source_file, line_no,
     encounter_id AS raw_encounter_id, patient_nbr AS raw_patient_nbr,
     admission_source_id AS raw_admission_source_id, medical_specialty AS raw_medical_specialty,
-    number_inpatient AS raw_number_inpatient, a1c_result AS raw_a1c_result
+    number_inpatient AS raw_number_inpatient, a1c_result AS raw_a1c_result,
+    diabetes_med AS raw_diabetes_med, change AS raw_change
   FROM raw_encounters
 )
 """
