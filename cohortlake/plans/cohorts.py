@@ -219,9 +219,9 @@ def readmission_by_medication_change(raw: DataFrame) -> DataFrame:
     return rate_by(enc, ["diabetes_med", "medication_change"], outcomes.readmitted_30d())
 
 
-# Reference SQL (DuckDB dialect). Queries over ``enc`` and the dimensions are
+# Check SQL (DuckDB dialect). Queries over ``enc`` and the dimensions are
 # wrapped with ``gold.over_silver``; the kept-line attributes come from the
-# latest-line relation of the silver reference SQL.
+# latest-line relation of the silver check SQL.
 
 
 def _rate_sql(segment: str, alias: str, source: str, where: str = "TRUE", event: str = "readmitted = '<30'") -> str:

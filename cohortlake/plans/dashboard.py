@@ -145,7 +145,7 @@ def metric_dataset_counts(gold_tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect) over the gold relations named after their
+# Check SQL (DuckDB dialect) over the gold relations named after their
 # tables; wrap with ``gold.over_gold`` to run it over the landed tables.
 
 KPI_TOTAL_PATIENTS_SQL = "SELECT CAST(sum(total_patients) AS BIGINT) AS total_patients FROM readmissions_summary"

@@ -119,7 +119,7 @@ def gold_tables(
     }
 
 
-# Reference SQL (DuckDB dialect) for the gold tables, over a silver encounter
+# Check SQL (DuckDB dialect) for the gold tables, over a silver encounter
 # relation ``enc`` and a silver diagnosis relation ``diag`` supplied as CTEs.
 # Half-up rounding is done in integers, since DuckDB rounds ties differently.
 
@@ -192,7 +192,7 @@ FROM diag GROUP BY num_diag ORDER BY num_diag
 
 
 def over_silver(sql: str) -> str:
-    """Make a gold reference query standalone over the landed tables' views."""
+    """Make a gold check query standalone over the landed tables' views."""
     return (
         f"WITH enc AS ({silver.PATIENT_ENCOUNTERS_SQL}), diag AS ({silver.DIAGNOSES_COUNT_SQL}), "
         f"admission_type_dim AS ({lookups.ADMISSION_TYPE_MAPPING_SQL}), "
@@ -203,7 +203,7 @@ def over_silver(sql: str) -> str:
 
 
 def over_gold(sql: str) -> str:
-    """Make a reference query over the gold relations standalone over the landed tables."""
+    """Make a check query over the gold relations standalone over the landed tables."""
     gold = {
         "readmissions_summary": READMISSIONS_SUMMARY_SQL,
         "readmission_distribution": READMISSION_DISTRIBUTION_SQL,

@@ -130,7 +130,7 @@ def mapping_key_check(stacked: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over a view ``ids_mapping``) stating the same
+# Check SQL (DuckDB dialect, over a view ``ids_mapping``) stating the same
 # results with one ordered window over the whole lookup; tests compare them.
 
 SECTION_LINES_SQL = r"""

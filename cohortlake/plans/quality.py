@@ -219,7 +219,7 @@ def profile_raw_encounters(raw: DataFrame) -> DataFrame:
     return column_profile(raw)
 
 
-# Reference SQL (DuckDB dialect). Queries over ``enc`` and the gold relations
+# Check SQL (DuckDB dialect). Queries over ``enc`` and the gold relations
 # are wrapped with ``gold.over_silver``/``gold.over_gold``; the rest read the
 # landed tables directly.
 

@@ -191,7 +191,7 @@ def diagnoses_count(raw: DataFrame) -> DataFrame:
     ).filter(F.col("patient_nbr").isNotNull())
 
 
-# Reference SQL (DuckDB dialect, over views named after the landed tables) that
+# Check SQL (DuckDB dialect, over views named after the landed tables) that
 # states the same results independently of the Spark plans; tests compare them.
 
 CLEANED_LINES_SQL = r"""

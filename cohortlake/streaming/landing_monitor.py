@@ -106,7 +106,7 @@ def volume_by_day(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the final monitor table over all landed lines.
+# Check SQL (DuckDB dialect) for the final monitor table over all landed lines.
 VOLUME_BY_DAY_SQL = """
 SELECT DATE '1970-01-01' + CAST(floor(epoch_us(landed_at) / 86400000000) AS INTEGER) AS day,
        CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT source_file) AS BIGINT) AS files,

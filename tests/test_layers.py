@@ -44,6 +44,7 @@ def test_ingest_loads_each_line_once_and_quarantines_unannounced_files(spark, sf
     raw = tables.raw_encounters(spark, sf0001)
     files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
     unannounced = files[-1]
+    # A made-up manifest that announces every landed file but the last.
     manifest = spark.createDataFrame(
         [(f, "h000", "daily", None, None) for f in files[:-1]], LANDING_FILES
     )

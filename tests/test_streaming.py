@@ -59,7 +59,7 @@ def test_replayed_batch_is_not_counted_twice(spark, sf0001, scratch_dir):
     assert [tuple(r) for r in by_age] == [tuple(r) for r in expected]
 
 
-def test_landing_monitor_matches_reference(spark, sf0001, scratch_dir):
+def test_landing_monitor_matches_check_sql(spark, sf0001, scratch_dir):
     raw = tables.raw_encounters(spark, sf0001)
     landing = os.path.join(scratch_dir, "landing")
     root = os.path.join(scratch_dir, "monitor")
