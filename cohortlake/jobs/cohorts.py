@@ -13,8 +13,11 @@ def _enc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_by_admission_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim = lookups.admission_source_mapping(tables.ids_mapping(spark, data_dir))
-    return cohorts.readmission_by_admission_source(tables.raw_encounters(spark, data_dir), dim)
+    stacked = tables.ids_mapping(spark, data_dir)
+    dim = lookups.admission_source_mapping(stacked)
+    return cohorts.readmission_by_admission_source(
+        tables.raw_encounters(spark, data_dir), dim, lookups.dimensions_fit_broadcast(stacked)
+    )
 
 
 def readmission_any_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +25,13 @@ def readmission_any_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_segment_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims = lookups.dimensions(tables.ids_mapping(spark, data_dir))
+    stacked = tables.ids_mapping(spark, data_dir)
+    dims = lookups.dimensions(stacked)
     return cohorts.segment_sets(
-        _enc(spark, data_dir), dims[lookups.ADMISSION_TYPE], dims[lookups.DISCHARGE_DISPOSITION]
+        _enc(spark, data_dir),
+        dims[lookups.ADMISSION_TYPE],
+        dims[lookups.DISCHARGE_DISPOSITION],
+        lookups.dimensions_fit_broadcast(stacked),
     )
 
 

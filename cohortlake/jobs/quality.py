@@ -43,9 +43,13 @@ def silver_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_lookup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims = lookups.dimensions(tables.ids_mapping(spark, data_dir))
+    stacked = tables.ids_mapping(spark, data_dir)
+    dims = lookups.dimensions(stacked)
     return quality.unmapped_lookup_ids(
-        _enc(spark, data_dir), dims[lookups.ADMISSION_TYPE], dims[lookups.DISCHARGE_DISPOSITION]
+        _enc(spark, data_dir),
+        dims[lookups.ADMISSION_TYPE],
+        dims[lookups.DISCHARGE_DISPOSITION],
+        lookups.dimensions_fit_broadcast(stacked),
     )
 
 

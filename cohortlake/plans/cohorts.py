@@ -31,7 +31,7 @@ def encounters_with(raw: DataFrame, *extra) -> DataFrame:
     return silver.latest_encounters(raw, list(extra))
 
 
-def readmission_by_admission_source(raw: DataFrame, source_dim: DataFrame) -> DataFrame:
+def readmission_by_admission_source(raw: DataFrame, source_dim: DataFrame, broadcast: bool | None = None) -> DataFrame:
     enc = encounters_with(raw, text.parse_int("admission_source_id").alias("admission_source_id"))
     labelled = lookup_label(
         enc.select("admission_source_id", "readmitted"),
@@ -40,6 +40,7 @@ def readmission_by_admission_source(raw: DataFrame, source_dim: DataFrame) -> Da
         "admission_source_id",
         "description",
         "admission_source",
+        broadcast=broadcast,
     )
     return rate_by(labelled, ["admission_source"], outcomes.readmitted_30d())
 
@@ -51,7 +52,9 @@ def readmission_any_by_age(enc: DataFrame) -> DataFrame:
     return rated.orderBy("age_bucket")
 
 
-def segment_sets(enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame) -> DataFrame:
+def segment_sets(
+    enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame, broadcast: bool | None = None
+) -> DataFrame:
     """All five gold breakdowns as one long table, computed in a single pass.
 
     Each encounter is expanded to one (kind, segment) pair per breakdown and a
@@ -59,13 +62,20 @@ def segment_sets(enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: D
     """
     labelled = lookup_label(
         lookup_label(
-            enc, discharge_dim, "discharge_disposition_id", "discharge_disposition_id", "description", "__discharge"
+            enc,
+            discharge_dim,
+            "discharge_disposition_id",
+            "discharge_disposition_id",
+            "description",
+            "__discharge",
+            broadcast=broadcast,
         ),
         admission_type_dim,
         "admission_type_id",
         "admission_type_id",
         "description",
         "__admission_type",
+        broadcast=broadcast,
     )
     segments = {
         "age": F.col("age"),

@@ -80,12 +80,18 @@ def silver_domain_check(enc: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_lookup_ids(enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame) -> DataFrame:
+def unmapped_lookup_ids(
+    enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame, broadcast: bool | None = None
+) -> DataFrame:
     """Lookup ids used by silver encounters that their dimension lacks."""
 
     def unmapped(key: str, dim: DataFrame, name: str) -> DataFrame:
         used = enc.groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("encounters"))
-        known = maybe_broadcast(dim.select(F.col(key).alias("id")))
+        known = dim.select(F.col(key).alias("id"))
+        if broadcast is None:
+            known = maybe_broadcast(known)
+        elif broadcast:
+            known = F.broadcast(known)
         return used.join(known, "id", "left_anti").select(
             F.lit(name).alias("dimension"), "id", "encounters"
         )

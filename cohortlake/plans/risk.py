@@ -61,7 +61,9 @@ CLUSTERS = 4
 CLUSTER_SEED = 5
 
 
-def encounter_features(raw: DataFrame, admission_type_dim, discharge_dim, source_dim) -> DataFrame:
+def encounter_features(
+    raw: DataFrame, admission_type_dim, discharge_dim, source_dim, broadcast: bool | None = None
+) -> DataFrame:
     """Silver encounters with model features and the 30-day label."""
     extra = [F.col(c) for c in NUMERIC_FEATURES if c != "time_in_hospital"]
     extra += [text.trim_spaces(c).alias(c) for c in ("gender", "race", "a1c_result", "max_glu_serum", "insulin", "change", "diabetes_med")]
@@ -70,11 +72,12 @@ def encounter_features(raw: DataFrame, admission_type_dim, discharge_dim, source
         F.coalesce(text.clean_text("medical_specialty"), F.lit("Unknown")).alias("medical_specialty"),
     ]
     enc = cohorts.encounters_with(raw, *extra)
-    enc = lookup_label(enc, admission_type_dim, "admission_type_id", "admission_type_id", "description", "admission_type")
-    enc = lookup_label(
-        enc, discharge_dim, "discharge_disposition_id", "discharge_disposition_id", "description", "discharge_disposition"
-    )
-    enc = lookup_label(enc, source_dim, "admission_source_id", "admission_source_id", "description", "admission_source")
+    for dim, key, out in (
+        (admission_type_dim, "admission_type_id", "admission_type"),
+        (discharge_dim, "discharge_disposition_id", "discharge_disposition"),
+        (source_dim, "admission_source_id", "admission_source"),
+    ):
+        enc = lookup_label(enc, dim, key, key, "description", out, broadcast=broadcast)
     filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC_FEATURES}
     filled.update({c: F.coalesce(F.col(c), F.lit("Unknown")) for c in CATEGORICAL_FEATURES})
     return enc.withColumns(filled).withColumn("label", outcomes.readmitted_30d().cast("double"))
