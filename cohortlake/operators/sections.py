@@ -80,6 +80,28 @@ def header_marker(id_col: Column, label_col: Column, headers: Mapping[str, str],
     return expr
 
 
+def drop_blank_rows(df: DataFrame, cols, tokens) -> DataFrame:
+    """Drop rows where every one of ``cols`` is NULL or one of ``tokens``."""
+    blank = None
+    for c in cols:
+        b = F.coalesce(F.col(c).isin(list(tokens)), F.lit(True))
+        blank = b if blank is None else blank & b
+    return df if blank is None else df.filter(~blank)
+
+
+def parse_lookup_rows(df: DataFrame, id_col: str, label_col: str, null_labels) -> DataFrame:
+    """Keep rows whose id is all ASCII digits within int range; parse it into ``id``.
+
+    Labels listed in ``null_labels`` become NULL; the label is returned as ``description``.
+    """
+    return df.filter(F.col(id_col).rlike(r"^[0-9]+$")).withColumns(
+        {
+            "id": F.col(id_col).try_cast("int"),
+            "description": F.when(~F.col(label_col).isin(list(null_labels)), F.col(label_col)),
+        }
+    ).filter(F.col("id").isNotNull())
+
+
 def split_sections(df: DataFrame, section_col: str, sections: Mapping[str, tuple[str, str]]) -> dict[str, DataFrame]:
     """One DataFrame per section: ``{section: (id_name, label_name)}`` renames ``id`` and ``description``."""
     out = {}

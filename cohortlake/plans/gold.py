@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions import outcomes
 from cohortlake.operators.joins import lookup_label
 from cohortlake.operators.ordering import label_rank
-from cohortlake.operators.rates import percent_by, rate_by, share_of_total
+from cohortlake.operators.rates import event_rate, percent_by, rate_by, share_of_total
 from cohortlake.plans import lookups, silver
 
 RATE_COLUMNS = ("total_cases", "readmitted_cases", "readmission_rate")
@@ -26,12 +26,11 @@ RATE_COLUMNS = ("total_cases", "readmitted_cases", "readmission_rate")
 
 def readmissions_summary(enc: DataFrame) -> DataFrame:
     """One row: distinct patients, encounters, mean stay and the 30-day rate (5 decimals)."""
-    indicator = F.when(outcomes.readmitted_30d(), F.expr("1.0")).otherwise(F.expr("0.0"))
     return enc.agg(
         F.count_distinct("patient_id").alias("total_patients"),
         F.count(F.lit(1)).alias("total_encounters"),
         F.avg(F.col("time_in_hospital").cast("double")).alias("avg_length_of_stay"),
-        F.avg(indicator).alias("readmission_rate_30d"),
+        event_rate(outcomes.readmitted_30d()).alias("readmission_rate_30d"),
     )
 
 

@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from cohortlake.functions import text
 from cohortlake.operators.dedupe import keep_first
 from cohortlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
-from cohortlake.operators.sections import header_marker, split_sections, tag_sections
+from cohortlake.operators.sections import (
+    drop_blank_rows,
+    header_marker,
+    parse_lookup_rows,
+    split_sections,
+    tag_sections,
+)
 
 ADMISSION_TYPE = "admission_type"
 DISCHARGE_DISPOSITION = "discharge_disposition"
@@ -64,23 +70,16 @@ def section_lines(stacked: DataFrame, block_size: int | None = None) -> DataFram
     """
     raw_id = text.strip_all_space("admission_type_id")
     desc = text.strip_all_space("description")
-    lines = stacked.select(
-        F.col("ordinal"), raw_id.alias("raw_id"), desc.alias("desc")
-    ).filter(
-        ~(
-            F.coalesce(F.col("raw_id").isin(list(text.LOOKUP_NULL_TOKENS)), F.lit(True))
-            & F.coalesce(F.col("desc").isin(list(text.LOOKUP_NULL_TOKENS)), F.lit(True))
-        )
+    lines = drop_blank_rows(
+        stacked.select(F.col("ordinal"), raw_id.alias("raw_id"), desc.alias("desc")),
+        ["raw_id", "desc"],
+        text.LOOKUP_NULL_TOKENS,
     )
     marker = header_marker(F.col("raw_id"), F.col("desc"), SECTION_HEADERS, HEADER_LABEL)
     kwargs = {} if block_size is None else {"block_size": block_size}
     tagged = tag_sections(lines, "ordinal", marker, ADMISSION_TYPE, **kwargs)
-    return tagged.filter(text.is_all_digits("raw_id")).select(
-        "ordinal",
-        "section",
-        F.col("raw_id").try_cast("int").alias("id"),
-        F.when(~F.col("desc").isin("None", "<NA>"), F.col("desc")).alias("description"),
-    ).filter(F.col("id").isNotNull())
+    parsed = parse_lookup_rows(tagged, "raw_id", "desc", ("None", "<NA>"))
+    return parsed.select("ordinal", "section", "id", "description")
 
 
 def dimension_entries(stacked: DataFrame, block_size: int | None = None) -> DataFrame:

@@ -129,6 +129,10 @@ class LayerStore:
         self._register(layer, table)
         return read_back
 
+    def replace_from_sql(self, query: str, layer: str, table: str) -> int:
+        """Replace a table with the result of a SQL query over registered tables and views."""
+        return self.overwrite(self.spark.sql(query), layer, table)
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and cut its lineage.
