@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.plans import gold, lookups, silver
 from cohortlake.sources import tables
+from cohortlake.sources.store import materialize
 
 
 def _encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +60,15 @@ def readmission_by_diagnosis_count(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All seven gold tables over one silver encounter table.
+
+    Silver is written once to the shared checkpoint folder, so the seven
+    aggregations read its rows instead of each re-deriving it from raw.
+    """
     stacked = tables.ids_mapping(spark, data_dir)
     dims = lookups.dimensions(stacked)
     return gold.gold_tables(
-        _encounters(spark, data_dir),
+        materialize(_encounters(spark, data_dir)),
         dims[lookups.ADMISSION_TYPE],
         dims[lookups.DISCHARGE_DISPOSITION],
         lookups.dimensions_fit_broadcast(stacked),

@@ -54,7 +54,9 @@ def unmapped_lookup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.gold_reconciliation(_enc(spark, data_dir), gold_jobs.gold_tables(spark, data_dir))
+    tables_ = gold_jobs.gold_tables(spark, data_dir)
+    enc = _enc(spark, data_dir)
+    return quality.gold_reconciliation(enc, tables_)
 
 
 def landing_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
