@@ -72,3 +72,16 @@ def test_ingest_loads_each_line_once_and_quarantines_unannounced_files(spark, sf
     assert {r.source_file for r in quarantined.select("source_file").distinct().collect()} <= {unannounced}
     assert quarantined.count() == raw.filter(F.col("source_file") == unannounced).dropDuplicates(
         ["source_file", "line_no"]).count()
+
+
+def test_a_failed_silver_check_stops_the_run(spark, scratch_dir):
+    store = LayerStore(spark, os.path.join(scratch_dir, "lake"), register=False)
+    # A made-up silver row that violates the stay domain.
+    bad = spark.createDataFrame(
+        [("p", "e", "[70-80)", -3, "NO", "428", 1, 1)],
+        "patient_id string, encounter_id string, age string, time_in_hospital int, readmitted string, "
+        "diag_1 string, admission_type_id int, discharge_disposition_id int",
+    )
+    store.overwrite(bad, "silver", "patient_encounters")
+    with pytest.raises(refresh.LayerCheckFailed):
+        refresh.check_silver(store)
