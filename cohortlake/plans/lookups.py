@@ -62,11 +62,18 @@ def dimensions_fit_broadcast(stacked: DataFrame, max_rows: int = DEFAULT_BROADCA
     return fits_broadcast(stacked, max_rows)
 
 
+# A lookup of at most this many lines is section-tagged with one ordered
+# window; a larger one with the blocked two-pass fill.
+SINGLE_PASS_ROWS = 100_000
+
+
 def section_lines(stacked: DataFrame, block_size: int | None = None) -> DataFrame:
     """Every usable lookup line with its section: ordinal, section, id (int), description.
 
     One row per line with an all-digit id, before keeping the first per id.
-    The result does not depend on how the input is partitioned.
+    The result does not depend on how the input is partitioned. Without an
+    explicit ``block_size``, a lookup checked to hold at most
+    ``SINGLE_PASS_ROWS`` lines is filled in one ordered pass.
     """
     raw_id = text.strip_all_space("admission_type_id")
     desc = text.strip_all_space("description")
@@ -76,7 +83,10 @@ def section_lines(stacked: DataFrame, block_size: int | None = None) -> DataFram
         text.LOOKUP_NULL_TOKENS,
     )
     marker = header_marker(F.col("raw_id"), F.col("desc"), SECTION_HEADERS, HEADER_LABEL)
-    kwargs = {} if block_size is None else {"block_size": block_size}
+    if block_size is None:
+        kwargs = {"single_pass": fits_broadcast(stacked, SINGLE_PASS_ROWS)}
+    else:
+        kwargs = {"block_size": block_size}
     tagged = tag_sections(lines, "ordinal", marker, ADMISSION_TYPE, **kwargs)
     parsed = parse_lookup_rows(tagged, "raw_id", "desc", ("None", "<NA>"))
     return parsed.select("ordinal", "section", "id", "description")
