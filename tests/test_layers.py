@@ -85,3 +85,13 @@ def test_a_failed_silver_check_stops_the_run(spark, scratch_dir):
     store.overwrite(bad, "silver", "patient_encounters")
     with pytest.raises(refresh.LayerCheckFailed):
         refresh.check_silver(store)
+
+
+def test_quarantine_and_landing_reconciliation_tables(spark, sf0001, scratch_dir):
+    store = LayerStore(spark, os.path.join(scratch_dir, "lake"), register=False)
+    raw = tables.raw_encounters(spark, sf0001)
+    assert refresh.quarantine_rejects(store, raw) == silver.encounter_rejects(raw).count()
+    files, all_ok = refresh.reconcile_landing(store, raw, tables.landing_files(spark, sf0001))
+    statuses = {r.status for r in store.read("bronze", "landing_reconciliation").collect()}
+    assert files == store.read("bronze", "landing_reconciliation").count()
+    assert all_ok == (statuses == {"ok"})
