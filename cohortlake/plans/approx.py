@@ -51,5 +51,7 @@ def sampled_readmission_rate(
     kept = hash_sample(enc, ["encounter_id"], fraction, seed)
     return kept.agg(
         F.count(F.lit(1)).alias("sample_rows"),
-        (F.count_if(outcomes.readmitted_30d()).cast("double") / F.count(F.lit(1)).cast("double")).alias("rate"),
+        F.try_divide(F.count_if(outcomes.readmitted_30d()).cast("double"), F.count(F.lit(1)).cast("double")).alias(
+            "rate"
+        ),
     )

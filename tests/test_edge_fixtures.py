@@ -168,8 +168,12 @@ def test_panels(raw, dims):
 
 
 def test_empty_input(spark):
+    from cohortlake.plans import approx
+
     enc = silver.patient_encounters(spark.createDataFrame([], RAW_ENCOUNTERS))
     assert rows(gold.readmissions_summary(enc)) == [(0, 0, None, None)]
+    assert rows(approx.sampled_readmission_rate(enc)) == [(0, None)]
+    assert rows(approx.approx_stay_quantiles(enc)) == [(None, None, None)]
     assert rows(gold.readmission_by_age(enc)) == []
     assert rows(gold.readmission_distribution(enc)) == []
 
