@@ -135,6 +135,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Enc
         incoming.unpersist()
 
 
+def upsert_lines(
+    spark: SparkSession, lines: DataFrame, load_id: int, root: str, buckets: int = DEFAULT_BUCKETS
+) -> EncounterStreamPaths:
+    """Merge one batch load of raw lines into the silver state outside a stream.
+
+    ``load_id`` must increase with every load and be reused when a load is
+    retried, so a retried load is applied once.
+    """
+    paths = EncounterStreamPaths(root)
+    merge_batch(spark, lines, load_id, paths, buckets)
+    return paths
+
+
 def run_encounter_stream(
     spark: SparkSession,
     landing_path: str,

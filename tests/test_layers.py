@@ -95,3 +95,19 @@ def test_quarantine_and_landing_reconciliation_tables(spark, sf0001, scratch_dir
     statuses = {r.status for r in store.read("bronze", "landing_reconciliation").collect()}
     assert files == store.read("bronze", "landing_reconciliation").count()
     assert all_ok == (statuses == {"ok"})
+
+
+def test_ingest_with_a_copy_horizon_still_loads_each_line_once(spark, sf0001, scratch_dir):
+    raw = tables.raw_encounters(spark, sf0001)
+    # A made-up manifest that announces every landed file.
+    manifest = raw.select(F.col("source_file").alias("file_name")).distinct()
+    landing_dir = os.path.join(scratch_dir, "landing")
+    raw.write.mode("append").parquet(landing_dir)
+    raw.limit(40).write.mode("append").parquet(landing_dir)
+    bronze_dir = os.path.join(scratch_dir, "bronze")
+    landing.ingest_landed_files(
+        spark, landing_dir, manifest, bronze_dir, os.path.join(scratch_dir, "q"),
+        os.path.join(scratch_dir, "cp"), copy_horizon="400 days",
+    )
+    bronze = landing.read_batches(spark, bronze_dir)
+    assert bronze.count() == raw.dropDuplicates(["source_file", "line_no"]).count()

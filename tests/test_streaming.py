@@ -70,3 +70,15 @@ def test_landing_monitor_matches_check_sql(spark, sf0001, scratch_dir):
     got = landing_monitor.volume_by_day(spark, paths).collect()
     want = duckdb_rows(sf0001, landing_monitor.VOLUME_BY_DAY_SQL)
     assert same_rows(got, want), diff(got, want)
+
+
+def test_batch_upserts_leave_silver_over_all_lines(spark, sf0001, scratch_dir):
+    raw = tables.raw_encounters(spark, sf0001)
+    root = os.path.join(scratch_dir, "upserts")
+    cut = raw.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+    encounters.upsert_lines(spark, raw.filter(F.col("landed_at") >= F.lit(cut)), 1, root, buckets=4)
+    paths = encounters.upsert_lines(spark, raw.filter(F.col("landed_at") < F.lit(cut)), 2, root, buckets=4)
+    # Retrying the second load changes nothing.
+    encounters.upsert_lines(spark, raw.filter(F.col("landed_at") < F.lit(cut)), 2, root, buckets=4)
+    got = encounters.silver_from_state(spark, paths).collect()
+    assert same_rows(got, silver.patient_encounters(raw).collect())
