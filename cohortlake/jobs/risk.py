@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.jobs.refresh import checkpoint_for
 from cohortlake.plans import lookups, risk, silver
 from cohortlake.sources import tables
-from cohortlake.jobs.refresh import checkpoint_for
 from cohortlake.sources.store import materialize
 
 
@@ -24,14 +26,19 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(features)
 
 
+def _model_path(spark: SparkSession, data_dir: str) -> str:
+    """A new folder for one fitted model, so no earlier model is replaced."""
+    return f"{checkpoint_for(spark, data_dir, 'risk_models')}/{uuid.uuid4().hex}"
+
+
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a 30-day readmission classifier and report its quality on held-out encounters."""
-    return risk.risk_model_report(_features(spark, data_dir), checkpoint_for(spark, data_dir, "risk_model"))
+    return risk.risk_model_report(_features(spark, data_dir), _model_path(spark, data_dir))
 
 
 def readmission_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver encounter's predicted probability of 30-day readmission."""
-    return risk.risk_scores(_features(spark, data_dir), checkpoint_for(spark, data_dir, "risk_model"))
+    return risk.risk_scores(_features(spark, data_dir), _model_path(spark, data_dir))
 
 
 def risk_factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:

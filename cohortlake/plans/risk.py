@@ -104,7 +104,7 @@ def split(features: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = S
 
 
 def fit(train: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit the pipeline; with ``model_path``, save it there and return the saved model.
+    """Fit the pipeline; with ``model_path`` (a new folder), save it there and return the saved model.
 
     A reloaded model carries no training summary, so it holds no reference to
     the session and scores on any cluster that can read ``model_path``.
@@ -112,7 +112,7 @@ def fit(train: DataFrame, model_path: str | None = None) -> PipelineModel:
     model = _pipeline().fit(train)
     if model_path is None:
         return model
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return PipelineModel.load(model_path)
 
 

@@ -122,9 +122,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Enc
                 new = changed.select("m.age", "m.readmitted")
                 _age_changes(old, new).write.mode("overwrite").parquet(f"{paths.age_changes}/batch={batch_id}")
                 _marker(spark, paths.prepared, batch_id)
-            merged.write.mode("overwrite").parquet(paths.staging)
+            staged = f"{paths.staging}/batch={batch_id}"
+            merged.write.mode("overwrite").parquet(staged)
             (
-                spark.read.parquet(paths.staging)
+                spark.read.parquet(staged)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("bucket")
