@@ -41,6 +41,11 @@ def readmission_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_scores(_features(spark, data_dir), _model_path(spark, data_dir))
 
 
+def readmission_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted versus observed 30-day readmission per risk-score decile on held-out encounters."""
+    return risk.calibration(_features(spark, data_dir), _model_path(spark, data_dir))
+
+
 def risk_factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounter attributes ranked by how much they tell about 30-day readmission."""
     return risk.factor_importance(_features(spark, data_dir))

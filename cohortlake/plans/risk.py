@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions import outcomes, text
 from cohortlake.operators.joins import lookup_label
-from cohortlake.operators.sketches import hash_sample
+from cohortlake.operators.sketches import QUANTILE_ACCURACY, hash_sample
 from cohortlake.plans import cohorts
 
 NUMERIC_FEATURES = (
@@ -166,6 +166,38 @@ def risk_scores(features: DataFrame, model_path: str | None = None) -> DataFrame
     )
 
 
+CALIBRATION_BINS = 10
+
+
+def calibration(features: DataFrame, model_path: str | None = None, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Predicted versus observed 30-day rate per score bin on held-out encounters.
+
+    Bin edges are approximate quantiles of the held-out scores (one sketch
+    aggregation); each encounter's bin is the number of edges at or below its
+    score, so no global ranking window is needed.
+    """
+    train, holdout = split(features)
+    model = fit(train, model_path)
+    scored = model.transform(holdout)
+    scored = scored.select(positive_probability(scored).alias("p"), "label")
+    probs = [i / bins for i in range(1, bins)]
+    edges = scored.select(F.percentile_approx("p", probs, QUANTILE_ACCURACY)).scalar()
+    binned = scored.withColumn("__edges", edges).withColumn(
+        "score_bin", F.size(F.filter(F.col("__edges"), lambda e: e <= F.col("p"))).cast("int")
+    )
+    return (
+        binned.groupBy("score_bin")
+        .agg(
+            F.count(F.lit(1)).alias("encounters"),
+            F.min("p").alias("min_score"),
+            F.max("p").alias("max_score"),
+            F.avg("p").alias("predicted_rate"),
+            F.avg("label").alias("observed_rate"),
+        )
+        .orderBy("score_bin")
+    )
+
+
 def _entropy(p: Column) -> Column:
     return F.when(p > 0, -p * F.log(p)).otherwise(F.lit(0.0))
 

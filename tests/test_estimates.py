@@ -101,3 +101,12 @@ def test_factor_ranking_and_clusters(spark, sf001, enc):
     assert [r.mutual_information for r in ranked] == sorted((r.mutual_information for r in ranked), reverse=True)
     clusters = risk_jobs.patient_risk_clusters(spark, sf001).collect()
     assert sum(r.patients for r in clusters) == enc.select(F.count_distinct("patient_id")).first()[0]
+
+
+def test_calibration_bins_cover_the_held_out_rows(spark, sf001):
+    bins = risk_jobs.readmission_risk_calibration(spark, sf001).collect()
+    report = risk_jobs.readmission_risk_model(spark, sf001).first()
+    assert sum(b.encounters for b in bins) == report.holdout_rows
+    assert all(0 <= b.score_bin <= 9 for b in bins)
+    assert all(b.min_score <= b.predicted_rate <= b.max_score for b in bins)
+    assert bins[-1].predicted_rate > bins[0].predicted_rate
