@@ -43,6 +43,10 @@ def readmission_by_medical_specialty(spark: SparkSession, data_dir: str) -> Data
     return cohorts.readmission_by_medical_specialty(tables.raw_encounters(spark, data_dir))
 
 
+def readmission_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.readmission_by_payer(tables.raw_encounters(spark, data_dir))
+
+
 def readmission_by_prior_inpatient(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.readmission_by_prior_inpatient(tables.raw_encounters(spark, data_dir))
 

@@ -107,6 +107,13 @@ def readmission_by_medical_specialty(raw: DataFrame) -> DataFrame:
     return rate_by(enc, ["medical_specialty"], outcomes.readmitted_30d())
 
 
+def readmission_by_payer(raw: DataFrame) -> DataFrame:
+    """30-day rate per payer code of the kept raw line; NULL, empty or ``?`` is ``Unknown``."""
+    payer = F.coalesce(text.clean_text("payer_code"), F.lit("Unknown"))
+    enc = encounters_with(raw, payer.alias("payer_code"))
+    return rate_by(enc, ["payer_code"], outcomes.readmitted_30d())
+
+
 def readmission_by_prior_inpatient(raw: DataFrame) -> DataFrame:
     enc = encounters_with(raw, "number_inpatient").filter(F.col("number_inpatient").isNotNull())
     prior = F.least(F.col("number_inpatient"), F.lit(PRIOR_INPATIENT_CAP)).cast("int").alias("prior_inpatient")
@@ -288,6 +295,9 @@ FROM enc WHERE age IS NOT NULL GROUP BY 1, 2
 READMISSION_BY_MEDICAL_SPECIALTY_SQL = _rate_sql(
     "coalesce(NULLIF(NULLIF(trim(raw_medical_specialty, ' '), ''), '?'), 'Unknown')", "medical_specialty", _LATEST
 )
+READMISSION_BY_PAYER_SQL = _rate_sql(
+    "coalesce(NULLIF(NULLIF(trim(raw_payer_code, ' '), ''), '?'), 'Unknown')", "payer_code", _LATEST
+)
 READMISSION_BY_PRIOR_INPATIENT_SQL = (
     _rate_sql(
         f"CAST(least(raw_number_inpatient, {PRIOR_INPATIENT_CAP}) AS INTEGER)",

@@ -216,7 +216,7 @@ FROM (
     encounter_id AS raw_encounter_id, patient_nbr AS raw_patient_nbr,
     admission_source_id AS raw_admission_source_id, medical_specialty AS raw_medical_specialty,
     number_inpatient AS raw_number_inpatient, a1c_result AS raw_a1c_result,
-    diabetes_med AS raw_diabetes_med, change AS raw_change
+    diabetes_med AS raw_diabetes_med, change AS raw_change, payer_code AS raw_payer_code
   FROM raw_encounters
 )
 """
