@@ -129,14 +129,17 @@ def fit_url_models(examples: DataFrame) -> UrlModels:
 
 
 def _threshold(bins: pd.DataFrame) -> float:
-    """The difference at which the error shares of both sides are least together; 0 if a side is missing."""
+    """Where the error shares of both sides are least together, midway to the next lower difference seen.
+
+    It is 0 if a side is missing.
+    """
     table = bins.pivot_table(index="bin", columns="accepted", values="count", fill_value=0)
     if table.shape[1] < 2:
         return 0.0
     shares = table / table.sum()
     wrong = shares[True].cumsum().shift(fill_value=0) + 1 - shares[False].cumsum().shift(fill_value=0)
-    best = wrong[wrong == wrong.min()].index
-    return (float(best[len(best) // 2]) - 0.5) / _BINS
+    best = int(wrong.to_numpy().argmin())
+    return float(wrong.index[best] + wrong.index[max(best - 1, 0)]) / 2 / _BINS
 
 
 def url_difference(models: UrlModels) -> Callable[[Column | str], Column]:
