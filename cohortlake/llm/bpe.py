@@ -1,10 +1,10 @@
 """Byte-pair encoding by dynamic programming over prefixes, and decoding.
 
 For a vocabulary of merges, every prefix of a word has one encoding, so it has
-one last token. The table of last tokens is filled from left to right: of all
-tokens that end at a prefix (found by one pass of an automaton over the word),
-the last one is the only one that fits after the last token of what comes
-before it. Two tokens fit if their joined text encodes to just these two: no
+one last token. The table of last tokens is filled for the prefixes that the
+whole word needs: of all tokens that end at a prefix, found by walking left
+through an automaton of the tokens' suffixes, the last one is the only one
+that fits after the last token of what comes before it. Two tokens fit if their joined text encodes to just these two: no
 merge across their border comes before the merges that build them.
 Following the table back from the end of the word gives the ids. The time is
 linear in the length of a word, however long it is.
@@ -17,14 +17,15 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ _END_SHIFT = 0x10000
 _START = -1
 #: Characters that end a piece for ``str.split`` but not for the vocabulary's own library.
 _NO_BLANKS = "\x1c\x1d\x1e\x1f"
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 300_000
 _CACHED_LENGTH = 64
 
 
@@ -78,31 +79,55 @@ class _Fits(dict):
                 j += 1
 
 
+def _tokens_by_suffix(tokens: dict[str, int]) -> dict[str, tuple[tuple[int, int], ...]]:
+    """For every suffix of a token all tokens (id, length) that it ends with, the longest first."""
+    suffixes = sorted({t[start:] for t in tokens for start in range(len(t))}, key=len)
+    found: dict[str, tuple[tuple[int, int], ...]] = {"": ()}
+    for suffix in suffixes:
+        own = ((tokens[suffix], len(suffix)),) if suffix in tokens else ()
+        found[suffix] = own + found[suffix[1:]]
+    return found
+
+
+class _Known(dict):
+    """Remembers a function's results, and starts anew when there are too many."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, text: str) -> bytes:
+        result = self.function(text)
+        if len(text) <= _CACHED_LENGTH:
+            if len(self) >= _CACHED_WORDS:
+                self.clear()
+            self[text] = result
+        return result
+
+
 class WordEncoder:
     """Encodes text with the vocabulary of one file."""
 
     def __init__(self, vocabulary: dict):
         model = vocabulary["model"]
         self.specials = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
-        self.tokens = {i: t for t, i in (model["vocab"] | self.specials).items()}
-        split = vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._words = regex.compile(split)
+        tokens = {i: t for t, i in (model["vocab"] | self.specials).items()}
+        self.tokens = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)], pa.string())
+        self._words = regex.compile(vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._special = regex.compile("|".join(map(regex.escape, self.specials)) or r"(?!)")
-        self._bytes = _byte_letters()
-        self._symbols = {self._as_symbols(t): i for t, i in model["vocab"].items()}
-        self._text = {i: s for s, i in self._symbols.items()}
+        self._letters = _byte_letters()
+        symbols = {i: self._as_symbols(t) for t, i in model["vocab"].items()}
+        self._text = symbols
         self._merges = {}
         for rank, (left, right) in enumerate(m if isinstance(m, list) else m.split(" ") for m in model["merges"]):
             self._merges.setdefault((self._as_symbols(left), self._as_symbols(right)), rank)
         self._halves: dict[str, tuple[str, str]] = {}
-        self._ending_at = ahocorasick.Automaton()
-        for symbols, token in self._symbols.items():
-            if self._builds(symbols):
-                self._ending_at.add_word(symbols, (token, len(symbols)))
-        self._ending_at.make_automaton()
+        usable = {tokens[i]: i for i, text in symbols.items() if self._builds(text)}
+        self._final = _tokens_by_suffix({t.removesuffix(WORD_END): i for t, i in usable.items() if t.endswith(WORD_END)})
+        self._inner = _tokens_by_suffix({t: i for t, i in usable.items() if not t.endswith(WORD_END)})
         self._fits = _Fits(self._merges, lru_cache(None)(self._border))
-        self._word_ids = lru_cache(_CACHED_WORDS)(self._ids)
-        self._piece_ids = lru_cache(_CACHED_WORDS)(self._encode_piece)
+        self._word_ids = _Known(self._ids)
+        self._piece_ids = _Known(self._encode_piece)
 
     @staticmethod
     def _as_symbols(token: str) -> str:
@@ -137,53 +162,66 @@ class WordEncoder:
             halves = self._halves[part]
             part, until = halves[side], self._merges[halves]
 
-    def _ids(self, word: str) -> tuple[int, ...]:
-        """The ids of one word, by the last token of each of its prefixes."""
-        letters = "".join(map(self._bytes.__getitem__, word.encode()))
-        symbols = letters[:-1] + chr(ord(letters[-1]) + _END_SHIFT)
-        fits = self._fits
-        last = [_START, *[None] * len(symbols)]
-        for end, (token, length) in self._ending_at.iter(symbols):
-            if last[end + 1] is None and fits[last[end + 1 - length], token]:
-                last[end + 1] = token
-        ids, end = [], len(symbols)
+    def _ids(self, word: str) -> bytes:
+        """The ids of one word, by the last tokens of its prefixes."""
+        letters = word.encode().decode("latin-1").translate(self._letters)
+        last = {0: (_START, 0)}
+        if len(letters) > _CACHED_LENGTH:  # from left to right, so that no prefix has to wait for many others
+            for end in range(1, len(letters)):
+                self._fill(letters, end, last)
+        self._fill(letters, len(letters), last)
+        ids, end = array("i"), len(letters)
         while end:
-            ids.append(last[end])
-            end -= len(self._text[last[end]])
-        return tuple(reversed(ids))
+            token, length = last[end]
+            ids.append(token)
+            end -= length
+        ids.reverse()
+        return ids.tobytes()
+
+    def _fill(self, letters: str, end: int, last: dict[int, tuple[int, int]]) -> int:
+        """Put the last token of the prefix up to ``end`` into the table."""
+        suffixes = self._final if end == len(letters) else self._inner
+        start = max(0, end - 3)
+        while letters[start:end] not in suffixes:
+            start += 1
+        while start and letters[start - 1 : end] in suffixes:
+            start -= 1
+        for match in suffixes[letters[start:end]]:
+            token, length = match
+            before = end - length
+            left = last[before][0] if before in last else self._fill(letters, before, last)
+            if self._fits[left, token]:
+                last[end] = match
+                return token
+        raise ValueError(f"no token ends {letters[:end]!r}")
 
     def _normal(self, text: str) -> str:
         # Lower case goes letter by letter: a sigma at a word's end is no special case.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """All ids of a text; none for null. The special tokens' own strings give their ids."""
         if not text:
-            return []
+            return np.empty(0, dtype=np.int32)
         # No token spans a blank, so the pieces between blanks can be looked up whole.
         parts = [text] if any(c in text for c in _NO_BLANKS) else text.split()
-        ids: list[int] = []
-        for part in parts:
-            ids += self._piece_ids(part) if len(part) <= _CACHED_LENGTH else self._encode_piece(part)
-        return ids
-
-    def _encode_piece(self, text: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        at = 0
+        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, parts)), dtype=np.int32)
+
+    def _encode_piece(self, text: str) -> bytes:
+        found, at = [], 0
         for special in self._special.finditer(text):
-            self._encode_plain(text[at : special.start()], ids)
-            ids.append(self.specials[special[0]])
+            found += [*self._encode_plain(text[at : special.start()]), array("i", [self.specials[special[0]]]).tobytes()]
             at = special.end()
-        self._encode_plain(text[at:], ids)
-        return tuple(ids)
+        return b"".join([*found, *self._encode_plain(text[at:])])
 
-    def _encode_plain(self, text: str, ids: list[int]) -> None:
+    def _encode_plain(self, text: str) -> Iterator[bytes]:
         for word in self._words.findall(self._normal(text)):
-            ids += self._word_ids(word) if len(word) <= _CACHED_LENGTH else self._ids(word)
+            yield self._word_ids[word]
 
-    def decode(self, ids: Iterator[int]) -> str:
-        """The tokens of ``ids`` with blanks between them."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """For each list of ids its tokens with blanks between them; null counts as no ids."""
+        tokens = pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values))
+        return pc.fill_null(pc.binary_join(tokens, " "), "")
 
 
 @lru_cache(maxsize=2)
@@ -197,25 +235,24 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encoded_with(vocabulary: Column | str) -> Callable[[Column | str], Column]:
+def encoded_with(vocabulary: Broadcast) -> Callable[[Column | str], Column]:
     """A function of a text column that gives its token ids; null and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(vocabulary.value)
-        ids = [np.array(encoder.encode(t), dtype=np.int32) for t in texts.to_pylist()]
+        ids = [encoder.encode(t.as_py()) for t in texts]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]))
 
     return encode
 
 
-def decoded_with(vocabulary) -> Callable[[Column | str], Column]:
+def decoded_with(vocabulary: Broadcast) -> Callable[[Column | str], Column]:
     """A function of an id column that gives the decoded text; null counts as no ids."""
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary.value)
-        return pa.array([encoder.decode(x or ()) for x in ids.to_pylist()], pa.string())
+        return _encoder(vocabulary.value).decode(ids)
 
     return decode

@@ -37,4 +37,4 @@ def test_ids_and_text_are_those_of_the_library(spark, documents, both):
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.characters(max_codepoint=0x2FFF, exclude_categories=["Cs", "Cn"]), max_size=40))
 def test_any_text_encodes_as_by_the_library(both, text):
-    assert both[1].encode(text) == both[0].encode(text, add_special_tokens=False).ids
+    assert both[1].encode(text).tolist() == both[0].encode(text, add_special_tokens=False).ids
