@@ -10,33 +10,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.jobs.refresh import checkpoint_for, store_for
+from cohortlake.jobs.refresh import store_for
+from cohortlake.plans import gold
 from cohortlake.sources import tables
 from cohortlake.streaming import encounters, landing_monitor
 
 
+def _encounters(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    root = store_for(spark, data_dir).path("streams", name)
+    landing = tables.stream_path(data_dir, "raw_encounters")
+    encounters.run_encounter_stream(spark, landing, f"{root}/versions", f"{root}/checkpoint")
+    return encounters.current_encounters(spark, f"{root}/versions")
+
+
 def stream_encounters_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert landed lines into silver by encounter id; the latest version wins."""
-    root = store_for(spark, data_dir).path("streams", "silver_encounters")
-    paths = encounters.run_encounter_stream(
-        spark, tables.stream_path(data_dir, "raw_encounters"), root, checkpoint_for(spark, data_dir, "silver_stream")
-    )
-    return encounters.silver_from_state(spark, paths)
+    return _encounters(spark, data_dir, "silver_encounters")
 
 
 def stream_gold_readmission_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age-band readmission rates kept current from the stream, undoing replaced versions."""
-    root = store_for(spark, data_dir).path("streams", "gold_by_age")
-    paths = encounters.run_encounter_stream(
-        spark, tables.stream_path(data_dir, "raw_encounters"), root, checkpoint_for(spark, data_dir, "gold_stream")
-    )
-    return encounters.readmission_by_age_from_changes(spark, paths)
+    """Age-band readmission rates kept current from the stream, without the versions that were replaced."""
+    return gold.readmission_by_age(_encounters(spark, data_dir, "gold_by_age"))
 
 
 def landing_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, files and encounters landed per UTC day, from the landing stream."""
     root = store_for(spark, data_dir).path("streams", "landing_monitor")
     paths = landing_monitor.run_landing_monitor(
-        spark, tables.stream_path(data_dir, "raw_encounters"), root, checkpoint_for(spark, data_dir, "monitor")
+        spark, tables.stream_path(data_dir, "raw_encounters"), root, f"{root}/checkpoint"
     )
     return landing_monitor.volume_by_day(spark, paths)

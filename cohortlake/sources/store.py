@@ -1,28 +1,34 @@
 """The layer store: bronze, silver and gold tables under one shared root folder.
 
-Each layer is a catalog namespace and each table a Parquet folder at
-``<root>/<layer>/<table>``, registered as an external table so that users can
-query ``silver.patient_encounters`` by name. Writes replace a table and are
-verified by reading the written table back and comparing its row count with
-the number of rows the write itself observed.
-
-The root defaults to a folder under the session's warehouse directory, which
-on a cluster is shared storage that every executor can reach. A Parquet
-overwrite is not atomic: a stopped write leaves the table incomplete until
-the next run rewrites it, so every job here is a full, rerunnable replace.
+Each layer is a catalog namespace and each table a folder at
+``<root>/<layer>/<table>`` with one Parquet folder per version. A write makes
+a new version, compares the number of rows that it reads back with the number
+that it wrote, and only then publishes the version, as one small file. Readers
+take the newest published version. Files of earlier versions stay where they
+are, so a job that still reads one is never disturbed, and jobs may overlap.
+
+Published tables can be read by name (``silver.patient_encounters``), through
+a view that moves to each new version together with its schema.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.sources.tables import read_if_present
+
 # Bumped when the on-disk layout of a job's tables or checkpoints changes, so
 # a new layout never resumes from an old one.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
+
+PUBLISHED_SCHEMA = "version string, rows bigint"
 
 
 class WriteCheckFailed(RuntimeError):
@@ -33,11 +39,22 @@ class SchemaChanged(RuntimeError):
     """A rows-only overwrite would have changed the table's schema."""
 
 
+class NoSharedFolder(RuntimeError):
+    """The session names no folder that all machines of its cluster share."""
+
+
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _only_local(spark: SparkSession, setting: str) -> None:
+    if not spark.sparkContext.master.startswith("local"):
+        raise NoSharedFolder(f"set {setting} to a folder that all executors share")
+
+
 def warehouse_root(spark: SparkSession) -> str:
+    if not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+        _only_local(spark, "spark.sql.warehouse.dir")
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
@@ -45,9 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
     Uses ``spark.checkpoint.dir`` when the session sets it, else the
-    SparkContext checkpoint folder; only when neither is set does it choose a
-    folder under the warehouse directory and make it the context's checkpoint
-    folder.
+    SparkContext checkpoint folder; only a local session without either gets
+    a folder under the warehouse directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -55,6 +71,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    _only_local(spark, "spark.checkpoint.dir")
     chosen = _join(warehouse_root(spark), "_checkpoints")
     spark.sparkContext.setCheckpointDir(chosen)
     return chosen
@@ -75,64 +92,60 @@ class LayerStore:
         self.register = register
 
     @classmethod
-    def for_data(cls, spark: SparkSession, data_dir: str, register: bool = True) -> LayerStore:
-        """A store for the tables derived from one input folder, under the warehouse."""
-        return cls(spark, _join(warehouse_root(spark), "cohortlake", data_key(data_dir)), register)
+    def for_data(cls, spark: SparkSession, data_dir: str, run: str = "", register: bool = True) -> LayerStore:
+        """A store under the warehouse for the tables that one kind of run derives from one input folder."""
+        root = _join(warehouse_root(spark), "cohortlake", data_key(data_dir))
+        return cls(spark, _join(root, run) if run else root, register)
 
     def path(self, layer: str, table: str) -> str:
         return _join(self.root, layer, table)
 
-    def ensure_layer(self, layer: str) -> None:
-        """Create the layer's namespace if it is missing."""
-        if self.register:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-
-    def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
+    def _current(self, layer: str, table: str) -> str | None:
+        """The folder of the newest published version."""
+        published = read_if_present(self.spark, _join(self.path(layer, table), "published", "*"), PUBLISHED_SCHEMA)
+        newest = published.agg(F.max("version")).first()[0] if published is not None else None
+        return newest and _join(self.path(layer, table), newest)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
-
-    def _register(self, layer: str, table: str) -> None:
+        current = self._current(layer, table)
+        if current is None:
+            raise FileNotFoundError(f"{layer}.{table} has not been written under {self.root}")
+        return self.spark.read.parquet(current)
+
+    def _publish(self, layer: str, table: str, version: str, rows: int) -> None:
+        mark = self.spark.createDataFrame([(version, rows)], PUBLISHED_SCHEMA).coalesce(1)
+        mark.write.parquet(_join(self.path(layer, table), "published", version))
         if not self.register:
             return
-        name = f"{layer}.{table}"
-        location = self.path(layer, table)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        self.spark.sql(f"REFRESH TABLE {name}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        view = f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT * FROM parquet.`{self._current(layer, table)}`"
+        try:
+            self.spark.sql(view)
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
+            self.spark.sql(view)  # another job made the view at the same moment
 
     def overwrite(self, df: DataFrame, layer: str, table: str, keep_schema: bool = False) -> int:
-        """Replace a table's rows, verify the write by reading it back, and return its row count.
+        """Replace a table's rows and schema with a new, verified version, and return its row count.
 
-        With ``keep_schema`` the existing table's schema must equal the new
-        rows' schema (the rows are replaced, the schema is not); otherwise the
-        schema is replaced too.
+        With ``keep_schema`` the existing table's schema must equal the new rows' schema.
         """
-        self.ensure_layer(layer)
-        path = self.path(layer, table)
-        if keep_schema and self.exists(layer, table):
-            old = [(f.name, f.dataType) for f in self.read(layer, table).schema.fields]
+        if keep_schema and (current := self._current(layer, table)):
+            old = [(f.name, f.dataType) for f in self.spark.read.parquet(current).schema.fields]
             new = [(f.name, f.dataType) for f in df.schema.fields]
             if old != new:
                 raise SchemaChanged(f"{layer}.{table}: {old} != {new}")
-        seen = Observation(f"write_{layer}_{table}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        written = seen.get["rows"]
-        read_back = self.read(layer, table).count()
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = _join(self.path(layer, table), version)
+        seen = Observation(f"write_{version}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        written, read_back = seen.get["rows"], self.spark.read.parquet(path).count()
         if read_back != written:
             raise WriteCheckFailed(f"{layer}.{table}: wrote {written} rows, read back {read_back}")
-        self._register(layer, table)
+        self._publish(layer, table, version, read_back)
         return read_back
 
-    def replace_from_sql(self, query: str, layer: str, table: str) -> int:
-        """Replace a table with the result of a SQL query over registered tables and views."""
-        return self.overwrite(self.spark.sql(query), layer, table)
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and cut its lineage.

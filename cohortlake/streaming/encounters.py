@@ -1,207 +1,59 @@
-"""Keep silver encounters, and the age-band readmission table, current from the landing stream.
+"""Keep silver encounters, and the readmission rates drawn from them, current from the landing stream.
 
 Landed lines are read as a stream. Each micro-batch is cleaned and filtered
 like the batch silver job, reduced to its latest version per encounter, and
-merged into a silver state table that keeps each row's landing lineage. A
-version older than the one already held changes nothing, so versions may
-arrive in any order and any batches.
+written as new files under the batch's id. Nothing else is touched, so the
+cost of a batch follows the batch and not the table, and a batch replayed
+after a stop at any moment only replaces its own files.
 
-The state table is hash-partitioned into ``buckets`` folders by encounter id.
-A batch reads and rewrites only the buckets it touches (dynamic partition
-overwrite), so the cost of a merge follows the batch, not the table.
-
-Every replaced version is also turned into count changes for the age-band
-table: minus one for the version that stops counting, plus one for the new
-one. The changes of batch N are written under ``batch=N`` before the state is
-replaced, and a commit marker is written after; a batch replayed after a
-failure finds its marker and does nothing, so no change is counted twice.
+The silver table is the latest version of each encounter over all batches.
+Versions may therefore arrive in any order, and a corrected version takes the
+place of the earlier one in every rate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from cohortlake.functions import outcomes
 from cohortlake.operators.dedupe import latest_per_key
 from cohortlake.plans import silver
 from cohortlake.sources.schemas import RAW_ENCOUNTERS
+from cohortlake.sources.tables import read_if_present
 
-DEFAULT_BUCKETS = 64
-
-STATE_COLUMNS = list(silver.ENCOUNTER_COLUMNS) + list(silver.LINEAGE)
-
-
-def bucket_of(c: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
-
-
-class EncounterStreamPaths:
-    """Folders of one stream: silver state, staging, count changes and commit markers."""
+STATE_COLUMNS = [*silver.ENCOUNTER_COLUMNS, *silver.LINEAGE]
 
-    def __init__(self, root: str):
-        root = root.rstrip("/")
-        self.state = f"{root}/silver_state"
-        self.staging = f"{root}/_staging"
-        self.age_changes = f"{root}/age_changes"
-        self.prepared = f"{root}/_prepared"
-        self.commits = f"{root}/_commits"
 
+def _latest(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["encounter_id"], list(silver.LINEAGE))
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
 
-
-def _age_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Count changes per age band when ``old`` versions are replaced by ``new`` ones."""
-    leaving = old.select(
-        F.col("age").alias("age_bucket"),
-        F.lit(-1).cast("long").alias("d_total"),
-        (-outcomes.readmitted_30d().cast("long")).alias("d_readmitted"),
-    )
-    arriving = new.select(
-        F.col("age").alias("age_bucket"),
-        F.lit(1).cast("long").alias("d_total"),
-        outcomes.readmitted_30d().cast("long").alias("d_readmitted"),
-    )
-    return (
-        leaving.unionByName(arriving)
-        .filter(F.col("age_bucket").isNotNull())
-        .groupBy("age_bucket")
-        .agg(F.sum("d_total").alias("d_total"), F.sum("d_readmitted").alias("d_readmitted"))
-    )
-
-
-def _marker(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
-        f"{root}/batch={batch_id}"
-    )
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: EncounterStreamPaths, buckets: int) -> None:
-    """Merge one micro-batch of raw lines into the silver state, exactly once.
-
-    Steps: (1) write the batch's age-band count changes, computed against the
-    state as it was before the batch, and a ``prepared`` marker; (2) merge the
-    batch into the touched state buckets; (3) write the ``commit`` marker. A
-    replayed batch skips what its markers show done; step 2 alone may run
-    twice, which is harmless because the merge keeps the latest version.
-    """
-    if _read_or_none(spark, f"{paths.commits}/batch={batch_id}") is not None:
-        return
-    prepared = _read_or_none(spark, f"{paths.prepared}/batch={batch_id}") is not None
-    incoming = latest_per_key(
-        silver.passing_lines(batch).select(*STATE_COLUMNS), ["encounter_id"], list(silver.LINEAGE)
-    ).withColumn("bucket", bucket_of("encounter_id", buckets))
-    incoming.persist()
-    try:
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if touched:
-            state = _read_or_none(spark, paths.state)
-            if state is None:
-                current = spark.createDataFrame([], incoming.schema)
-            else:
-                current = state.filter(F.col("bucket").isin(touched)).select(*STATE_COLUMNS, "bucket")
-            merged = latest_per_key(current.unionByName(incoming), ["encounter_id"], list(silver.LINEAGE))
-            if not prepared:
-                keys = incoming.select("encounter_id")
-                held = current.join(keys, "encounter_id", "left_semi")
-                candidates = merged.join(keys, "encounter_id", "left_semi")
-                lineage_same = F.lit(True)
-                for c in silver.LINEAGE:
-                    lineage_same = lineage_same & F.col(f"h.{c}").eqNullSafe(F.col(f"m.{c}"))
-                changed = (
-                    candidates.alias("m")
-                    .join(held.alias("h"), F.col("m.encounter_id") == F.col("h.encounter_id"), "left")
-                    .filter(F.col("h.encounter_id").isNull() | ~lineage_same)
-                )
-                old = changed.filter(F.col("h.encounter_id").isNotNull()).select("h.age", "h.readmitted")
-                new = changed.select("m.age", "m.readmitted")
-                _age_changes(old, new).write.mode("overwrite").parquet(f"{paths.age_changes}/batch={batch_id}")
-                _marker(spark, paths.prepared, batch_id)
-            staged = f"{paths.staging}/batch={batch_id}"
-            merged.write.mode("overwrite").parquet(staged)
-            (
-                spark.read.parquet(staged)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(paths.state)
-            )
-        _marker(spark, paths.commits, batch_id)
-    finally:
-        incoming.unpersist()
-
-
-def upsert_lines(
-    spark: SparkSession, lines: DataFrame, load_id: int, root: str, buckets: int = DEFAULT_BUCKETS
-) -> EncounterStreamPaths:
-    """Merge one batch load of raw lines into the silver state outside a stream.
-
-    ``load_id`` must increase with every load and be reused when a load is
-    retried, so a retried load is applied once.
-    """
-    paths = EncounterStreamPaths(root)
-    merge_batch(spark, lines, load_id, paths, buckets)
-    return paths
+def upsert_lines(lines: DataFrame, load_id: int, root: str) -> None:
+    """Add one load of raw lines to the versions under ``root``; a load repeated under its id counts once."""
+    versions = _latest(silver.passing_lines(lines).select(*STATE_COLUMNS))
+    versions.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={load_id}")
 
 
 def run_encounter_stream(
-    spark: SparkSession,
-    landing_path: str,
-    root: str,
-    checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
-    max_files_per_trigger: int | None = None,
-) -> EncounterStreamPaths:
+    spark: SparkSession, landing_path: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
     """Process every landed file so far, then stop; resumes from ``checkpoint`` on the next call."""
-    paths = EncounterStreamPaths(root)
     reader = spark.readStream.schema(RAW_ENCOUNTERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing_path)
     query = (
-        lines.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, paths, buckets))
+        reader.parquet(landing_path)
+        .writeStream.foreachBatch(lambda batch, batch_id: upsert_lines(batch, batch_id, root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return paths
-
-
-def silver_from_state(spark: SparkSession, paths: EncounterStreamPaths) -> DataFrame:
-    """The silver encounter table held by the stream's state."""
-    state = _read_or_none(spark, paths.state)
-    if state is None:
-        return silver.patient_encounters(spark.createDataFrame([], RAW_ENCOUNTERS))
-    return state.select(*silver.ENCOUNTER_COLUMNS)
 
 
-def readmission_by_age_from_changes(spark: SparkSession, paths: EncounterStreamPaths) -> DataFrame:
-    """The age-band readmission table: the sum of every committed batch's count changes."""
-    changes = _read_or_none(spark, paths.age_changes)
-    commits = _read_or_none(spark, paths.commits)
-    if changes is None or commits is None:
-        changes = spark.createDataFrame([], "age_bucket string, d_total long, d_readmitted long")
-    else:
-        # Only batches whose merge finished count.
-        changes = changes.join(commits.select(F.col("batch_id").alias("batch")), "batch", "left_semi")
-    totals = changes.groupBy("age_bucket").agg(
-        F.sum("d_total").alias("total_cases"), F.sum("d_readmitted").alias("readmitted_cases")
-    )
-    return (
-        totals.filter(F.col("total_cases") > 0)
-        .select(
-            "age_bucket",
-            F.col("total_cases").cast("bigint"),
-            F.col("readmitted_cases").cast("bigint"),
-            (F.col("readmitted_cases").cast("double") / F.col("total_cases").cast("double")).alias(
-                "readmission_rate"
-            ),
-        )
-        .orderBy("age_bucket")
-    )
+def current_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """The silver encounter table over all batches so far."""
+    empty = silver.passing_lines(spark.createDataFrame([], RAW_ENCOUNTERS)).select(*STATE_COLUMNS)
+    stored = StructType([*empty.schema.fields, StructField("batch", LongType())])
+    versions = read_if_present(spark, root, stored)
+    return _latest(empty if versions is None else versions).select(*silver.ENCOUNTER_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.sources.schemas import RAW_ENCOUNTERS
+from cohortlake.sources.tables import read_if_present
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -33,11 +34,9 @@ class MonitorPaths:
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, days: list) -> DataFrame | None:
-    try:
-        seen = spark.read.parquet(path)
-    except Exception:
-        return None
-    return seen.filter((F.col("batch") < batch_id) & F.col("day").isin(days))
+    schema = "source_file string, encounter_id string, batch bigint, day date"
+    seen = read_if_present(spark, path, schema)
+    return None if seen is None else seen.filter((F.col("batch") < batch_id) & F.col("day").isin(days))
 
 
 def _write_new_pairs(spark, pairs: DataFrame, path: str, batch_id: int, days: list, key: str) -> None:
@@ -83,16 +82,15 @@ def run_landing_monitor(
 
 def volume_by_day(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
     """Per UTC day: landed lines (copies count), distinct files and distinct encounter ids."""
-    try:
-        lines = spark.read.parquet(paths.lines).groupBy("day").agg(F.sum("lines").cast("bigint").alias("lines"))
-    except Exception:
+    counts = read_if_present(spark, paths.lines, "day date, lines bigint, batch bigint")
+    if counts is None:
         return spark.createDataFrame([], "day date, lines bigint, files bigint, encounters bigint")
+    lines = counts.groupBy("day").agg(F.sum("lines").cast("bigint").alias("lines"))
 
     def counted(path: str, out: str) -> DataFrame:
-        try:
-            return spark.read.parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias(out))
-        except Exception:
-            return spark.createDataFrame([], f"day date, {out} bigint")
+        pairs = read_if_present(spark, path, "batch bigint, day date")
+        pairs = spark.createDataFrame([], "day date") if pairs is None else pairs
+        return pairs.groupBy("day").agg(F.count(F.lit(1)).alias(out))
 
     return (
         lines.join(counted(paths.files, "files"), "day", "left")

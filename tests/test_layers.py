@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cohortlake.jobs import refresh as refresh_jobs
 from cohortlake.plans import refresh, silver
 from cohortlake.sources import landing, tables
 from cohortlake.sources.schemas import LANDING_FILES
@@ -40,38 +43,63 @@ def test_rows_only_overwrite_refuses_a_new_schema(spark, scratch_dir):
     assert store.overwrite(spark.range(5), "silver", "t", keep_schema=True) == 5
 
 
-def test_ingest_loads_each_line_once_and_quarantines_unannounced_files(spark, sf0001, scratch_dir):
+def test_a_new_schema_shows_by_name_while_earlier_readers_go_on(spark, scratch_dir):
+    store = LayerStore(spark, os.path.join(scratch_dir, "lake"))
+    store.overwrite(spark.range(3).toDF("a"), "silver", "changing", keep_schema=True)
+    earlier = store.read("silver", "changing")
+    store.overwrite(spark.range(4).select(F.col("id").alias("b"), F.lit(1).alias("c")), "silver", "changing")
+    assert spark.table("silver.changing").columns == ["b", "c"]
+    assert (earlier.count(), store.read("silver", "changing").count()) == (3, 4)
+
+
+def test_overlapping_refreshes_leave_whole_tables(spark, sf0001):
+    jobs = (refresh_jobs.bronze_to_silver_refresh, refresh_jobs.silver_to_gold_refresh, refresh_jobs.medallion_run)
+    with ThreadPoolExecutor(3) as pool:
+        silver_rows, gold_rows, all_rows = pool.map(lambda job: dict(r[-2:] for r in job(spark, sf0001).collect()), jobs)
+    raw = tables.raw_encounters(spark, sf0001)
+    assert silver_rows["patient_encounters"] == silver.patient_encounters(raw).count()
+    assert spark.table("silver.patient_encounters").count() == silver_rows["patient_encounters"]
+    announced = landing.announced(raw, tables.landing_files(spark, sf0001))
+    assert all_rows["patient_encounters"] == silver.patient_encounters(announced).count()
+    assert gold_rows["readmissions_summary"] == all_rows["readmissions_summary"] == 1
+
+
+def test_ingest_loads_each_line_once_and_releases_files_announced_late(spark, sf0001, scratch_dir):
     raw = tables.raw_encounters(spark, sf0001)
     files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
-    unannounced = files[-1]
-    # A made-up manifest that announces every landed file but the last.
-    manifest = spark.createDataFrame(
-        [(f, "h000", "daily", None, None) for f in files[:-1]], LANDING_FILES
-    )
-    landing_dir = os.path.join(scratch_dir, "landing")
-    bronze_dir = os.path.join(scratch_dir, "bronze")
-    quarantine_dir = os.path.join(scratch_dir, "quarantine")
-    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    # Made-up manifests: one announces every landed file but the last, the other all.
+    early, late = (spark.createDataFrame([(f, "h000", "daily", None, None) for f in x], LANDING_FILES) for x in (files[:-1], files))
+    landing_dir, kept, checkpoint = (os.path.join(scratch_dir, x) for x in ("landing", "kept", "checkpoint"))
 
     first_half = raw.filter(F.col("source_file") < files[len(files) // 2])
     first_half.write.mode("append").parquet(landing_dir)
     # The same lines land a second time in another file.
     first_half.limit(50).write.mode("append").parquet(landing_dir)
-    landing.ingest_landed_files(spark, landing_dir, manifest, bronze_dir, quarantine_dir, checkpoint, 1)
-    # Stopped here; the rest lands and the ingest resumes.
-    raw.filter(F.col("source_file") >= files[len(files) // 2]).write.mode("append").parquet(landing_dir)
-    landing.ingest_landed_files(spark, landing_dir, manifest, bronze_dir, quarantine_dir, checkpoint, 1)
-    landing.ingest_landed_files(spark, landing_dir, manifest, bronze_dir, quarantine_dir, checkpoint, 1)
-
-    bronze = landing.read_batches(spark, bronze_dir)
-    expected = raw.filter(F.col("source_file") != unannounced).dropDuplicates(["source_file", "line_no"])
-    assert bronze.count() == expected.count()
-    assert bronze.select("source_file", "line_no").distinct().count() == bronze.count()
-    assert same_rows(bronze.collect(), expected.collect())
-    quarantined = landing.read_batches(spark, quarantine_dir)
-    assert {r.source_file for r in quarantined.select("source_file").distinct().collect()} <= {unannounced}
-    assert quarantined.count() == raw.filter(F.col("source_file") == unannounced).dropDuplicates(
-        ["source_file", "line_no"]).count()
+    landing.ingest_landed_files(spark, landing_dir, kept, checkpoint, 1)
+    # Stopped here; the rest lands, with more copies of early lines, and the ingest resumes.
+    raw.filter(F.col("source_file") >= files[len(files) // 2]).unionAll(first_half.limit(70)).write.mode("append").parquet(landing_dir)
+    landing.ingest_landed_files(spark, landing_dir, kept, checkpoint, 1)
+    landing.ingest_landed_files(spark, landing_dir, kept, checkpoint, 1)
+
+    lines = landing.kept_lines(spark, kept)
+    expected = raw.dropDuplicates(["source_file", "line_no"])
+    assert same_rows(landing.announced(lines, late).collect(), expected.collect())
+    held = landing.announced(lines, early, listed=False)
+    assert held.count() == expected.filter(F.col("source_file") == files[-1]).count() > 0
+    assert landing.announced(lines, early).count() == expected.count() - held.count()
+
+
+def test_a_failed_read_of_kept_lines_stops_the_ingest(spark, sf0001, scratch_dir):
+    landing_dir, kept, checkpoint = (os.path.join(scratch_dir, x) for x in ("landing", "kept", "checkpoint"))
+    raw = tables.raw_encounters(spark, sf0001).limit(20)
+    raw.write.parquet(landing_dir)
+    landing.ingest_landed_files(spark, landing_dir, kept, checkpoint)
+    broken = os.path.join(kept, "batch=0", "part-broken.parquet")
+    with open(broken, "w") as file:
+        file.write("deliberately not a Parquet file")
+    raw.write.mode("append").parquet(landing_dir)
+    with pytest.raises(StreamingQueryException):
+        landing.ingest_landed_files(spark, landing_dir, kept, checkpoint)
 
 
 def test_a_failed_silver_check_stops_the_run(spark, scratch_dir):
@@ -95,19 +123,3 @@ def test_quarantine_and_landing_reconciliation_tables(spark, sf0001, scratch_dir
     statuses = {r.status for r in store.read("bronze", "landing_reconciliation").collect()}
     assert files == store.read("bronze", "landing_reconciliation").count()
     assert all_ok == (statuses == {"ok"})
-
-
-def test_ingest_with_a_copy_horizon_still_loads_each_line_once(spark, sf0001, scratch_dir):
-    raw = tables.raw_encounters(spark, sf0001)
-    # A made-up manifest that announces every landed file.
-    manifest = raw.select(F.col("source_file").alias("file_name")).distinct()
-    landing_dir = os.path.join(scratch_dir, "landing")
-    raw.write.mode("append").parquet(landing_dir)
-    raw.limit(40).write.mode("append").parquet(landing_dir)
-    bronze_dir = os.path.join(scratch_dir, "bronze")
-    landing.ingest_landed_files(
-        spark, landing_dir, manifest, bronze_dir, os.path.join(scratch_dir, "q"),
-        os.path.join(scratch_dir, "cp"), copy_horizon="400 days",
-    )
-    bronze = landing.read_batches(spark, bronze_dir)
-    assert bronze.count() == raw.dropDuplicates(["source_file", "line_no"]).count()

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cohortlake.plans import gold, silver
+from cohortlake.plans import silver
 from cohortlake.sources import tables
 from cohortlake.streaming import encounters, landing_monitor
 
@@ -24,39 +24,30 @@ def _land_in_two_drops(spark, raw, landing):
     ]
 
 
-def test_silver_and_age_stream_match_batch(spark, sf0001, scratch_dir):
+def test_silver_stream_matches_batch_in_any_order(spark, sf0001, scratch_dir):
     raw = tables.raw_encounters(spark, sf0001)
-    landing = os.path.join(scratch_dir, "landing")
-    root = os.path.join(scratch_dir, "stream")
-    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    landing, root, checkpoint = (os.path.join(scratch_dir, x) for x in ("landing", "stream", "checkpoint"))
+    assert encounters.current_encounters(spark, root).count() == 0
     for drop in _land_in_two_drops(spark, raw, landing):
         drop()
         # Each call stops when the landed files are processed; the next one resumes.
-        paths = encounters.run_encounter_stream(
-            spark, landing, root, checkpoint, buckets=8, max_files_per_trigger=1
-        )
-    got = encounters.silver_from_state(spark, paths).collect()
+        encounters.run_encounter_stream(spark, landing, root, checkpoint, max_files_per_trigger=1)
+    encounters.run_encounter_stream(spark, landing, root, checkpoint)
+    got = encounters.current_encounters(spark, root).collect()
     want = silver.patient_encounters(raw).collect()
     assert same_rows(got, want), diff(got, want)
 
-    by_age = encounters.readmission_by_age_from_changes(spark, paths).collect()
-    expected = gold.readmission_by_age(silver.patient_encounters(raw)).collect()
-    assert [tuple(r) for r in by_age] == [tuple(r) for r in expected]
-
-    # A rerun with nothing new changes nothing.
-    paths = encounters.run_encounter_stream(spark, landing, root, checkpoint, buckets=8)
-    again = encounters.readmission_by_age_from_changes(spark, paths).collect()
-    assert [tuple(r) for r in again] == [tuple(r) for r in expected]
-
 
-def test_replayed_batch_is_not_counted_twice(spark, sf0001, scratch_dir):
+def test_a_load_stopped_half_way_is_whole_after_its_repeat(spark, sf0001, scratch_dir):
     raw = tables.raw_encounters(spark, sf0001)
-    paths = encounters.EncounterStreamPaths(os.path.join(scratch_dir, "stream"))
-    encounters.merge_batch(spark, raw, 0, paths, 4)
-    encounters.merge_batch(spark, raw, 0, paths, 4)
-    by_age = encounters.readmission_by_age_from_changes(spark, paths).collect()
-    expected = gold.readmission_by_age(silver.patient_encounters(raw)).collect()
-    assert [tuple(r) for r in by_age] == [tuple(r) for r in expected]
+    root = os.path.join(scratch_dir, "stream")
+    newer = F.col("landed_at") >= F.lit(raw.select(F.percentile_approx("landed_at", 0.5)).first()[0])
+    encounters.upsert_lines(raw.filter(newer), 0, root)
+    # What a stop in the middle of the next load leaves behind: some of its rows.
+    encounters.upsert_lines(raw.filter(~newer).limit(30), 1, root)
+    encounters.upsert_lines(raw.filter(~newer), 1, root)
+    encounters.upsert_lines(raw.filter(~newer), 1, root)
+    assert same_rows(encounters.current_encounters(spark, root).collect(), silver.patient_encounters(raw).collect())
 
 
 def test_landing_monitor_matches_check_sql(spark, sf0001, scratch_dir):
@@ -70,15 +61,3 @@ def test_landing_monitor_matches_check_sql(spark, sf0001, scratch_dir):
     got = landing_monitor.volume_by_day(spark, paths).collect()
     want = duckdb_rows(sf0001, landing_monitor.VOLUME_BY_DAY_SQL)
     assert same_rows(got, want), diff(got, want)
-
-
-def test_batch_upserts_leave_silver_over_all_lines(spark, sf0001, scratch_dir):
-    raw = tables.raw_encounters(spark, sf0001)
-    root = os.path.join(scratch_dir, "upserts")
-    cut = raw.select(F.percentile_approx("landed_at", 0.5)).first()[0]
-    encounters.upsert_lines(spark, raw.filter(F.col("landed_at") >= F.lit(cut)), 1, root, buckets=4)
-    paths = encounters.upsert_lines(spark, raw.filter(F.col("landed_at") < F.lit(cut)), 2, root, buckets=4)
-    # Retrying the second load changes nothing.
-    encounters.upsert_lines(spark, raw.filter(F.col("landed_at") < F.lit(cut)), 2, root, buckets=4)
-    got = encounters.silver_from_state(spark, paths).collect()
-    assert same_rows(got, silver.patient_encounters(raw).collect())
