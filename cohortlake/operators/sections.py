@@ -34,20 +34,10 @@ def tag_sections(
     initial: str,
     out: str = "section",
     block_size: int = DEFAULT_BLOCK_SIZE,
-    single_pass: bool = False,
 ) -> DataFrame:
     """Add ``out``: the value of ``marker`` on the latest row at or before each row,
     by ``ordinal``; ``initial`` before the first marked row.
-
-    ``single_pass`` fills with one window over all rows; use it only for an
-    input whose row count has been checked to be small.
     """
-    if single_pass:
-        everything = Window.orderBy(F.col(ordinal)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        filled = df.withColumn("__marker", marker).withColumn(
-            out, F.coalesce(F.last("__marker", ignorenulls=True).over(everything), F.lit(initial))
-        )
-        return filled.drop("__marker")
     block = F.floor(F.col(ordinal) / F.lit(block_size)).cast("long")
     marked = df.withColumn("__marker", marker).withColumn("__block", block)
 

@@ -25,6 +25,7 @@ from cohortlake.functions import text
 from cohortlake.operators.dedupe import keep_first
 from cohortlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from cohortlake.operators.sections import (
+    DEFAULT_BLOCK_SIZE,
     drop_blank_rows,
     header_marker,
     parse_lookup_rows,
@@ -62,18 +63,11 @@ def dimensions_fit_broadcast(stacked: DataFrame, max_rows: int = DEFAULT_BROADCA
     return fits_broadcast(stacked, max_rows)
 
 
-# A lookup of at most this many lines is section-tagged with one ordered
-# window; a larger one with the blocked two-pass fill.
-SINGLE_PASS_ROWS = 100_000
-
-
-def section_lines(stacked: DataFrame, block_size: int | None = None) -> DataFrame:
+def section_lines(stacked: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Every usable lookup line with its section: ordinal, section, id (int), description.
 
     One row per line with an all-digit id, before keeping the first per id.
-    The result does not depend on how the input is partitioned. Without an
-    explicit ``block_size``, a lookup checked to hold at most
-    ``SINGLE_PASS_ROWS`` lines is filled in one ordered pass.
+    The result does not depend on how the input is partitioned.
     """
     raw_id = text.strip_all_space("admission_type_id")
     desc = text.strip_all_space("description")
@@ -83,16 +77,12 @@ def section_lines(stacked: DataFrame, block_size: int | None = None) -> DataFram
         text.LOOKUP_NULL_TOKENS,
     )
     marker = header_marker(F.col("raw_id"), F.col("desc"), SECTION_HEADERS, HEADER_LABEL)
-    if block_size is None:
-        kwargs = {"single_pass": fits_broadcast(stacked, SINGLE_PASS_ROWS)}
-    else:
-        kwargs = {"block_size": block_size}
-    tagged = tag_sections(lines, "ordinal", marker, ADMISSION_TYPE, **kwargs)
+    tagged = tag_sections(lines, "ordinal", marker, ADMISSION_TYPE, block_size=block_size)
     parsed = parse_lookup_rows(tagged, "raw_id", "desc", ("None", "<NA>"))
     return parsed.select("ordinal", "section", "id", "description")
 
 
-def dimension_entries(stacked: DataFrame, block_size: int | None = None) -> DataFrame:
+def dimension_entries(stacked: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """One row per (section, id): the id's earliest line in its section."""
     lines = section_lines(stacked, block_size)
     return keep_first(lines, ["section", "id"], ["ordinal"])

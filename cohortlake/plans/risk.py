@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions import outcomes, text
 from cohortlake.operators.joins import lookup_label
 from cohortlake.operators.sketches import QUANTILE_ACCURACY, hash_sample
+from cohortlake.sources.store import materialize
 from cohortlake.plans import cohorts
 
 NUMERIC_FEATURES = (
@@ -202,9 +203,20 @@ def _entropy(p: Column) -> Column:
     return F.when(p > 0, -p * F.log(p)).otherwise(F.lit(0.0))
 
 
+def _lower_bound(rate: Column, n: Column, z: float = 1.96) -> Column:
+    """The lower end of the Wilson interval of a rate among ``n`` cases."""
+    spread = z * F.sqrt(rate * (1 - rate) / n + z * z / (4 * n * n))
+    return (rate + z * z / (2 * n) - spread) / (1 + z * z / n)
+
+
 def factor_importance(features: DataFrame) -> DataFrame:
     """Encounter attributes ranked by mutual information with 30-day readmission (in nats).
 
+    Attributes with many values share some information with any outcome by
+    chance; what is expected of that, ``(values - 1) / 2n``, is taken off. The
+    riskiest value is the one whose rate is high even at the lower end of its
+    95 % confidence interval, so a rare value doesn't lead by luck.
+
     One pass unpivots every encounter into (attribute, value) pairs and counts
     cases and events per pair, combining map-side; everything after works on
     that small per-value table.
@@ -232,17 +244,19 @@ def factor_importance(features: DataFrame) -> DataFrame:
         "events",
         (F.col("n") / total * (_entropy(F.col("events") / F.col("n")) + _entropy(1 - F.col("events") / F.col("n")))).alias("h"),
         (F.col("events") / F.col("n")).alias("rate"),
+        _lower_bound(F.col("events") / F.col("n"), F.col("n")).alias("sure_rate"),
     )
     summary = cond.groupBy("attribute").agg(
         F.sum("h").alias("h_cond"),
         F.count(F.lit(1)).alias("values"),
-        F.max_by("value", F.struct(F.col("rate"), F.col("n"))).alias("riskiest_value"),
-        F.max("rate").alias("riskiest_rate"),
+        F.max_by("value", F.struct("sure_rate", "value")).alias("riskiest_value"),
+        F.max_by("rate", F.struct("sure_rate", "value")).alias("riskiest_rate"),
     )
     h_y = _entropy(p_event) + _entropy(1 - p_event)
+    by_chance = (F.col("values") - 1) / (2 * total)
     ranked = summary.select(
         "attribute",
-        F.greatest(h_y - F.col("h_cond"), F.lit(0.0)).alias("mutual_information"),
+        F.greatest(h_y - F.col("h_cond") - by_chance, F.lit(0.0)).alias("mutual_information"),
         F.col("values").cast("bigint"),
         "riskiest_value",
         "riskiest_rate",
@@ -258,29 +272,25 @@ PATIENT_FEATURES = ("encounters", "total_stay_days", "readmitted_30d", "readmitt
 
 
 def patient_clusters(enc: DataFrame, k: int = CLUSTERS, seed: int = CLUSTER_SEED) -> DataFrame:
-    """K-means over standardized per-patient visit history, run to convergence.
+    """Each patient's cluster by standardized visit history, from k-means run to convergence.
 
-    Returns one row per cluster with its size, mean history and 30-day
-    readmission rate, ordered from highest to lowest rate.
+    Clusters are numbered from 1, the one with the highest 30-day readmission
+    rate. Every row also has its cluster's size and rate.
     """
-    patients = cohorts.patient_cohort_summary(enc).withColumns(
-        {c: F.log1p(F.col(c).cast("double")) for c in PATIENT_FEATURES}
-    )
-    assembled = VectorAssembler(inputCols=list(PATIENT_FEATURES), outputCol="raw_features").transform(patients)
+    history = cohorts.patient_cohort_summary(enc).select("patient_id", *PATIENT_FEATURES)
+    patients = materialize(history.withColumns({f"log_{c}": F.log1p(F.col(c).cast("double")) for c in PATIENT_FEATURES}))
+    logs = [f"log_{c}" for c in PATIENT_FEATURES]
+    assembled = VectorAssembler(inputCols=logs, outputCol="raw_features").transform(patients)
     scaled = StandardScaler(inputCol="raw_features", outputCol="features").fit(assembled).transform(assembled)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="cluster").fit(scaled)
-    assigned = model.transform(scaled).withColumns(
-        {c: F.expm1(F.col(c)) for c in PATIENT_FEATURES}
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="found").fit(scaled)
+    assigned = model.transform(scaled).select("patient_id", *PATIENT_FEATURES, "found")
+    rates = assigned.groupBy("found").agg(
+        F.count(F.lit(1)).alias("cluster_patients"),
+        (F.sum("readmitted_30d") / F.sum("encounters")).alias("cluster_rate_30d"),
     )
-    return (
-        assigned.groupBy("cluster")
-        .agg(
-            F.count(F.lit(1)).alias("patients"),
-            F.avg("encounters").alias("avg_encounters"),
-            F.avg("total_stay_days").alias("avg_stay_days"),
-            (F.sum("readmitted_30d") / F.sum("encounters")).alias("readmission_rate_30d"),
-            (F.sum("readmitted_any") / F.sum("encounters")).alias("readmission_rate_any"),
-        )
-        .withColumn("iterations", F.lit(model.summary.numIter))
-        .orderBy(F.col("readmission_rate_30d").desc())
+    # One row per cluster, so this window orders k rows.
+    by_risk = Window.partitionBy(F.lit(0)).orderBy(F.col("cluster_rate_30d").desc(), "found")
+    numbered = rates.withColumn("cluster", F.row_number().over(by_risk))
+    return assigned.join(F.broadcast(numbered), "found").select(
+        "patient_id", "cluster", *PATIENT_FEATURES, "cluster_patients", "cluster_rate_30d"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlake.jobs import cohorts as cohort_jobs
 from cohortlake.jobs import quality as quality_jobs
 from cohortlake.jobs import risk as risk_jobs
-from cohortlake.plans import silver
+from cohortlake.plans import risk, silver
 from cohortlake.sources import tables
 
 
@@ -100,7 +100,9 @@ def test_factor_ranking_and_clusters(spark, sf001, enc):
     assert all(r.mutual_information >= 0 for r in ranked)
     assert [r.mutual_information for r in ranked] == sorted((r.mutual_information for r in ranked), reverse=True)
     clusters = risk_jobs.patient_risk_clusters(spark, sf001).collect()
-    assert sum(r.patients for r in clusters) == enc.select(F.count_distinct("patient_id")).first()[0]
+    assert len(clusters) == len({r.patient_id for r in clusters}) == enc.select(F.count_distinct("patient_id")).first()[0]
+    rates = dict(sorted((r.cluster, r.cluster_rate_30d) for r in clusters))
+    assert list(rates.values()) == sorted(rates.values(), reverse=True)
 
 
 def test_calibration_bins_cover_the_held_out_rows(spark, sf001):
@@ -110,3 +112,12 @@ def test_calibration_bins_cover_the_held_out_rows(spark, sf001):
     assert all(0 <= b.score_bin <= 9 for b in bins)
     assert all(b.min_score <= b.predicted_rate <= b.max_score for b in bins)
     assert bins[-1].predicted_rate > bins[0].predicted_rate
+
+
+def test_values_at_random_do_not_outrank_a_real_factor(spark, sf001, enc):
+    features = risk_jobs._features(spark, sf001)
+    # Made-up codes: hundreds of values that have nothing to do with the outcome.
+    shuffled = features.withColumn("diag_1", F.pmod(F.xxhash64("encounter_id"), F.lit(500)).cast("string"))
+    ranked = {r.attribute: r for r in risk.factor_importance(shuffled).collect()}
+    assert ranked["diag_1"].mutual_information < 0.3 * ranked["prior_inpatient"].mutual_information
+    assert ranked["diag_1"].riskiest_rate < 1

@@ -94,14 +94,3 @@ def test_section_fill_matches_a_sequential_scan(spark, rows, block_size, parts):
     df = spark.createDataFrame(rows, "ordinal long, marker string").repartition(parts)
     got = tag_sections(df, "ordinal", F.col("marker"), "start", block_size=block_size).collect()
     assert {r.ordinal: r.section for r in got} == _sequential(rows)
-
-
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(
-    st.lists(st.tuples(st.integers(0, 5000), st.sampled_from([None, None, "s1", "s2"])), min_size=1, max_size=40,
-             unique_by=lambda t: t[0]),
-)
-def test_single_pass_fill_matches_a_sequential_scan(spark, rows):
-    df = spark.createDataFrame(rows, "ordinal long, marker string").repartition(3)
-    got = tag_sections(df, "ordinal", F.col("marker"), "start", single_pass=True).collect()
-    assert {r.ordinal: r.section for r in got} == _sequential(rows)
