@@ -245,7 +245,8 @@ def encoded_with(vocabulary: Broadcast) -> Callable[[Column | str], Column]:
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]))
 
-    return encode
+    # Several columns may be drawn from the ids; said to vary, they aren't computed anew for each.
+    return encode.asNondeterministic()
 
 
 def decoded_with(vocabulary: Broadcast) -> Callable[[Column | str], Column]:
