@@ -112,7 +112,6 @@ class WordEncoder:
         model = vocabulary["model"]
         self.specials = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
         tokens = {i: t for t, i in (model["vocab"] | self.specials).items()}
-        self.tokens = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)], pa.string())
         self._words = regex.compile(vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._special = regex.compile("|".join(map(regex.escape, self.specials)) or r"(?!)")
         self._letters = _byte_letters()
@@ -218,17 +217,21 @@ class WordEncoder:
         for word in self._words.findall(self._normal(text)):
             yield self._word_ids[word]
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """For each list of ids its tokens with blanks between them; null counts as no ids."""
-        tokens = pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values))
-        return pc.fill_null(pc.binary_join(tokens, " "), "")
-
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> WordEncoder:
     return WordEncoder(json.loads(vocabulary))
 
 
+@lru_cache(maxsize=2)
+def _tokens(vocabulary: str) -> pa.Array:
+    """The token of every id."""
+    content = json.loads(vocabulary)
+    ids = content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
+    tokens = {i: t for t, i in ids.items()}
+    return pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)], pa.string())
+
+
 def read_vocabulary(path: str) -> str:
     """The content of a vocabulary file, which travels to the executors with the functions below."""
     with open(path, encoding="utf-8") as file:
@@ -250,10 +253,11 @@ def encoded_with(vocabulary: Broadcast) -> Callable[[Column | str], Column]:
 
 
 def decoded_with(vocabulary: Broadcast) -> Callable[[Column | str], Column]:
-    """A function of an id column that gives the decoded text; null counts as no ids."""
+    """A function of an id column that gives the tokens with blanks between them; null counts as no ids."""
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return _encoder(vocabulary.value).decode(ids)
+        tokens = pa.ListArray.from_arrays(ids.offsets, _tokens(vocabulary.value).take(ids.values))
+        return pc.fill_null(pc.binary_join(tokens, " "), "")
 
     return decode
