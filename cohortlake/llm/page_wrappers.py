@@ -242,7 +242,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch["host"], batch["html"], strict=True):
                 own = wrapper_of(parse(html))
                 found[host] = aligned(found[host], own) if host in found else own
-        yield pd.DataFrame({"host": [*found], "wrapper": [json.dumps(w) for w in found.values()]})
+        if found:
+            yield pd.DataFrame({"host": [*found], "wrapper": [json.dumps(w) for w in found.values()]})
 
     def of_host(parts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": parts["host"][:1], "wrapper": [_together([*parts["wrapper"]])]})

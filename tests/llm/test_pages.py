@@ -30,8 +30,9 @@ def test_pages_of_a_host_share_a_wrapper(spark):
     pages = [(i, f"http://A.example/{i}?x", html.format(i, "More. " * i)) for i in range(12)]
     pages += [(20, None, PAGE.format(2)), (21, "http://b.example", None), (22, "http://a.example/odd", PAGE.format(3)), (0, "http://c.example", "")]
     rows = spark.createDataFrame(pages, "page_id long, url string, html string")
-    for limit in (16_000_000, 0):
-        found = [(r["page_id"], r["text"]) for r in main_texts(rows, limit).collect()]
+    # In more partitions than rows, some partitions are empty.
+    for dealt, limit in ((rows, 16_000_000), (rows, 0), (rows.repartition(2 * len(pages)), 0)):
+        found = [(r["page_id"], r["text"]) for r in main_texts(dealt, limit).collect()]
         assert len(found) == len(pages)
         assert all("Story number 5" in t and "Daily news" not in t for i, t in found if i == 5)
         assert dict(found)[20].startswith("Title 2") and dict(found)[22].startswith("Title 3") and dict(found)[21] == ""
