@@ -38,17 +38,13 @@ def gold_readmission_by_los(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_readmission_by_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
-    stacked = tables.ids_mapping(spark, data_dir)
-    dim = lookups.discharge_disposition_mapping(stacked)
-    return gold.readmission_by_discharge(_encounters(spark, data_dir), dim, lookups.dimensions_fit_broadcast(stacked))
+    dim = lookups.discharge_disposition_mapping(tables.ids_mapping(spark, data_dir))
+    return gold.readmission_by_discharge(_encounters(spark, data_dir), dim)
 
 
 def gold_readmission_by_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    stacked = tables.ids_mapping(spark, data_dir)
-    dim = lookups.admission_type_mapping(stacked)
-    return gold.readmission_by_admission_type(
-        _encounters(spark, data_dir), dim, lookups.dimensions_fit_broadcast(stacked)
-    )
+    dim = lookups.admission_type_mapping(tables.ids_mapping(spark, data_dir))
+    return gold.readmission_by_admission_type(_encounters(spark, data_dir), dim)
 
 
 def diagnosis_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +55,16 @@ def readmission_by_diagnosis_count(spark: SparkSession, data_dir: str) -> DataFr
     return gold.readmission_by_diagnosis_count(_diagnoses(spark, data_dir))
 
 
-def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All seven gold tables over one silver encounter table.
+def silver_and_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The silver encounter table and all seven gold tables over it.
 
-    Silver is written once to the shared checkpoint folder, so the seven
-    aggregations read its rows instead of each re-deriving it from raw.
+    Silver is written once to the shared checkpoint folder, so all that is
+    made of it reads its rows instead of deriving them from raw again.
     """
-    stacked = tables.ids_mapping(spark, data_dir)
-    dims = lookups.dimensions(stacked)
-    return gold.gold_tables(
-        materialize(_encounters(spark, data_dir)),
-        dims[lookups.ADMISSION_TYPE],
-        dims[lookups.DISCHARGE_DISPOSITION],
-        lookups.dimensions_fit_broadcast(stacked),
-    )
+    dims = lookups.dimensions(tables.ids_mapping(spark, data_dir))
+    enc = materialize(_encounters(spark, data_dir))
+    return enc, gold.gold_tables(enc, dims[lookups.ADMISSION_TYPE], dims[lookups.DISCHARGE_DISPOSITION])
+
+
+def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return silver_and_gold(spark, data_dir)[1]

@@ -43,20 +43,14 @@ def silver_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_lookup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    stacked = tables.ids_mapping(spark, data_dir)
-    dims = lookups.dimensions(stacked)
+    dims = lookups.dimensions(tables.ids_mapping(spark, data_dir))
     return quality.unmapped_lookup_ids(
-        _enc(spark, data_dir),
-        dims[lookups.ADMISSION_TYPE],
-        dims[lookups.DISCHARGE_DISPOSITION],
-        lookups.dimensions_fit_broadcast(stacked),
+        _enc(spark, data_dir), dims[lookups.ADMISSION_TYPE], dims[lookups.DISCHARGE_DISPOSITION]
     )
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables_ = gold_jobs.gold_tables(spark, data_dir)
-    enc = _enc(spark, data_dir)
-    return quality.gold_reconciliation(enc, tables_)
+    return quality.gold_reconciliation(*gold_jobs.silver_and_gold(spark, data_dir))
 
 
 def landing_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,23 @@ def rate_by(
     return grouped.withColumn(rate, F.col(events).cast("double") / F.col(total).cast("double"))
 
 
+def rate_by_label(
+    df: DataFrame, labels: DataFrame, key: str, label: str, out: str, event: Column, default: str = "Unknown"
+) -> DataFrame:
+    """``rate_by`` over the labels that ``labels``, unique on ``key``, gives to the rows' ``key``.
+
+    Rows are counted per key first, so only one row per distinct key is
+    joined, however many rows share it. Keys without a label count as
+    ``default``.
+    """
+    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("total_cases"), F.count_if(event).alias("readmitted_cases"))
+    named = counted.join(labels.select(key, F.col(label).alias("__label")), key, "left")
+    grouped = named.groupBy(F.coalesce("__label", F.lit(default)).alias(out)).agg(
+        F.sum("total_cases").alias("total_cases"), F.sum("readmitted_cases").alias("readmitted_cases")
+    )
+    return grouped.withColumn("readmission_rate", F.col("readmitted_cases").cast("double") / F.col("total_cases"))
+
+
 def rounded_percent(events: Column, total: Column, scale: int = 2) -> Column:
     """``100 * events / total`` in decimal arithmetic, rounded half up to ``scale`` places."""
     return F.round(F.expr("100.0") * events / total, scale)

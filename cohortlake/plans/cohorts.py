@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions import outcomes, text
-from cohortlake.operators.joins import lookup_label
-from cohortlake.operators.rates import rate_by
+from cohortlake.operators.rates import rate_by, rate_by_label
 from cohortlake.plans import silver
 
 # Segment kinds of the long segment table, in the order the gold tables list them.
@@ -31,18 +30,11 @@ def encounters_with(raw: DataFrame, *extra) -> DataFrame:
     return silver.latest_encounters(raw, list(extra))
 
 
-def readmission_by_admission_source(raw: DataFrame, source_dim: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def readmission_by_admission_source(raw: DataFrame, source_dim: DataFrame) -> DataFrame:
     enc = encounters_with(raw, text.parse_int("admission_source_id").alias("admission_source_id"))
-    labelled = lookup_label(
-        enc.select("admission_source_id", "readmitted"),
-        source_dim,
-        "admission_source_id",
-        "admission_source_id",
-        "description",
-        "admission_source",
-        broadcast=broadcast,
+    return rate_by_label(
+        enc, source_dim, "admission_source_id", "description", "admission_source", outcomes.readmitted_30d()
     )
-    return rate_by(labelled, ["admission_source"], outcomes.readmitted_30d())
 
 
 def readmission_any_by_age(enc: DataFrame) -> DataFrame:
@@ -52,45 +44,45 @@ def readmission_any_by_age(enc: DataFrame) -> DataFrame:
     return rated.orderBy("age_bucket")
 
 
-def segment_sets(
-    enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame, broadcast: bool | None = None
-) -> DataFrame:
+def segment_sets(enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame) -> DataFrame:
     """All five gold breakdowns as one long table, computed in a single pass.
 
     Each encounter is expanded to one (kind, segment) pair per breakdown and a
     single aggregation counts them, instead of scanning silver five times.
+    Lookup ids are counted as ids; the few counted rows then get their labels.
     """
-    labelled = lookup_label(
-        lookup_label(
-            enc,
-            discharge_dim,
-            "discharge_disposition_id",
-            "discharge_disposition_id",
-            "description",
-            "__discharge",
-            broadcast=broadcast,
-        ),
-        admission_type_dim,
-        "admission_type_id",
-        "admission_type_id",
-        "description",
-        "__admission_type",
-        broadcast=broadcast,
-    )
-    segments = {
+    plain = {
         "age": F.col("age"),
         "diagnosis": F.col("diag_1"),
         "length_of_stay": F.when(F.col("time_in_hospital").isNotNull(), outcomes.los_bucket()),
-        "discharge": F.col("__discharge"),
-        "admission_type": F.col("__admission_type"),
     }
-    pairs = labelled.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(k).alias("segment_kind"), v.alias("segment")) for k, v in segments.items()])
-        ).alias("s"),
-        "readmitted",
-    ).select("s.*", "readmitted")
-    return rate_by(pairs.filter(F.col("segment").isNotNull()), ["segment_kind", "segment"], outcomes.readmitted_30d())
+    looked_up = {
+        "discharge": ("discharge_disposition_id", discharge_dim),
+        "admission_type": ("admission_type_id", admission_type_dim),
+    }
+    none = F.lit(None)
+    pairs = [F.struct(F.lit(k).alias("segment_kind"), v.alias("segment"), none.cast("int").alias("id")) for k, v in plain.items()]
+    pairs += [
+        F.struct(F.lit(k).alias("segment_kind"), none.cast("string").alias("segment"), F.col(key).alias("id"))
+        for k, (key, _) in looked_up.items()
+    ]
+    by_id = F.col("segment_kind").isin(*looked_up)
+    counted = (
+        enc.select("readmitted", F.inline(F.array(*pairs)))
+        .where(by_id | F.col("segment").isNotNull())
+        .groupBy("segment_kind", "segment", "id")
+        .agg(F.count(F.lit(1)).alias("total"), F.count_if(outcomes.readmitted_30d()).alias("readmitted"))
+    )
+    discharges, types = (
+        dim.select(F.lit(k).alias("segment_kind"), F.col(key).alias("id"), F.col("description").alias("label"))
+        for k, (key, dim) in looked_up.items()
+    )
+    labelled = counted.join(discharges.unionByName(types), ["segment_kind", "id"], "left")
+    segment = F.when(by_id, F.coalesce("label", F.lit("Unknown"))).otherwise(F.col("segment"))
+    grouped = labelled.groupBy("segment_kind", segment.alias("segment")).agg(
+        F.sum("total").alias("total_cases"), F.sum("readmitted").alias("readmitted_cases")
+    )
+    return grouped.withColumn("readmission_rate", F.col("readmitted_cases").cast("double") / F.col("total_cases"))
 
 
 def readmission_by_age_and_los(enc: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ analysis uses the broader "at any time". A NULL outcome stays in every
 denominator except the outcome distribution's.
 
 Each breakdown is one grouped aggregation (partial aggregate, hash exchange on
-the segment, final aggregate); lookups join a size-checked broadcast
-dimension, so the fact is never shuffled for a join.
+the segment, final aggregate); lookup labels are joined to the counted ids,
+so no encounter row takes part in a join.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions import outcomes
-from cohortlake.operators.joins import lookup_label
 from cohortlake.operators.ordering import label_rank
-from cohortlake.operators.rates import event_rate, percent_by, rate_by, share_of_total
+from cohortlake.operators.rates import event_rate, percent_by, rate_by, rate_by_label, share_of_total
 from cohortlake.plans import lookups, silver
 
 RATE_COLUMNS = ("total_cases", "readmitted_cases", "readmission_rate")
@@ -67,20 +66,19 @@ def readmission_by_los(enc: DataFrame) -> DataFrame:
     return rated.orderBy(label_rank("los_bucket", outcomes.LOS_ORDER))
 
 
-def _by_label(enc: DataFrame, dim: DataFrame, key: str, out: str, broadcast: bool | None = None) -> DataFrame:
-    labelled = lookup_label(enc.select(key, "readmitted"), dim, key, key, "description", out, broadcast=broadcast)
-    rated = rate_by(labelled, [out], outcomes.readmitted_30d())
+def _by_label(enc: DataFrame, dim: DataFrame, key: str, out: str) -> DataFrame:
+    rated = rate_by_label(enc, dim, key, "description", out, outcomes.readmitted_30d())
     return rated.orderBy(F.col("total_cases").desc(), F.col(out))
 
 
-def readmission_by_discharge(enc: DataFrame, dim: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def readmission_by_discharge(enc: DataFrame, dim: DataFrame) -> DataFrame:
     """30-day rate per discharge disposition label; unmatched or NULL labels are ``Unknown``."""
-    return _by_label(enc, dim, "discharge_disposition_id", "discharge_disposition", broadcast)
+    return _by_label(enc, dim, "discharge_disposition_id", "discharge_disposition")
 
 
-def readmission_by_admission_type(enc: DataFrame, dim: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def readmission_by_admission_type(enc: DataFrame, dim: DataFrame) -> DataFrame:
     """30-day rate per admission type label; unmatched or NULL labels are ``Unknown``."""
-    return _by_label(enc, dim, "admission_type_id", "admission_type", broadcast)
+    return _by_label(enc, dim, "admission_type_id", "admission_type")
 
 
 def diagnosis_count_histogram(diag: DataFrame) -> DataFrame:
@@ -103,9 +101,7 @@ GOLD_TABLES = (
 )
 
 
-def gold_tables(
-    enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame, broadcast: bool | None = None
-) -> dict[str, DataFrame]:
+def gold_tables(enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame) -> dict[str, DataFrame]:
     """The seven gold tables, keyed by table name."""
     return {
         "readmissions_summary": readmissions_summary(enc),
@@ -113,8 +109,8 @@ def gold_tables(
         "readmission_by_age": readmission_by_age(enc),
         "readmission_by_diagnosis": readmission_by_diagnosis(enc),
         "readmission_by_los": readmission_by_los(enc),
-        "readmission_by_discharge": readmission_by_discharge(enc, discharge_dim, broadcast),
-        "readmission_by_admission_type": readmission_by_admission_type(enc, admission_type_dim, broadcast),
+        "readmission_by_discharge": readmission_by_discharge(enc, discharge_dim),
+        "readmission_by_admission_type": readmission_by_admission_type(enc, admission_type_dim),
     }
 
 

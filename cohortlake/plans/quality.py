@@ -80,25 +80,13 @@ def silver_domain_check(enc: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_lookup_ids(
-    enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame, broadcast: bool | None = None
-) -> DataFrame:
-    """Lookup ids used by silver encounters that their dimension lacks."""
-
-    def unmapped(key: str, dim: DataFrame, name: str) -> DataFrame:
-        used = enc.groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("encounters"))
-        known = dim.select(F.col(key).alias("id"))
-        if broadcast is None:
-            known = maybe_broadcast(known)
-        elif broadcast:
-            known = F.broadcast(known)
-        return used.join(known, "id", "left_anti").select(
-            F.lit(name).alias("dimension"), "id", "encounters"
-        )
-
-    return unmapped("admission_type_id", admission_type_dim, "admission_type").unionByName(
-        unmapped("discharge_disposition_id", discharge_dim, "discharge_disposition")
-    )
+def unmapped_lookup_ids(enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame) -> DataFrame:
+    """Lookup ids used by silver encounters that their dimension lacks; both are counted in one pass."""
+    dims = {"admission_type": ("admission_type_id", admission_type_dim), "discharge_disposition": ("discharge_disposition_id", discharge_dim)}
+    ids = [F.struct(F.lit(name).alias("dimension"), F.col(key).alias("id")) for name, (key, _) in dims.items()]
+    used = enc.select(F.inline(F.array(*ids))).groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("encounters"))
+    types, discharges = (dim.select(F.lit(name).alias("dimension"), F.col(key).alias("id")) for name, (key, dim) in dims.items())
+    return used.join(types.unionByName(discharges), ["dimension", "id"], "left_anti")
 
 
 def gold_reconciliation(enc: DataFrame, gold_tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -53,6 +53,8 @@ def test_dedupe_reduces_before_the_shuffle(spark, sf0001, capsys):
     assert len(limits) >= 2, "expected a partial and a final window group limit"
 
 
-def test_lookup_join_is_broadcast(spark, sf0001, capsys):
-    text = plan_text(gold_jobs.gold_readmission_by_discharge(spark, sf0001), capsys)
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+def test_encounters_are_counted_before_they_get_labels(spark, sf0001, capsys):
+    lines = plan_text(gold_jobs.gold_readmission_by_discharge(spark, sf0001), capsys).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    dedupe = next(i for i, line in enumerate(lines) if i > join and "Window" in line)
+    assert any("HashAggregate" in line for line in lines[join:dedupe])
