@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions import outcomes, text
 from cohortlake.operators.rates import rate_by, rate_by_label
 from cohortlake.plans import silver
+from cohortlake.plans.gold import STAY_LABEL_SQL, label_rate_sql, rate_sql
 
 # Segment kinds of the long segment table, in the order the gold tables list them.
 SEGMENT_KINDS = ("age", "diagnosis", "length_of_stay", "discharge", "admission_type")
@@ -233,65 +234,42 @@ def readmission_by_medication_change(raw: DataFrame) -> DataFrame:
 # latest-line relation of the silver check SQL.
 
 
-def _rate_sql(segment: str, alias: str, source: str, where: str = "TRUE", event: str = "readmitted = '<30'") -> str:
-    return f"""
-SELECT {segment} AS {alias}, CAST(count(*) AS BIGINT) AS total_cases,
-       CAST(count(*) FILTER (WHERE {event}) AS BIGINT) AS readmitted_cases,
-       CAST(count(*) FILTER (WHERE {event}) AS DOUBLE) / count(*) AS readmission_rate
-FROM {source} WHERE {where} GROUP BY {segment}
-"""
-
-
 _LATEST = f"({silver.LATEST_LINES_SQL})"
 
-READMISSION_BY_ADMISSION_SOURCE_SQL = _rate_sql(
-    "coalesce(m.description, 'Unknown')",
+READMISSION_BY_ADMISSION_SOURCE_SQL = label_rate_sql(
+    "admission_source_dim",
+    "admission_source_id",
     "admission_source",
-    f"(SELECT *, TRY_CAST(NULLIF(regexp_extract(raw_admission_source_id, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS INTEGER) "
-    f"AS admission_source_id FROM {_LATEST}) f "
-    "LEFT JOIN admission_source_dim m ON f.admission_source_id = m.admission_source_id",
-)
-READMISSION_ANY_BY_AGE_SQL = _rate_sql(
-    "age", "age_bucket", "enc", where="age IS NOT NULL", event="readmitted IN ('<30', '>30')"
+    source="(SELECT *, TRY_CAST(NULLIF(regexp_extract(raw_admission_source_id, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS INTEGER) "
+    f"AS admission_source_id FROM {_LATEST})",
 )
-_LOS = (
-    "CASE WHEN time_in_hospital BETWEEN 1 AND 3 THEN '1-3 days' "
-    "WHEN time_in_hospital BETWEEN 4 AND 7 THEN '4-7 days' ELSE '8+ days' END"
+READMISSION_ANY_BY_AGE_SQL = rate_sql(
+    "age", "age_bucket", where="age IS NOT NULL", event="readmitted IN ('<30', '>30')"
 )
 READMISSION_SEGMENT_SETS_SQL = " UNION ALL ".join(
-    f"SELECT '{kind}' AS segment_kind, * FROM ({_rate_sql(seg, 'segment', src, where)})"
-    for kind, seg, src, where in (
-        ("age", "age", "enc", "age IS NOT NULL"),
-        ("diagnosis", "diag_1", "enc", "diag_1 IS NOT NULL"),
-        ("length_of_stay", _LOS, "enc", "time_in_hospital IS NOT NULL"),
-        (
-            "discharge",
-            "coalesce(m.description, 'Unknown')",
-            "enc f LEFT JOIN discharge_dim m ON f.discharge_disposition_id = m.discharge_disposition_id",
-            "TRUE",
-        ),
-        (
-            "admission_type",
-            "coalesce(m.description, 'Unknown')",
-            "enc f LEFT JOIN admission_type_dim m ON f.admission_type_id = m.admission_type_id",
-            "TRUE",
-        ),
+    f"SELECT '{kind}' AS segment_kind, * FROM ({rates})"
+    for kind, rates in (
+        ("age", rate_sql("age", "segment", where="age IS NOT NULL")),
+        ("diagnosis", rate_sql("diag_1", "segment", where="diag_1 IS NOT NULL")),
+        ("length_of_stay", rate_sql(STAY_LABEL_SQL, "segment", where="time_in_hospital IS NOT NULL")),
+        ("discharge", label_rate_sql("discharge_dim", "discharge_disposition_id", "segment")),
+        ("admission_type", label_rate_sql("admission_type_dim", "admission_type_id", "segment")),
     )
 )
 READMISSION_BY_AGE_AND_LOS_SQL = f"""
-SELECT age AS age_bucket, {_LOS} AS los_bucket, CAST(count(*) AS BIGINT) AS total_cases,
+SELECT age AS age_bucket, {STAY_LABEL_SQL} AS los_bucket, CAST(count(*) AS BIGINT) AS total_cases,
        CAST(count(*) FILTER (WHERE readmitted = '<30') AS BIGINT) AS readmitted_cases,
        CAST(count(*) FILTER (WHERE readmitted = '<30') AS DOUBLE) / count(*) AS readmission_rate
 FROM enc WHERE age IS NOT NULL GROUP BY 1, 2
 """
-READMISSION_BY_MEDICAL_SPECIALTY_SQL = _rate_sql(
+READMISSION_BY_MEDICAL_SPECIALTY_SQL = rate_sql(
     "coalesce(NULLIF(NULLIF(trim(raw_medical_specialty, ' '), ''), '?'), 'Unknown')", "medical_specialty", _LATEST
 )
-READMISSION_BY_PAYER_SQL = _rate_sql(
+READMISSION_BY_PAYER_SQL = rate_sql(
     "coalesce(NULLIF(NULLIF(trim(raw_payer_code, ' '), ''), '?'), 'Unknown')", "payer_code", _LATEST
 )
 READMISSION_BY_PRIOR_INPATIENT_SQL = (
-    _rate_sql(
+    rate_sql(
         f"CAST(least(raw_number_inpatient, {PRIOR_INPATIENT_CAP}) AS INTEGER)",
         "prior_inpatient",
         _LATEST,
@@ -299,7 +277,7 @@ READMISSION_BY_PRIOR_INPATIENT_SQL = (
     )
     + " ORDER BY prior_inpatient"
 )
-READMISSION_BY_A1C_RESULT_SQL = _rate_sql("trim(raw_a1c_result, ' ')", "a1c_result", _LATEST)
+READMISSION_BY_A1C_RESULT_SQL = rate_sql("trim(raw_a1c_result, ' ')", "a1c_result", _LATEST)
 ENCOUNTERS_PER_PATIENT_SQL = """
 SELECT CAST(encounters AS BIGINT) AS encounters, CAST(count(*) AS BIGINT) AS patients,
        CAST(sum(r) AS BIGINT) AS readmitted_30d
@@ -342,7 +320,7 @@ _CHAPTER_SQL = (
     + " ELSE 'Other' END"
 )
 READMISSION_BY_DIAGNOSIS_CHAPTER_SQL = (
-    _rate_sql(_CHAPTER_SQL, "diagnosis_chapter", "enc", where="diag_1 IS NOT NULL")
+    rate_sql(_CHAPTER_SQL, "diagnosis_chapter", "enc", where="diag_1 IS NOT NULL")
     + " ORDER BY total_cases DESC, diagnosis_chapter"
 )
 READMISSION_BY_MEDICATION_CHANGE_SQL = f"""
