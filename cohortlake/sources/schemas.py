@@ -8,6 +8,7 @@ inference on large folders.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -54,6 +55,15 @@ RAW_ENCOUNTERS = StructType(
     + [StructField("line_no", LongType(), True), StructField("landed_at", TimestampType(), True)]
 )
 
+# Admission and discharge day of each encounter number.
+ENCOUNTER_DATES = StructType(
+    [
+        StructField("encounter_no", LongType(), True),
+        StructField("admitted_on", DateType(), True),
+        StructField("discharged_on", DateType(), True),
+    ]
+)
+
 # Manifest of announced landed files.
 LANDING_FILES = StructType(
     [
@@ -76,6 +86,7 @@ IDS_MAPPING = StructType(
 
 SCHEMAS = {
     "raw_encounters": RAW_ENCOUNTERS,
+    "encounter_dates": ENCOUNTER_DATES,
     "landing_files": LANDING_FILES,
     "ids_mapping": IDS_MAPPING,
 }

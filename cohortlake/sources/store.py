@@ -106,6 +106,9 @@ class LayerStore:
         newest = published.agg(F.max("version")).first()[0] if published is not None else None
         return newest and _join(self.path(layer, table), newest)
 
+    def exists(self, layer: str, table: str) -> bool:
+        return self._current(layer, table) is not None
+
     def read(self, layer: str, table: str) -> DataFrame:
         current = self._current(layer, table)
         if current is None:

@@ -42,6 +42,10 @@ def raw_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_encounters")
 
 
+def encounter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "encounter_dates")
+
+
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files")
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("raw_encounters", "landing_files", "ids_mapping")
+TABLES = ("raw_encounters", "encounter_dates", "landing_files", "ids_mapping")
 
 
 def duckdb_rows(data_dir: str, sql: str):
