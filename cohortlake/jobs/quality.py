@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import gold as gold_jobs
-from cohortlake.plans import history, lookups, quality, silver
+from cohortlake.plans import history, lookups, quality, refresh, silver
 from cohortlake.sources import tables
+from cohortlake.sources.store import LayerStore
+
+# Lines landed from this instant on are the new ones that an upsert merges.
+DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _enc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +60,10 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.landing_file_reconciliation(
-        tables.raw_encounters(spark, data_dir), tables.landing_files(spark, data_dir)
-    )
+    """Reconcile landed lines with the manifest in ``bronze.landing_reconciliation``, and return it."""
+    store = LayerStore.for_data(spark, data_dir)
+    refresh.reconcile_landing(store, tables.raw_encounters(spark, data_dir), tables.landing_files(spark, data_dir))
+    return store.read("bronze", "landing_reconciliation")
 
 
 def late_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +81,20 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounter_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.encounter_version_history(tables.raw_encounters(spark, data_dir))
+    """Merge the landed lines into the stored version history, and return it."""
+    store = LayerStore.for_data(spark, data_dir)
+    refresh.merge_version_history(store, tables.raw_encounters(spark, data_dir))
+    return store.read("silver", "encounter_history")
 
 
 def outcome_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.outcome_corrections(tables.raw_encounters(spark, data_dir))
 
 
-def upsert_patient_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.upsert_report(tables.raw_encounters(spark, data_dir))
+def upsert_patient_encounters(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Store the encounters landed before ``cutoff``, merge the later lines into them, and report the changes."""
+    store = LayerStore.for_data(spark, data_dir, "upsert", register=False)
+    raw = tables.raw_encounters(spark, data_dir)
+    is_early = history.landed_before(cutoff)
+    store.overwrite(silver.latest_encounters(raw.where(is_early)), "silver", "encounter_versions")
+    return refresh.upsert_encounters(store, raw.where(~is_early))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.plans import lookups, silver
+from cohortlake.plans import lookups, refresh, silver
 from cohortlake.sources import tables
+from cohortlake.sources.store import LayerStore
 
 
 def silver_patient_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +41,10 @@ def mapping_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_encounter_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines the silver filters drop, with the first failed rule."""
-    return silver.encounter_rejects(tables.raw_encounters(spark, data_dir))
+    """Quarantine the raw lines the silver filters drop in ``silver.encounter_rejects``, and return them."""
+    store = LayerStore.for_data(spark, data_dir)
+    refresh.quarantine_rejects(store, tables.raw_encounters(spark, data_dir))
+    return store.read("silver", "encounter_rejects")
 
 
 def silver_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs.refresh import store_for
-from cohortlake.plans import gold
+from cohortlake.plans import gold, visits
 from cohortlake.sources import tables
 from cohortlake.streaming import encounters, landing_monitor
 
@@ -33,6 +33,20 @@ def stream_gold_readmission_by_age(spark: SparkSession, data_dir: str) -> DataFr
     return gold.readmission_by_age(_encounters(spark, data_dir, "gold_by_age"))
 
 
+def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients admitted within 30 days of a discharge, published as ``gold.readmission_alerts``.
+
+    Each run takes in the lines landed since the last one and publishes the
+    alerts that hold now, without those that a correction has made wrong.
+    """
+    alerts = visits.readmission_alerts(
+        _encounters(spark, data_dir, "readmission_alerts"), tables.encounter_dates(spark, data_dir)
+    )
+    store = store_for(spark, data_dir)
+    store.overwrite(alerts, "gold", "readmission_alerts")
+    return store.read("gold", "readmission_alerts")
+
+
 def landing_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, files and encounters landed per UTC day, from the landing stream."""
     root = store_for(spark, data_dir).path("streams", "landing_monitor")

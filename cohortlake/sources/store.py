@@ -17,6 +17,7 @@ import hashlib
 import os
 import time
 import uuid
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -84,12 +85,18 @@ def data_key(data_dir: str) -> str:
 
 
 class LayerStore:
-    """Tables of the bronze, silver and gold layers under ``root``."""
+    """Tables of the bronze, silver and gold layers under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    ``schemas`` names the catalog schema of a layer where it is not the layer's own name.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, register: bool = True, schemas: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
+        self.schemas = schemas or {}
 
     @classmethod
     def for_data(cls, spark: SparkSession, data_dir: str, run: str = "", register: bool = True) -> LayerStore:
@@ -97,6 +104,10 @@ class LayerStore:
         root = _join(warehouse_root(spark), "cohortlake", data_key(data_dir))
         return cls(spark, _join(root, run) if run else root, register)
 
+    def name(self, layer: str, table: str) -> str:
+        """The name under which the catalog lists a table."""
+        return f"{self.schemas.get(layer, layer)}.{table}"
+
     def path(self, layer: str, table: str) -> str:
         return _join(self.root, layer, table)
 
@@ -120,8 +131,8 @@ class LayerStore:
         mark.write.parquet(_join(self.path(layer, table), "published", version))
         if not self.register:
             return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        view = f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT * FROM parquet.`{self._current(layer, table)}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.schemas.get(layer, layer)}")
+        view = f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS SELECT * FROM parquet.`{self._current(layer, table)}`"
         try:
             self.spark.sql(view)
         except AnalysisException as error:

@@ -8,6 +8,7 @@ pruning and filter pushdown apply from the first operator on.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,3 +62,11 @@ def stream_path(data_dir: str, name: str) -> str:
     exactly ``<name>.parquet``, whether that is one file or a folder of parts.
     """
     return table_path(data_dir, name)[:-1] + "[t]"
+
+
+def register(spark: SparkSession, data_dir: str, schema: str, names: Sequence[str]) -> list[str]:
+    """Make landed tables readable by name in a catalog schema, and return their full names."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    for name in names:
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{table_path(data_dir, name)}`")
+    return [f"{schema}.{name}" for name in names]
