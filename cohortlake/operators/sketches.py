@@ -37,15 +37,19 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, out: str = "cases")
     """Values of ``col`` carrying at least ``min_share`` of all rows, with their counts.
 
     Counting is a grouped count that combines map-side, so each partition ships
-    one row per distinct value; the share threshold is a scalar subquery over
-    the total row count.
+    one row per distinct value. The total is the sum of the same counts.
     """
-    total = df.select(F.count(F.lit(1)).cast("double")).scalar()
-    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(out))
-    return counts.filter(F.col(out).cast("double") >= F.lit(min_share) * total)
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(out))
+    total = counts.select(F.sum(out).cast("double")).scalar()
+    return counts.where(F.col(col).isNotNull() & (F.col(out) >= min_share * total))
+
+
+def in_hash_sample(key: Sequence[str], fraction: float, seed: int) -> Column:
+    """True for a ``fraction`` of the keys, decided by their seeded hash."""
+    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), F.lit(_SAMPLE_BUCKETS))
+    return h < round(fraction * _SAMPLE_BUCKETS)
 
 
 def hash_sample(df: DataFrame, key: Sequence[str], fraction: float, seed: int) -> DataFrame:
     """Keep each row with probability ``fraction``, decided by a seeded hash of ``key``."""
-    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), F.lit(_SAMPLE_BUCKETS))
-    return df.filter(h < F.lit(int(round(fraction * _SAMPLE_BUCKETS))))
+    return df.where(in_hash_sample(key, fraction, seed))

@@ -17,14 +17,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions import outcomes, text
 from cohortlake.operators.joins import lookup_label
-from cohortlake.operators.sketches import QUANTILE_ACCURACY, hash_sample
+from cohortlake.operators.sketches import QUANTILE_ACCURACY, in_hash_sample
 from cohortlake.sources.store import materialize
 from cohortlake.plans import cohorts
 
@@ -58,6 +58,8 @@ RISK_FACTORS = CATEGORICAL_FEATURES + ("los_bucket", "prior_inpatient", "diag_1"
 
 HOLDOUT_FRACTION = 0.2
 SPLIT_SEED = 17
+# Width of the hashed texts; some thousand values share it with few collisions.
+HASHED_FEATURES = 1 << 14
 CLUSTERS = 4
 CLUSTER_SEED = 5
 
@@ -85,13 +87,11 @@ def encounter_features(
 
 
 def _pipeline() -> Pipeline:
-    indexed = [f"{c}__idx" for c in CATEGORICAL_FEATURES]
-    encoded = [f"{c}__vec" for c in CATEGORICAL_FEATURES]
+    """Texts are hashed to a fixed number of features, so the model's size doesn't follow their distinct values."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=indexed, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=list(NUMERIC_FEATURES) + encoded, outputCol="features"),
+            FeatureHasher(inputCols=list(CATEGORICAL_FEATURES), outputCol="hashed", numFeatures=HASHED_FEATURES),
+            VectorAssembler(inputCols=[*NUMERIC_FEATURES, "hashed"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
@@ -99,9 +99,8 @@ def _pipeline() -> Pipeline:
 
 def split(features: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = SPLIT_SEED):
     """(train, holdout) by a seeded hash of encounter id."""
-    holdout = hash_sample(features, ["encounter_id"], fraction, seed)
-    train = features.join(holdout.select("encounter_id"), "encounter_id", "left_anti")
-    return train, holdout
+    held = in_hash_sample(["encounter_id"], fraction, seed)
+    return features.where(~held), features.where(held)
 
 
 def fit(train: DataFrame, model_path: str | None = None) -> PipelineModel:
@@ -154,16 +153,14 @@ def risk_scores(features: DataFrame, model_path: str | None = None) -> DataFrame
     The model is fit on the training split; every encounter, held-out ones
     included, is scored, and ``in_training`` says which were seen in fitting.
     """
-    train, holdout = split(features)
-    model = fit(train, model_path)
-    held = holdout.select("encounter_id", F.lit(False).alias("__held"))
-    scored = model.transform(features.join(held, "encounter_id", "left"))
+    train, _ = split(features)
+    scored = fit(train, model_path).transform(features)
     return scored.select(
         "encounter_id",
         "patient_id",
         positive_probability(scored).alias("risk_score"),
         F.col("label").cast("int").alias("readmitted_30d"),
-        F.col("__held").isNull().alias("in_training"),
+        (~in_hash_sample(["encounter_id"], HOLDOUT_FRACTION, SPLIT_SEED)).alias("in_training"),
     )
 
 

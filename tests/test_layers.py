@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cohortlake.jobs import quality as quality_jobs
 from cohortlake.jobs import refresh as refresh_jobs
-from cohortlake.plans import refresh, silver
+from cohortlake.plans import history, refresh, silver
 from cohortlake.sources import landing, tables
 from cohortlake.sources.schemas import LANDING_FILES
 from cohortlake.sources.store import LayerStore, SchemaChanged
@@ -115,6 +116,40 @@ def test_a_failed_silver_check_stops_the_run(spark, scratch_dir):
         refresh.check_silver(store)
 
 
+def test_tables_named_in_the_catalog_are_rebuilt_and_described(spark, sf0001, scratch_dir):
+    inputs = tables.register(spark, sf0001, "landed_by_name", ("raw_encounters", "ids_mapping"))
+    schemas = ("silver_by_name", "gold_by_name")
+    spark.sql("CREATE DATABASE IF NOT EXISTS silver_by_name")
+    spark.sql("CREATE VIEW silver_by_name.diagnoses_count AS SELECT 1 AS another_column")
+    first = refresh_jobs.refresh_named_tables(spark, *inputs, *schemas).collect()
+    assert len(first) == 47
+    assert first == refresh_jobs.refresh_named_tables(spark, *inputs, *schemas).collect()
+    enc = silver.patient_encounters(tables.raw_encounters(spark, sf0001))
+    got = [(r.position, r.column_name, r.data_type, r.row_count) for r in first if r.table_name == "patient_encounters"]
+    assert got == [(i, name, kind, enc.count()) for i, (name, kind) in enumerate(enc.dtypes, 1)]
+
+
+def test_stored_tables_stay_the_same_when_a_job_runs_again(spark, sf0001):
+    raw = tables.raw_encounters(spark, sf0001)
+    lines, kept = raw.select("source_file").distinct(), silver.patient_encounters(raw)
+    store, upserted, withdrawn = (LayerStore.for_data(spark, sf0001, run, register=False) for run in ("", "upsert", "withdrawal"))
+    for _ in range(2):
+        quality_jobs.encounter_version_history(spark, sf0001)
+        quality_jobs.upsert_patient_encounters(spark, sf0001)
+        refresh_jobs.withdraw_landed_files(spark, sf0001)
+        assert store.read("silver", "encounter_history").count() == history.versions(raw).count()
+        merged = upserted.read("silver", "encounter_versions").select(*silver.ENCOUNTER_COLUMNS)
+        assert same_rows(merged.collect(), kept.collect())
+        bronze, gone = (withdrawn.read("bronze", t) for t in ("encounters", "withdrawn_lines"))
+        assert bronze.count() + gone.count() == raw.count() and gone.count() > 0
+        files = [df.select("source_file").distinct() for df in (bronze, gone)]
+        assert files[0].intersect(files[1]).isEmpty() and files[0].union(files[1]).count() == lines.count()
+        after = withdrawn.read("silver", "patient_encounters")
+        assert same_rows(after.collect(), silver.patient_encounters(bronze).collect())
+        summary = withdrawn.read("gold", "readmissions_summary").first()
+        assert summary.total_encounters == after.count()
+
+
 def test_quarantine_and_landing_reconciliation_tables(spark, sf0001, scratch_dir):
     store = LayerStore(spark, os.path.join(scratch_dir, "lake"), register=False)
     raw = tables.raw_encounters(spark, sf0001)
