@@ -68,11 +68,6 @@ def parse_int(c: str | Column) -> Column:
     return as_column(c).try_cast("int")
 
 
-def parse_int_strict(c: str | Column) -> Column:
-    """Parse integer text and fail the query on malformed input."""
-    return as_column(c).cast("int")
-
-
 def is_all_digits(c: str | Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
     return as_column(c).rlike(r"^[0-9]+$")

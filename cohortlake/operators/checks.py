@@ -29,9 +29,13 @@ def column_profile(df: DataFrame, missing_tokens: Sequence[str] = ("", "?")) ->
 
     The table is unpivoted to (column, value) pairs and counted per pair, so
     every column is profiled in one pass and a value repeated in many rows is
-    combined map-side before the shuffle.
+    combined map-side before the shuffle. A table without rows has all its
+    columns listed with zeros.
     """
     fields = df.schema.fields
+    columns = df.sparkSession.createDataFrame(
+        [(f.name, isinstance(f.dataType, StringType)) for f in fields], "column_name string, is_text boolean"
+    )
 
     def as_text(f):
         c = F.col(f.name)
@@ -46,7 +50,6 @@ def column_profile(df: DataFrame, missing_tokens: Sequence[str] = ("", "?")) ->
                 *[
                     F.struct(
                         F.lit(f.name).alias("column_name"),
-                        F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
                         as_text(f).alias("value"),
                     )
                     for f in fields
@@ -54,18 +57,19 @@ def column_profile(df: DataFrame, missing_tokens: Sequence[str] = ("", "?")) ->
             )
         ).alias("p")
     ).select("p.*")
-    per_value = pairs.groupBy("column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     missing = F.trim(F.col("value")).isin(list(missing_tokens))
-    profile = per_value.groupBy("column_name", "is_text").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
         F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("missing_rows"),
         F.count("value").alias("distinct_values"),
     )
-    return profile.select(
+    found = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("null_rows", "missing_rows", "distinct_values")}
+    return columns.join(profile, "column_name", "left").select(
         "column_name",
-        F.col("null_rows").cast("bigint"),
-        F.when(F.col("is_text"), F.col("missing_rows")).cast("bigint").alias("missing_rows"),
-        F.col("distinct_values").cast("bigint"),
+        found["null_rows"].alias("null_rows"),
+        F.when(F.col("is_text"), found["missing_rows"]).alias("missing_rows"),
+        found["distinct_values"].alias("distinct_values"),
     )
 
 

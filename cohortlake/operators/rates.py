@@ -13,38 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def row_count(df: DataFrame, out: str = "rows") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(out))
-
-
-def count_by(df: DataFrame, dims: Sequence[str | Column], out: str = "rows") -> DataFrame:
-    return df.groupBy(*dims).agg(F.count(F.lit(1)).alias(out))
-
-
-def distinct_count(df: DataFrame, col: str, out: str = "distinct_values") -> DataFrame:
-    """Exact number of distinct non-NULL values of ``col``."""
-    return df.agg(F.count_distinct(col).alias(out))
-
-
-def mean_value(df: DataFrame, col: str, out: str = "mean") -> DataFrame:
-    return df.agg(F.avg(F.col(col).cast("double")).alias(out))
-
-
 def event_rate(event: Column) -> Column:
     """Share of rows where ``event`` holds, a NULL condition counting as not, in decimal
     arithmetic: the mean of a ``1.0``/``0.0`` indicator (5 decimal places, half up)."""
     return F.avg(F.when(F.coalesce(event, F.lit(False)), F.expr("1.0")).otherwise(F.expr("0.0")))
 
 
-def count_events_by(df: DataFrame, dims: Sequence[str | Column], event: Column, out: str = "events") -> DataFrame:
-    return df.groupBy(*dims).agg(F.count_if(event).cast("bigint").alias(out))
-
-
-def event_count(event: Column) -> Column:
-    """Rows where ``event`` is true; 0 when none match or the input is empty."""
-    return F.count_if(event)
-
-
 def rate_by(
     df: DataFrame,
     dims: Sequence[str | Column],
@@ -105,8 +79,3 @@ def share_of_total(counts: DataFrame, count_col: str, out: str) -> DataFrame:
     """
     grand = counts.select(F.sum(count_col).cast("double")).scalar()
     return counts.withColumn(out, F.col(count_col).cast("double") / grand)
-
-
-def sum_by(df: DataFrame, dims: Sequence[str | Column], col: str, out: str | None = None) -> DataFrame:
-    agg = F.sum(col).alias(out or col)
-    return df.groupBy(*dims).agg(agg) if dims else df.agg(agg)

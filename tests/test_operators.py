@@ -8,25 +8,22 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortlake.operators import columns, filters, ordering, rates
+from cohortlake.functions import text
+from cohortlake.operators import filters, ordering, rates
 from cohortlake.operators.checks import check_unique_key, column_profile, preview_table, profile_schema
 from cohortlake.operators.dedupe import keep_first, latest_per_key
 from cohortlake.operators.sections import tag_sections
 
 
-def test_text_operators(spark):
-    df = spark.createDataFrame([(" a ", "\tb", " no "), ("?", "", None), ("[1-2)", "x", "<30")], "a string, b string, c string")
-    out = columns.normalize_text(df, ["a", "b", "c"], upper=["c"])
-    out = columns.null_sentinels(out, ["a", "b"])
-    out = columns.restrict_domain(out, "c", ["NO", "<30"])
-    out = columns.strip_range_brackets(out, "a")
-    assert [tuple(r) for r in out.collect()] == [("a", "\tb", "NO"), (None, None, None), ("1-2", "x", "<30")]
+def test_text_functions(spark):
+    df = spark.createDataFrame([(" a ", " no "), ("?", None), ("[1-2)", "<30")], "a string, c string")
+    out = df.select(text.strip_range_brackets(text.clean_text("a")), text.restrict_to(F.upper(text.trim_spaces("c")), ["NO", "<30"]))
+    assert [tuple(r) for r in out.collect()] == [("a", "NO"), (None, None), ("1-2", "<30")]
 
 
-def test_coerce_and_count_present(spark):
-    df = spark.createDataFrame([("3", " 4", "3.0"), ("-1", None, "five")], "x string, y string, z string")
-    out = columns.count_present(columns.coerce_int(df, ["x", "y", "z"]), ["x", "y", "z"], "n")
-    assert [tuple(r) for r in out.collect()] == [(3, 4, None, 2), (-1, None, None, 1)]
+def test_parse_int(spark):
+    df = spark.createDataFrame([("3",), (" 4",), ("3.0",), ("-1",), (None,), ("five",), ("2147483648",)], "x string")
+    assert [r[0] for r in df.select(text.parse_int("x")).collect()] == [3, 4, None, -1, None, None, None]
 
 
 def test_filters_keep_null_where_stated(spark):
@@ -50,17 +47,15 @@ def test_rates_and_shares(spark):
     event = F.coalesce(F.col("r") == "<30", F.lit(False))
     got = {r.g: tuple(r)[1:] for r in rates.rate_by(df, ["g"], event).collect()}
     assert got == {"a": (2, 1, 0.5), "b": (1, 0, 0.0)}
-    shares = rates.share_of_total(rates.count_by(df, ["g"]), "rows", "share").collect()
+    shares = rates.share_of_total(rates.rate_by(df, ["g"], event), "total_cases", "share").collect()
     assert sorted((r.g, r.share) for r in shares) == [("a", 2 / 3), ("b", 1 / 3)]
     assert df.agg(rates.event_rate(event)).first()[0] == Decimal("0.33333")
 
 
-def test_ordering(spark):
-    df = spark.createDataFrame([("8+ days", 1), ("1-3 days", 5), ("x", 9), ("4-7 days", 5)], "b string, n int")
-    assert [r.b for r in ordering.sort_by_labels(df, "b", ["1-3 days", "4-7 days", "8+ days"]).collect()] == [
-        "1-3 days", "4-7 days", "8+ days", "x"]
-    assert [r.b for r in ordering.sort_by_volume(df, "n", "b").collect()] == ["x", "1-3 days", "4-7 days", "8+ days"]
-    assert [r.n for r in ordering.top_k(df, [F.col("n").desc(), F.col("b")], 2).collect()] == [9, 5]
+def test_labels_in_a_given_order(spark):
+    df = spark.createDataFrame([("8+ days",), ("1-3 days",), ("x",), ("4-7 days",)], "b string")
+    ranked = df.orderBy(ordering.label_rank("b", ["1-3 days", "4-7 days", "8+ days"]))
+    assert [r.b for r in ranked.collect()] == ["1-3 days", "4-7 days", "8+ days", "x"]
 
 
 def test_checks(spark):
