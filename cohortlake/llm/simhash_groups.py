@@ -137,13 +137,8 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     return together.select("fps").mapInPandas(link, "a long, b long").distinct()
 
 
-def near_duplicate_groups(documents: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Group ``documents`` (doc_id, text) whose fingerprints are linked by at most ``max_bits`` differing bits.
-
-    Returns doc_id, fp (the fingerprint as a long) and component_id (the
-    smallest doc_id of the group), one row per row of ``documents``. Texts
-    without words, null included, have fingerprint 0 and are linked like any other.
-    """
+def _grouped(documents: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each document (doc_id, fp), and each fingerprint's group: (fp, root, component_id)."""
     marked = materialize(documents.select("doc_id", fingerprint_of("text").alias("fp")))
     distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = smallest_reachable(near_fingerprints(distinct, max_bits))
@@ -151,25 +146,35 @@ def near_duplicate_groups(documents: DataFrame, max_bits: int = MAX_BITS) -> Dat
         "root", F.coalesce("root", "fp")
     )
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = grouped.join(smallest, "root").select("fp", "component_id")
+    return marked, grouped.join(smallest, "root").select("fp", "root", "component_id")
+
+
+def near_duplicate_groups(documents: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Group ``documents`` (doc_id, text) whose fingerprints are linked by at most ``max_bits`` differing bits.
+
+    Returns doc_id, fp (the fingerprint as a long) and component_id (the
+    smallest doc_id of the group), one row per row of ``documents``. Texts
+    without words, null included, have fingerprint 0 and are linked like any other.
+    """
+    marked, components = _grouped(documents, max_bits)
     return marked.join(components, "fp").select("doc_id", "fp", "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row of ``documents`` (doc_id, text and any more) for each group: that with the smallest doc_id.
+    """One row of ``documents`` (doc_id, text and any more) for each group: one with the smallest doc_id.
 
-    Rows with the same doc_id count as one document, of which one row stays.
-    All columns stay as they are.
+    Only texts decide what is a group: rows that share a doc_id, or have none,
+    are different documents unless their fingerprints are linked. All columns
+    stay as they are.
     """
-    groups = near_duplicate_groups(documents, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(
-        F.first("fp").alias("fp"), F.count("*").alias("rows")
-    )
-    first = materialize(first.withColumnsRenamed({"doc_id": "__id", "fp": "__fp", "rows": "__rows"}))
-    kept = documents.join(first, documents["doc_id"].eqNullSafe(first["__id"]))
-    if not first.where("__rows > 1").isEmpty():
-        once = kept.where("__rows = 1").select(*documents.columns)
-        return once.unionAll(kept.where("__rows > 1").dropDuplicates(["__id"]).select(*documents.columns))
+    marked, components = _grouped(documents, max_bits)
+    smallest = marked.join(components, "fp").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    rows = smallest.groupBy("root", "fp").agg(F.first("doc_id").alias("id"), F.count("*").alias("rows"))
+    first = materialize(rows.groupBy("root").agg(F.min(F.struct("fp", "id", "rows")).alias("first")).select("first.*"))
+    own = documents.withColumn("__fp", fingerprint_of("text"))
+    if not first.where("rows > 1").isEmpty():
+        own = own.dropDuplicates(["doc_id", "__fp"])
+    kept = own.join(first, own["__fp"].eqNullSafe(first["fp"]) & own["doc_id"].eqNullSafe(first["id"]), "left_semi")
     return kept.select(*documents.columns)
 
 

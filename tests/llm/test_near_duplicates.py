@@ -67,3 +67,14 @@ def test_one_document_of_each_group_stays(documents):
     assert kept.columns == rows.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 6]
     assert without_near_duplicates(documents([])).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(documents):
+    texts = ["apple pear", TEXT, "something else again here", TEXT.upper(), "a fourth text of its own"]
+    rows = documents(texts)
+    for doc_id in ("CAST(NULL AS long)", "7L"):
+        kept = without_near_duplicates(rows.selectExpr(f"{doc_id} AS doc_id", "text")).collect()
+        assert sorted(r["text"].lower() for r in kept) == sorted({t.lower() for t in texts})
+    # Two rows have the id 5; only one of them is a copy of an earlier document.
+    shared = rows.where("doc_id IN (1, 2, 3)").selectExpr("IF(doc_id = 1, 0L, 5L) AS doc_id", "text")
+    assert sorted(r["text"] for r in without_near_duplicates(shared).collect()) == sorted([TEXT, texts[2]])
