@@ -1,8 +1,8 @@
 """Language identification with one bit-sliced Bloom filter for all languages.
 
 Every language has a set of frequent character n-grams. The Bloom filters of
-these sets lie side by side: position ``p`` holds one word whose bit ``l``
-belongs to language ``l``. Looking up an n-gram is an AND of a few words, and
+these sets lie side by side: position ``p`` holds one bit for each language,
+in as many 64-bit words as the languages need. Looking up an n-gram is an AND of a few words, and
 gives at once the bitmask of all languages that contain it. Per language, the
 set bits over a text are counted and corrected for the false positives that a
 filter of that fill would give anyway; the largest corrected count decides.
@@ -21,11 +21,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from cohortlake.llm.samples import bounded_sample, pieces
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 GRAM_LENGTHS = (2, 3, 4)
 PROBES = 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -63,9 +64,15 @@ def _positions(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
         yield ((hashes + np.uint64(probe) * step) & np.uint64(size - 1)).astype(np.int64)
 
 
+def _bit_counts(masks: np.ndarray, languages: int) -> np.ndarray:
+    """How often the bit of each language is set."""
+    places = (divmod(at, WORD_BITS) for at in range(languages))
+    return np.array([int(((masks[word] >> np.uint64(bit)) & np.uint64(1)).sum()) for word, bit in places])
+
+
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slices[p]`` has bit ``l`` set if position ``p`` of language ``l``'s filter is set."""
+    """``slices[l // 64, p]`` has bit ``l % 64`` set if position ``p`` of language ``l``'s filter is set."""
 
     languages: tuple[str, ...]
     slices: np.ndarray
@@ -74,23 +81,23 @@ class LanguageFilters:
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
         """Filters for the given n-gram hashes per language, a few percent full at most."""
-        if len(grams) > MAX_LANGUAGES:
-            raise ValueError(f"{len(grams)} languages; one filter holds up to {MAX_LANGUAGES}")
         languages = tuple(sorted(grams))
         most = max((len(g) for g in grams.values()), default=0)
         size = 1 << max(10, int(16 * PROBES * most).bit_length())
-        slices = np.zeros(size, dtype=np.uint64)
-        for bit, language in enumerate(languages):
-            for at in _positions(grams[language], size):
-                slices[at] |= np.uint64(1 << bit)
-        fill = np.array([((slices >> np.uint64(bit)) & np.uint64(1)).mean() for bit in range(len(languages))])
+        slices = np.zeros((-(-len(languages) // WORD_BITS), size), dtype=np.uint64)
+        for at, language in enumerate(languages):
+            word, bit = divmod(at, WORD_BITS)
+            for places in _positions(grams[language], size):
+                slices[word, places] |= np.uint64(1 << bit)
+        fill = _bit_counts(slices, len(languages)) / size
         return cls(languages, slices, fill**PROBES)
 
     def containing(self, hashes: np.ndarray) -> np.ndarray:
-        """For each n-gram the bitmask of all languages that contain it."""
-        masks = np.full(len(hashes), ~np.uint64(0))
-        for at in _positions(hashes, len(self.slices)):
-            masks &= self.slices[at]
+        """For each n-gram the bitmask of all languages that contain it, one row for each 64 languages."""
+        masks = np.full((len(self.slices), len(hashes)), ~np.uint64(0))
+        for at in _positions(hashes, self.slices.shape[1]):
+            for mask, word in zip(masks, self.slices, strict=True):
+                mask &= word[at]
         return masks
 
     def decide(self, text: str | None) -> tuple[str, float]:
@@ -98,8 +105,7 @@ class LanguageFilters:
         hashes = gram_hashes(text) if text else ()
         if not len(hashes) or not self.languages:
             return UNDETERMINED, 0.0
-        masks = self.containing(hashes)
-        hits = np.array([int(((masks >> np.uint64(bit)) & np.uint64(1)).sum()) for bit in range(len(self.languages))])
+        hits = _bit_counts(self.containing(hashes), len(self.languages))
         corrected = np.maximum(0.0, (hits - len(hashes) * self.false_positives) / (1 - self.false_positives))
         best = int(corrected.argmax())
         total = corrected.sum()
@@ -144,3 +150,9 @@ def language_of(filters: LanguageFilters) -> Callable[[Column | str], Column]:
         return pd.DataFrame([filters.decide(t) for t in texts], columns=["language", "score"])
 
     return identify
+
+
+@F.pandas_udf(BooleanType())
+def has_letters(texts: pd.Series) -> pd.Series:
+    """Whether a text has any letter; a null one has none."""
+    return pd.Series([bool(t) and any(map(str.isalpha, t)) for t in texts], dtype=bool)
