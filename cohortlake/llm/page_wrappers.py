@@ -9,8 +9,9 @@ optional, folding neighbours of one kind into a repeated group, or turning
 fixed text into a slot. Wrappers of parts of a host's pages are aligned with
 each other in the same way, so all pages count and no task needs them all.
 
-The wrapper shows where a host keeps its article, and which text there is the
-template's own. A page's main text is what fills the slots of the article.
+The wrapper shows where a host keeps its article: where most text is, of which
+text that is alike on several pages counts little. A page's main text is all
+that stands there, whether other pages have it too or not.
 """
 
 from __future__ import annotations
@@ -50,8 +51,10 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-#: Pages that must agree on a fixed text before it counts as the template's.
-TEMPLATE_PAGES = 8
+#: Elements that are a part of an article, never the whole of it.
+TEXT_BLOCKS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+#: How much less a text counts in the search for the article if it is alike on several pages.
+FIXED_TEXT_SHARE = 0.1
 #: Elements of one sequence that are looked through for the end of a mismatch.
 _LOOK_AHEAD = 8
 
@@ -110,7 +113,10 @@ def parse(html: str) -> list:
 
 
 def wrapper_of(element: list) -> dict:
-    """The wrapper that fits one element: ``has`` child wrappers, ``text`` (fixed text, or True for a slot)."""
+    """The wrapper that fits one element: ``has`` child wrappers, ``text`` (fixed text, or True for a slot).
+
+    ``n`` is the number of pages known to have the element, ``size`` the length of all text right in it.
+    """
     found: dict = {"is": element[0], "aside": element[1], "n": 1, "size": 0, "has": []}
     for child in element[2]:
         if isinstance(child, str):
@@ -127,15 +133,16 @@ def _folded(items: list[dict]) -> list[dict]:
     folded: list[dict] = []
     for item in items:
         if folded and folded[-1]["is"] == item["is"]:
-            folded[-1] = aligned(folded[-1], item) | {"+": 1}
+            folded[-1] = aligned(folded[-1], item, same_page=True) | {"+": 1}
         else:
             folded.append(item)
     return folded
 
 
-def aligned(one: dict, other: dict) -> dict:
+def aligned(one: dict, other: dict, same_page: bool = False) -> dict:
     """The wrapper that fits all that either of two wrappers of the same kind of element fits."""
-    both = {"is": one["is"], "aside": one["aside"], "n": one["n"] + other["n"], "size": one["size"] + other["size"]}
+    pages = max(one["n"], other["n"]) if same_page else one["n"] + other["n"]
+    both = {"is": one["is"], "aside": one["aside"], "n": pages, "size": one["size"] + other["size"]}
     both |= {mark: 1 for mark in "?+" if mark in one or mark in other}
     texts = [w["text"] for w in (one, other) if "text" in w]
     if texts:
@@ -144,7 +151,7 @@ def aligned(one: dict, other: dict) -> dict:
     items: list[dict] = []
     while left and right:
         if left[0]["is"] == right[0]["is"]:
-            items.append(aligned(left.pop(0), right.pop(0)))
+            items.append(aligned(left.pop(0), right.pop(0), same_page))
             continue
         # The nearest element that both have ends the mismatch; what stands before it is optional.
         skip = {w["is"]: at for at, w in reversed([*enumerate(right[:_LOOK_AHEAD])])}
@@ -156,8 +163,9 @@ def aligned(one: dict, other: dict) -> dict:
     return both
 
 
-def _mass(wrapper: dict) -> int:
-    return wrapper["size"] + sum(map(_mass, wrapper["has"]))
+def _mass(wrapper: dict) -> float:
+    fixed = wrapper["n"] > 1 and wrapper.get("text") is not True
+    return wrapper["size"] * (FIXED_TEXT_SHARE if fixed else 1) + sum(map(_mass, wrapper["has"]))
 
 
 def article_path(wrapper: dict) -> list[str]:
@@ -182,7 +190,7 @@ def article_path(wrapper: dict) -> list[str]:
     path, node = [], wrapper
     while node["has"]:
         best = max(node["has"], key=_mass)
-        if "+" in best or 2 * _mass(best) <= _mass(node):
+        if "+" in best or best["is"].partition(".")[0] in TEXT_BLOCKS or 2 * _mass(best) <= _mass(node):
             break
         node = best
         path.append(node["is"])
@@ -190,40 +198,36 @@ def article_path(wrapper: dict) -> list[str]:
 
 
 def main_text(html: str | None, wrapper: dict | None) -> str:
-    """The blocks that fill the slots of a page's article, in page order, with an empty line between them."""
+    """All blocks of a page's article, in page order, with an empty line between them.
+
+    A page that has no text where its host's others have their article is
+    searched by itself.
+    """
     if not html:
         return ""
     page = parse(html)
-    wrapper = wrapper or wrapper_of(page)
-    nodes: list[tuple[list, dict | None]] = [(page, wrapper)]
-    for step in article_path(wrapper):
-        inner = [(c, _child(w, c)) for e, w in nodes for c in e[2] if not isinstance(c, str) and c[0] == step]
-        if not inner:  # a page of another build than its host's others
-            own = wrapper_of(page)
-            return main_text(html, own) if own["has"] and wrapper["n"] > 1 else ""
-        nodes = inner
-    blocks: list[str] = []
-    for element, part in nodes:
-        varies = part is not None and _has_slot(part)
-        _fill(element, part if varies else None, blocks)
-    return "\n\n".join(blocks)
-
-
-def _child(wrapper: dict | None, element: list) -> dict | None:
-    return next((w for w in wrapper["has"] if w["is"] == element[0]), None) if wrapper else None
+    for known in (wrapper, None):
+        blocks = _blocks_at(page, article_path(known or wrapper_of(page)))
+        if blocks:
+            return "\n\n".join(blocks)
+    return ""
 
 
-def _has_slot(wrapper: dict) -> bool:
-    return wrapper.get("text") is True or any(map(_has_slot, wrapper["has"]))
+def _blocks_at(page: list, path: list[str]) -> list[str]:
+    nodes, blocks = [page], []
+    for step in path:
+        nodes = [c for e in nodes for c in e[2] if not isinstance(c, str) and c[0] == step and not c[1]]
+    for element in nodes:
+        _fill(element, blocks)
+    return blocks
 
 
-def _fill(element: list, wrapper: dict | None, blocks: list[str]) -> None:
+def _fill(element: list, blocks: list[str]) -> None:
     for child in element[2]:
         if isinstance(child, str):
-            if not (wrapper and wrapper["n"] >= TEMPLATE_PAGES and wrapper.get("text") == child):
-                blocks.append(child)
+            blocks.append(child)
         elif not child[1]:
-            _fill(child, _child(wrapper, child), blocks)
+            _fill(child, blocks)
 
 
 def _together(wrappers: list[str]) -> str:

@@ -1,4 +1,5 @@
 import json
+from functools import reduce
 
 from cohortlake.llm.page_wrappers import aligned, article_path, main_text, main_texts, parse, wrapper_of
 from cohortlake.llm.url_model import Rule, judged_urls
@@ -44,6 +45,25 @@ def test_wrappers_are_plain_json():
     assert json.loads(json.dumps(own)) == own
 
 
+def _host_wrapper(pages):
+    return reduce(aligned, (wrapper_of(parse(p)) for p in pages))
+
+
+def test_text_of_an_article_stays_however_many_pages_have_it():
+    html = "<body><div>Daily news</div><article><h2>Summary</h2><p>Story {0}</p><blockquote>Said once</blockquote></article>"
+    for copies in (1, 7, 8, 40):
+        pages = [html.format(1)] * copies + [html.format(2).replace("<blockquote>Said once</blockquote>", "")]
+        wrapper = _host_wrapper(pages)
+        assert main_text(pages[0], wrapper) == "Summary\n\nStory 1\n\nSaid once"
+        assert main_text(pages[-1], wrapper) == "Summary\n\nStory 2"
+
+
+def test_long_text_that_all_pages_have_does_not_hide_the_article():
+    html = "<body><div><p>{0}</p></div><section><p>Story {1} {2}</p></section>"
+    pages = [html.format("All rights reserved. " * 20, i, "and more " * 20) for i in range(9)]
+    assert main_text(pages[3], _host_wrapper(pages)).startswith("Story 3")
+
+
 RULES = [Rule("block", "net", "/"), Rule("allow", "good.net", "/en/"), Rule("allow", "org", "/")]
 
 
