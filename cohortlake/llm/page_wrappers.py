@@ -43,6 +43,16 @@ ASIDE_NAMES = frozenset(
     "cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices pagination popup "
     "promo promoted promotion related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that are never an aside, whatever their class says.
+_NEVER_ASIDE = frozenset(("html", "body", "main", "article"))
+#: Asides that can turn out to hold the article, as they sometimes wrap a whole page.
+_MAY_HOLD_ARTICLE = frozenset(
+    "aside form dialog ad ads adv advert banner modal newsletter notice notices popup promo promoted promotion share "
+    "sharing sidebar social sponsor sponsored subscribe widget".split()
+)
+#: Classes, ids and roles of the element with the article.
+_MAIN_NAMES = frozenset(("main", "main-content"))
+_ARTICLE = re.compile(r"(?:article|main)(?:\.|$)|[^.]+\.main$")
 #: An opening tag in the list closes an open element of the same entry.
 _CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 _TOKEN = re.compile(
@@ -50,7 +60,7 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?>[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-z][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that are a part of an article, never the whole of it.
 TEXT_BLOCKS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 #: How much less a text counts in the search for the article if it is alike on several pages.
@@ -60,7 +70,11 @@ _LOOK_AHEAD = 8
 
 
 def parse(html: str) -> list:
-    """A page as nested elements ``[name, is aside, children]``; a child is an element or the text of one block."""
+    """A page as nested elements ``[name, aside, children]``; a child is an element or the text of one block.
+
+    A name is the tag with its first class, id or role. ``aside`` is 0 for what can be part of an
+    article, 1 for an aside that might yet hold the article, and 2 for any other.
+    """
     root: list = ["", False, []]
     stack, text = [root], []
 
@@ -102,16 +116,55 @@ def parse(html: str) -> list:
             close(_CLOSES[name], frozenset(("ul", "ol", "dl", "table", "select")))
         if name in VOID:
             continue
-        named = " ".join(a or b or c for a, b, c in _NAMED.findall(token[4])).lower() if token[4] else ""
-        aside = name in ASIDE or bool(named) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
-        element = [f"{name}.{named.split()[0]}" if named.strip() and name != "p" else name, aside, []]
+        element = [*_named(name, token[4]), []]
         stack[-1][2].append(element)
         stack.append(element)
     text.append(html[at:])
     end_block()
+    _open_article(root)
     return root
 
 
+def _named(tag: str, attributes: str) -> tuple[str, int]:
+    """An element's name, and whether it is an aside."""
+    found = [(k.lower(), (a or b or c).lower().split()) for k, a, b, c in _NAMED.findall(attributes)] if attributes else []
+    words = {word for _, values in found for word in values}
+    why = set() if tag in _NEVER_ASIDE else words & ASIDE_NAMES | {tag} & ASIDE
+    aside = (1 if why <= _MAY_HOLD_ARTICLE else 2) if why else 0
+    if tag in ("html", "body", "main", "p"):
+        return tag, aside
+    label = "main" if words & _MAIN_NAMES else next((values[0] for _, values in found if values), "")
+    return f"{tag}.{label}" if label else tag, aside
+
+
+def _survey(element: list, opened: int = 0) -> tuple[int, bool, list]:
+    """The text length of an element without its asides, whether an article is in it, and the asides."""
+    size, marked, asides = 0, False, []
+    waiting = [(element, bool(_ARTICLE.match(element[0])))]
+    while waiting:
+        outer, within = waiting.pop()
+        for child in outer[2]:
+            if isinstance(child, str):
+                size += len(child)
+                marked |= within
+            elif child[1] > opened:
+                asides.append(child)
+            else:
+                waiting.append((child, within or bool(_ARTICLE.match(child[0]))))
+    return size, marked, asides
+
+
+def _open_article(page: list) -> None:
+    """An aside that holds the page's article is none: one with all text, or with the only article and most text."""
+    while True:
+        size, marked, asides = _survey(page)
+        held = [(*_survey(a, 1)[:2], a) for a in asides if a[1] == 1] if not marked else []
+        held = [h for h in held if h[0] > size and (h[1] or not size)]
+        if not held:
+            return
+        max(held, key=lambda h: (h[1], h[0]))[2][1] = 0
+
+
 def wrapper_of(element: list) -> dict:
     """The wrapper that fits one element: ``has`` child wrappers, ``text`` (fixed text, or True for a slot).
 
@@ -179,7 +232,7 @@ def article_path(wrapper: dict) -> list[str]:
     def search(node: dict, path: list[str]) -> None:
         for child in node["has"]:
             here = [*path, child["is"]]
-            if re.match(r"article\b|main\b|\w+\.main\b", child["is"]):
+            if _ARTICLE.match(child["is"]):
                 marked.append((_mass(child), here))
             search(child, here)
 
@@ -201,7 +254,7 @@ def main_text(html: str | None, wrapper: dict | None) -> str:
     """All blocks of a page's article, in page order, with an empty line between them.
 
     A page that has no text where its host's others have their article is
-    searched by itself.
+    searched by itself; if that finds none either, all its text counts.
     """
     if not html:
         return ""
@@ -210,7 +263,7 @@ def main_text(html: str | None, wrapper: dict | None) -> str:
         blocks = _blocks_at(page, article_path(known or wrapper_of(page)))
         if blocks:
             return "\n\n".join(blocks)
-    return ""
+    return "\n\n".join(_blocks_at(page, []))
 
 
 def _blocks_at(page: list, path: list[str]) -> list[str]:

@@ -64,6 +64,27 @@ def test_long_text_that_all_pages_have_does_not_hide_the_article():
     assert main_text(pages[3], _host_wrapper(pages)).startswith("Story 3")
 
 
+def test_an_article_is_found_inside_what_is_named_like_an_aside():
+    article = "<h1>Title</h1><p>Long text of the article</p>"
+    for around in (
+        "<body class='no-sidebar'><article>{}</article>",
+        "<body class='sidebar'><main id=share>{}</main>",
+        "<body><div class='content has-sidebar'>{}</div>",
+        "<body><form id=page><div class=widget><article>{}</article></div></form><p>Note</p>",
+        "<body><div class=widget>{}</div><footer>Us</footer>",
+    ):
+        assert main_text(around.format(article), None) == "Title\n\nLong text of the article"
+    # Neither a menu nor readers' comments take the article's place.
+    assert main_text("<body><ul class=menu><li>Home</ul>", None) == ""
+    assert main_text("<body><p>Text</p><div class=comments><article>A long reply to it</article></div>", None) == "Text"
+
+
+def test_a_page_that_no_wrapper_fits_gives_its_own_text():
+    wrapper = _host_wrapper([PAGE.format(i) for i in range(3)])
+    assert main_text("Hello <b>world</b>", wrapper) == main_text("Hello <b>world</b>", None) == "Hello world"
+    assert main_text("<article></article><div>Elsewhere</div>", wrapper) == "Elsewhere"
+
+
 RULES = [Rule("block", "net", "/"), Rule("allow", "good.net", "/en/"), Rule("allow", "org", "/")]
 
 
