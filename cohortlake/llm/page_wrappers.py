@@ -22,6 +22,8 @@ from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,10 @@ _NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 TEXT_BLOCKS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 #: How much less a text counts in the search for the article if it is alike on several pages.
 FIXED_TEXT_SHARE = 0.1
+#: Wrappers of one host that one task aligns in each round but the last.
+ROUND = 32
+#: Longer fixed texts are kept as a hash.
+_LONGEST_TEXT = 64
 #: Elements of one sequence that are looked through for the end of a mismatch.
 _LOOK_AHEAD = 8
 
@@ -72,7 +78,8 @@ _LOOK_AHEAD = 8
 def parse(html: str) -> list:
     """A page as nested elements ``[name, aside, children]``; a child is an element or the text of one block.
 
-    A name is the tag with its first class, id or role. ``aside`` is 0 for what can be part of an
+    A name is the tag with its first class that has no digits, so that pages of
+    one template have the same names. ``aside`` is 0 for what can be part of an
     article, 1 for an aside that might yet hold the article, and 2 for any other.
     """
     root: list = ["", False, []]
@@ -133,7 +140,8 @@ def _named(tag: str, attributes: str) -> tuple[str, int]:
     aside = (1 if why <= _MAY_HOLD_ARTICLE else 2) if why else 0
     if tag in ("html", "body", "main", "p"):
         return tag, aside
-    label = "main" if words & _MAIN_NAMES else next((values[0] for _, values in found if values), "")
+    classes = (word for kind, values in found if kind == "class" for word in values if not re.search(r"\d", word))
+    label = "main" if words & _MAIN_NAMES else next(classes, "")
     return f"{tag}.{label}" if label else tag, aside
 
 
@@ -174,7 +182,8 @@ def wrapper_of(element: list) -> dict:
     for child in element[2]:
         if isinstance(child, str):
             found["size"] += len(child)
-            found["text"] = True if "text" in found else child
+            fixed = child if len(child) <= _LONGEST_TEXT else xxhash.xxh3_128_hexdigest(child.encode("utf-8", "replace"))
+            found["text"] = True if "text" in found else fixed
         elif not child[1]:
             found["has"].append(wrapper_of(child))
     found["has"] = _folded(found["has"])
@@ -182,14 +191,12 @@ def wrapper_of(element: list) -> dict:
 
 
 def _folded(items: list[dict]) -> list[dict]:
-    """Fold neighbours of one kind into a repeated element."""
-    folded: list[dict] = []
+    """Fold elements of one kind into a repeated element where the first stands, so that each kind is there once."""
+    folded: dict[str, dict] = {}
     for item in items:
-        if folded and folded[-1]["is"] == item["is"]:
-            folded[-1] = aligned(folded[-1], item, same_page=True) | {"+": 1}
-        else:
-            folded.append(item)
-    return folded
+        kind = item["is"]
+        folded[kind] = aligned(folded[kind], item, same_page=True) | {"+": 1} if kind in folded else item
+    return [*folded.values()]
 
 
 def aligned(one: dict, other: dict, same_page: bool = False) -> dict:
@@ -291,7 +298,10 @@ def _together(wrappers: list[str]) -> str:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper for each host of ``pages`` (host, html), as JSON: (host, wrapper). Null pages are left out."""
+    """One wrapper for each host of ``pages`` (host, html), as JSON: (host, wrapper). Null pages are left out.
+
+    The wrappers of a host's parts are aligned in rounds, so that no task gets those of all parts.
+    """
 
     def of_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, dict] = {}
@@ -300,14 +310,19 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 own = wrapper_of(parse(html))
                 found[host] = aligned(found[host], own) if host in found else own
         if found:
-            yield pd.DataFrame({"host": [*found], "wrapper": [json.dumps(w) for w in found.values()]})
+            part = TaskContext.get().partitionId()
+            yield pd.DataFrame({"host": [*found], "part": part, "wrapper": [json.dumps(w) for w in found.values()]})
 
-    def of_host(parts: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": parts["host"][:1], "wrapper": [_together([*parts["wrapper"]])]})
+    @F.pandas_udf("string")
+    def together(wrappers: pd.Series) -> pd.Series:
+        return wrappers.map(_together)
 
     usable = pages.select("host", "html").where("host IS NOT NULL AND html IS NOT NULL")
-    parts = usable.mapInPandas(of_part, "host string, wrapper string")
-    return parts.groupBy("host").applyInPandas(of_host, "host string, wrapper string")
+    parts = usable.mapInPandas(of_part, "host string, part long, wrapper string")
+    for _ in range(2):
+        grouped = parts.groupBy("host", F.floor(F.col("part") / ROUND).alias("part")).agg(F.collect_list("wrapper").alias("all"))
+        parts = grouped.select("host", "part", together("all").alias("wrapper"))
+    return parts.groupBy("host").agg(F.collect_list("wrapper").alias("all")).select("host", together("all").alias("wrapper"))
 
 
 def main_texts(pages: DataFrame, broadcast_bytes: int = 16_000_000) -> DataFrame:

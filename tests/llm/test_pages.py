@@ -1,7 +1,7 @@
 import json
 from functools import reduce
 
-from cohortlake.llm.page_wrappers import aligned, article_path, main_text, main_texts, parse, wrapper_of
+from cohortlake.llm.page_wrappers import aligned, article_path, infer_wrappers, main_text, main_texts, parse, wrapper_of
 from cohortlake.llm.url_model import Rule, judged_urls
 
 PAGE = (
@@ -85,6 +85,21 @@ def test_a_page_that_no_wrapper_fits_gives_its_own_text():
     assert main_text("<article></article><div>Elsewhere</div>", wrapper) == "Elsewhere"
 
 
+def test_a_wrapper_does_not_grow_with_the_number_of_pages():
+    html = "<body class='page-{0}'><div id='box-{0}' class='c{0} box'><article id='post-{0}' class='post-{0} post'>{1}</article></div>"
+    kinds = ("<p>Text {0}</p>", "<h2>Part {0}</h2>", "<ul><li>Item {0}</ul>", "<blockquote>Quote {0}</blockquote>")
+    pages = [html.format(i, "".join(kinds[(i * k * k + k) % 4].format(i) for k in range(i % 13 + 4))) for i in range(300)]
+    few, many = (len(json.dumps(_host_wrapper(pages[:n]))) for n in (30, 300))
+    assert many < 1.2 * few
+    assert "Text 7" in main_text(pages[7], _host_wrapper(pages))
+
+
+def test_wrappers_of_many_parts_become_one_for_each_host(spark):
+    pages = spark.range(200).selectExpr("concat('h', id % 2) AS host", "concat('<article><p>Text ', id, '</p></article>') AS html")
+    found = infer_wrappers(pages.repartition(70)).collect()
+    assert sorted((r["host"], json.loads(r["wrapper"])["n"]) for r in found) == [("h0", 100), ("h1", 100)]
+
+
 RULES = [Rule("block", "net", "/"), Rule("allow", "good.net", "/en/"), Rule("allow", "org", "/")]
 
 
