@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm import bpe
 from cohortlake.llm.decontamination import benchmark_matches
+from cohortlake.llm.filter_audit import failed_filters, filter_interactions
 from cohortlake.llm.hilbert_shards import with_shards
 from cohortlake.llm.language_id import fit_language_filters, language_of
 from cohortlake.llm.line_runs import with_repeated_lines
@@ -126,3 +127,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def document_filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone and together, in every order they may run in."""
+    failures = failed_filters(read_table(spark, data_dir, "documents"))
+    return filter_interactions(failures, read_table(spark, data_dir, "labels"))
