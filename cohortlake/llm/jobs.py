@@ -17,6 +17,7 @@ from cohortlake.llm.page_wrappers import main_texts
 from cohortlake.llm.quality_discriminant import fit_quality_discriminant, quality_of
 from cohortlake.llm.rule_outliers import fit_rule_model, judged_by
 from cohortlake.llm.simhash_groups import as_hex, near_duplicate_groups
+from cohortlake.llm.token_counts import with_token_counts
 from cohortlake.llm.url_model import Rule, judged_urls
 from cohortlake.sources.tables import read_table
 
@@ -24,6 +25,7 @@ HELD_OUT_FOLD = 2
 FOLDS = 4
 GOOD_SCORE = 0.7
 SHARDS = 8
+TOKEN_LIMIT = 512
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -37,9 +39,9 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD, F.lit(False))
 
 
-def vocabulary_path() -> str:
-    """The word vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file, that of whole words unless named, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +135,11 @@ def document_filter_interactions(spark: SparkSession, data_dir: str) -> DataFram
     """What five text filters remove from each source, alone and together, in every order they may run in."""
     failures = failed_filters(read_table(spark, data_dir, "documents"))
     return filter_interactions(failures, read_table(spark, data_dir, "labels"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every document in tokens, and whether it is over the limit of one context."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text", size.alias("n_bytes"))
+    counted = with_token_counts(texts, bpe.read_vocabulary(vocabulary_path("byte_bpe_50k.json")))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
