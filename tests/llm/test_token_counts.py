@@ -5,7 +5,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from cohortlake.llm import frequencies
+from cohortlake.llm import frequencies, token_counts
 from cohortlake.llm.bpe import read_vocabulary
 from cohortlake.llm.token_counts import PreTokens, with_token_counts
 
@@ -25,9 +25,10 @@ def library_counts(vocabulary, texts):
     return [len(e) for e in Tokenizer.from_str(vocabulary).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
-@pytest.mark.parametrize("frequent", [100_000, 3])
-def test_counts_are_those_of_the_library(spark, documents, vocabulary, monkeypatch, frequent):
-    monkeypatch.setattr(frequencies, "FREQUENT_KEYS", frequent)
+@pytest.mark.parametrize("common", [50_000, 3, 0])
+def test_counts_are_those_of_the_library(spark, documents, vocabulary, monkeypatch, common):
+    monkeypatch.setattr(frequencies, "FREQUENT_KEYS", common // 2)
+    monkeypatch.setattr(token_counts, "COMMON_PRE_TOKENS", common)
     counted = with_token_counts(documents(TEXTS), vocabulary)
     assert counted.columns == ["doc_id", "lang", "hash", "pos", "fp", "row", "n_tokens"]
     found = {r.doc_id: r.n_tokens for r in counted.collect()}
