@@ -13,6 +13,7 @@ library has it by default. Null and empty texts have no tokens.
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
@@ -23,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortlake.llm.frequencies import key_counts, stored, stored_frequencies, summed_values
 
@@ -45,7 +47,7 @@ class PreTokens:
         splitter = content["pre_tokenizer"]
         if content["normalizer"] or splitter["type"] != "ByteLevel" or splitter["add_prefix_space"]:
             raise ValueError("only byte-level vocabularies without normalizer or added blanks have countable pre-tokens")
-        self._library = Tokenizer.from_str(vocabulary).pre_tokenizer
+        self._library = ByteLevel(add_prefix_space=False)
         specials = [regex.escape(t["content"]) for t in content["added_tokens"]]
         self._special = regex.compile(f"({'|'.join(specials)})" if specials else "((?!))")
 
@@ -95,6 +97,7 @@ def _token_numbers(pre_tokens: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.arrow_udf("bigint")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has its own core only
         tokenizer = Tokenizer.from_str(vocabulary)
         for keys in batches:
             yield pa.array(map(len, tokenizer.encode_batch_fast(keys.to_pylist(), add_special_tokens=False)), pa.int64())
