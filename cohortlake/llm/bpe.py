@@ -40,7 +40,7 @@ _CACHED_WORDS = 300_000
 _CACHED_LENGTH = 64
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte: itself, or else the next free one from 256."""
     shown = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
@@ -114,7 +114,7 @@ class WordEncoder:
         tokens = {i: t for t, i in (model["vocab"] | self.specials).items()}
         self._words = regex.compile(vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._special = regex.compile("|".join(map(regex.escape, self.specials)) or r"(?!)")
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         symbols = {i: self._as_symbols(t) for t, i in model["vocab"].items()}
         self._text = symbols
         self._merges = {}
