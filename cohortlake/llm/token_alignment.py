@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
@@ -31,12 +30,13 @@ from tokenizers import Tokenizer
 from cohortlake.llm.bpe import byte_letters
 from cohortlake.llm.frequencies import key_counts, stored, stored_frequencies, summed_values
 
-Group = tuple[int, int, int, int]
+#: Where tokens of A start and stop, the same for B, and the number of groups in which they correspond.
+Group = tuple[int, int, int, int, int]
 
 _BLANK_LETTER = "▁"
 #: A blank between words. Every token of either vocabulary ends before it, so each word is encoded once.
 _WORD_BORDER = re.compile(r"(?<=\S) (?!\Z)")
-_KNOWN_WORDS = 100_000
+_KNOWN_WORDS = 250_000
 _TEXTS_AT_ONCE = 100
 _NO_LINKS = np.empty(0, np.int64)
 _ALIGNED = pa.struct([
@@ -46,30 +46,41 @@ _ALIGNED = pa.struct([
 
 
 def _middle_cut(a_ends: list[int], b_ends: list[int], a_from: int, a_to: int, b_from: int, b_to: int) -> tuple[int, int] | None:
-    """The tokens before the shared end nearest to the middle, other than the last."""
+    """Where both sequences go on after the shared end nearest to the middle; None if they share the last end only."""
     last, b_last = a_to - 1, b_to - 1
-    middle = (a_from + last) // 2
-    for away in range(max(middle - a_from + 1, last - middle)):
-        for at in (middle - away, middle + away + 1):
-            if a_from <= at < last:
-                b_at = bisect_left(b_ends, a_ends[at], b_from, b_last)
-                if b_at < b_last and b_ends[b_at] == a_ends[at]:
-                    return at, b_at
+    before = (a_from + last) // 2
+    after = before + 1
+    while before >= a_from or after < last:
+        if before >= a_from:
+            b_at = bisect_left(b_ends, a_ends[before], b_from, b_last)
+            if b_at < b_last and b_ends[b_at] == a_ends[before]:
+                return before + 1, b_at + 1
+            before -= 1
+        if after < last:
+            b_at = bisect_left(b_ends, a_ends[after], b_from, b_last)
+            if b_at < b_last and b_ends[b_at] == a_ends[after]:
+                return after + 1, b_at + 1
+            after += 1
     return None
 
 
 def shared_groups(a_ends: list[int], b_ends: list[int]) -> Iterator[Group]:
-    """Cut two token sequences over the same bytes at all ends they share: ranges of A's and B's tokens, in order."""
+    """Cut two token sequences over the same bytes at all ends they share.
+
+    Gives ranges of A's and B's tokens, in order. A range of several tokens of
+    each that end alike stands for as many groups of two; any other range is one group.
+    """
     waiting = [(0, len(a_ends), 0, len(b_ends))] if a_ends else []
     while waiting:
         group = a_from, a_to, b_from, b_to = waiting.pop()
-        if a_to - a_from == b_to - b_from and a_ends[a_from:a_to] == b_ends[b_from:b_to]:  # cut everywhere
-            yield from zip(range(a_from, a_to), range(a_from + 1, a_to + 1), range(b_from, b_to), range(b_from + 1, b_to + 1))
+        if a_to - a_from == b_to - b_from and a_ends[a_from:a_to] == b_ends[b_from:b_to]:
+            yield (*group, a_to - a_from)
         elif a_to - a_from == 1 or b_to - b_from == 1 or not (cut := _middle_cut(a_ends, b_ends, *group)):
-            yield group
+            yield (*group, 1)
         else:
-            waiting.append((cut[0] + 1, a_to, cut[1] + 1, b_to))
-            waiting.append((a_from, cut[0] + 1, b_from, cut[1] + 1))
+            a_cut, b_cut = cut
+            waiting.append((a_cut, a_to, b_cut, b_to))
+            waiting.append((a_from, a_cut, b_from, b_cut))
 
 
 def linked_tokens(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,41 +104,57 @@ class TokenPair:
             bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(_BLANK_LETTER, " ").encode()
             for i, piece in enumerate(pieces)
         ]
-        self._words: dict[str, tuple[bytes, ...] | None] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        """Note ids and lengths in A, then in B, of a blank and each word; None if either changes it."""
-        new = [word for word in words if word not in self._words]
-        a_ids = [e.ids for e in self._a.encode_batch_fast([f" {word}" for word in new], add_special_tokens=False)]
-        for word, *both in zip(new, a_ids, self._b.encode(new, num_threads=1)):
-            data, noted = f" {word}".encode(), []
-            for ids, tokens in zip(both, (self._a_bytes, self._b_bytes)):
-                parts = [tokens[i] for i in ids]
-                if b"".join(parts) != data:
-                    noted = None
-                    break
-                noted += [array("i", ids).tobytes(), array("i", map(len, parts)).tobytes()]
-            self._words[word] = noted and tuple(noted)
+        lengths = (np.array(list(map(len, tokens)), np.int64) for tokens in (self._a_bytes, self._b_bytes))
+        self._a_lengths, self._b_lengths = lengths
+        self._words: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Note the ids in A and in B of each word after a blank, read as one text; None for a word that either changes."""
+        if not words:
+            return
+        text = " ".join(words)
+        data, found = f" {text}".encode(), []
+        stops = np.cumsum([len(word.encode()) + 1 for word in words])
+        a_ids = self._a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
+        for ids, tokens, lengths in ((a_ids, self._a_bytes, self._a_lengths), (self._b.encode(text), self._b_bytes, self._b_lengths)):
+            if b"".join(map(tokens.__getitem__, ids)) != data:
+                break
+            ids = np.array(ids, np.int32)
+            cuts = [0, *(4 * np.searchsorted(np.cumsum(lengths[ids]), stops) + 4).tolist()]
+            found.append(map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:])))
+        if len(found) == 2:
+            self._words.update(zip(words, zip(*found)))
+        elif len(words) == 1:
+            self._words[text] = None
+        else:
+            self._learn(words[: len(words) // 2])
+            self._learn(words[len(words) // 2 :])
 
     def encode(self, texts: list[str | None]) -> Iterator[list[np.ndarray] | None]:
         """For each text, ids and ends in A, then in B, of a blank and the text; None if it has no tokens."""
         split = [_WORD_BORDER.split(text) if text else [] for text in texts]
-        if len(self._words) > _KNOWN_WORDS:
-            self._words.clear()
-        self._learn(set().union(*split))
+        words = set().union(*split)
+        if len(self._words) > _KNOWN_WORDS:  # go on with those in use
+            self._words = {word: self._words[word] for word in words if word in self._words}
+        new = [word for word in words if word not in self._words]
+        self._learn([word for word in new if not word[-1:].isspace()])
+        for word in new:
+            if word[-1:].isspace():  # at a text's end, where white space is split in another way
+                self._learn([word])
         for words in split:
             found = [self._words[word] for word in words]
             if not found or None in found:
                 yield None
                 continue
-            a_ids, a_lengths, b_ids, b_lengths = (np.frombuffer(b"".join(part), np.int32) for part in zip(*found))
-            yield [a_ids, np.cumsum(a_lengths), b_ids, np.cumsum(b_lengths)]
+            a_ids, b_ids = (np.frombuffer(b"".join(part), np.int32) for part in zip(*found))
+            yield [a_ids, np.cumsum(self._a_lengths[a_ids]), b_ids, np.cumsum(self._b_lengths[b_ids])]
 
 
-def _written(groups: Iterator[Group], a_ids: np.ndarray, b_ids: np.ndarray) -> str:
+def _written(groups: list[Group], a_ids: np.ndarray, b_ids: np.ndarray) -> str:
     a, b = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
     return ";".join(
-        f"{a[i]}|{b[k]}" if j - i == m - k == 1 else f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in groups
+        f"{','.join(a[i:j])}|{','.join(b[k:m])}" if n == 1 else ";".join(map("|".join, zip(a[i:j], b[k:m])))
+        for i, j, k, m, n in groups
     )
 
 
@@ -140,7 +167,7 @@ def _aligned_rows(texts: list[str | None], pair: TokenPair) -> Iterator[tuple]:
         groups = list(shared_groups(a_ends.tolist(), b_ends.tolist()))
         a_at, b_at = linked_tokens(a_ends, b_ends)
         links, times = np.unique(a_ids[a_at].astype(np.int64) << 32 | b_ids[b_at], return_counts=True)
-        yield len(a_ids), len(b_ids), len(groups), len(a_at), _written(groups, a_ids, b_ids), links, times
+        yield len(a_ids), len(b_ids), sum(n for *_, n in groups), len(a_at), _written(groups, a_ids, b_ids), links, times
 
 
 def aligned_with(byte_vocabulary: str, piece_model: bytes) -> Callable[[Column | str], Column]:

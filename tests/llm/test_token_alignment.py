@@ -33,7 +33,9 @@ ends = st.lists(st.integers(1, 4), min_size=1, max_size=30).map(lambda lengths:
 def test_groups_end_at_every_shared_end_and_nowhere_else(a_ends, b_ends):
     end = max(a_ends[-1], b_ends[-1]) + 1
     a_ends, b_ends = [*a_ends, end], [*b_ends, end]
-    groups = list(shared_groups(a_ends, b_ends))
+    groups = []
+    for a_from, a_to, b_from, b_to, n in shared_groups(a_ends, b_ends):
+        groups += [(a_from + i, a_from + i + 1, b_from + i, b_from + i + 1) for i in range(n)] if n > 1 else [(a_from, a_to, b_from, b_to)]
     assert [a_ends[a_to - 1] for _, a_to, _, _ in groups] == sorted({*a_ends} & {*b_ends})
     assert [b_ends[b_to - 1] for *_, b_to in groups] == sorted({*a_ends} & {*b_ends})
     assert [g[0] for g in groups] == [0, *(g[1] for g in groups[:-1])]
@@ -41,7 +43,7 @@ def test_groups_end_at_every_shared_end_and_nowhere_else(a_ends, b_ends):
 
 def test_a_long_stretch_without_cuts_is_one_group():
     n = 100_000
-    assert list(shared_groups([*range(2, 2 * n, 2), 2 * n], [*range(1, 2 * n - 1, 2), 2 * n])) == [(0, n, 0, n)]
+    assert list(shared_groups([*range(2, 2 * n, 2), 2 * n], [*range(1, 2 * n - 1, 2), 2 * n])) == [(0, n, 0, n, 1)]
 
 
 @pytest.fixture(scope="module")
