@@ -36,7 +36,9 @@ _END_SHIFT = 0x10000
 _START = -1
 #: Characters that end a piece for ``str.split`` but not for the vocabulary's own library.
 _NO_BLANKS = "\x1c\x1d\x1e\x1f"
-_CACHED_WORDS = 300_000
+_CACHED_PIECES = 100_000
+_CACHED_PAIRS = 200_000
+_CACHED_BORDERS = 10_000
 _CACHED_LENGTH = 64
 
 
@@ -59,6 +61,8 @@ class _Fits(dict):
         self.merges, self.borders = merges, borders
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= _CACHED_PAIRS:
+            self.clear()
         self[pair] = fits = pair[0] == _START or self._meet(self.borders(pair[0], 1), self.borders(pair[1], 0))
         return fits
 
@@ -99,7 +103,7 @@ class _Known(dict):
     def __missing__(self, text: str) -> bytes:
         result = self.function(text)
         if len(text) <= _CACHED_LENGTH:
-            if len(self) >= _CACHED_WORDS:
+            if len(self) >= _CACHED_PIECES:
                 self.clear()
             self[text] = result
         return result
@@ -124,8 +128,7 @@ class WordEncoder:
         usable = {tokens[i]: i for i, text in symbols.items() if self._builds(text)}
         self._final = _tokens_by_suffix({t.removesuffix(WORD_END): i for t, i in usable.items() if t.endswith(WORD_END)})
         self._inner = _tokens_by_suffix({t: i for t, i in usable.items() if not t.endswith(WORD_END)})
-        self._fits = _Fits(self._merges, lru_cache(None)(self._border))
-        self._word_ids = _Known(self._ids)
+        self._fits = _Fits(self._merges, lru_cache(_CACHED_BORDERS)(self._border))
         self._piece_ids = _Known(self._encode_piece)
 
     @staticmethod
@@ -215,12 +218,7 @@ class WordEncoder:
 
     def _encode_plain(self, text: str) -> Iterator[bytes]:
         for word in self._words.findall(self._normal(text)):
-            yield self._word_ids[word]
-
-
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> WordEncoder:
-    return WordEncoder(json.loads(vocabulary))
+            yield self._ids(word)
 
 
 @lru_cache(maxsize=2)
@@ -242,11 +240,12 @@ def encoded_with(vocabulary: Broadcast) -> Callable[[Column | str], Column]:
     """A function of a text column that gives its token ids; null and empty texts have none."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary.value)
-        ids = [encoder.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = WordEncoder(json.loads(vocabulary.value))  # lives as long as the task
+        for texts in batches:
+            ids = [encoder.encode(t.as_py()) for t in texts]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]))
 
     # Several columns may be drawn from the ids; said to vary, they aren't computed anew for each.
     return encode.asNondeterministic()

@@ -100,16 +100,21 @@ class LanguageFilters:
                 mask &= word[at]
         return masks
 
-    def decide(self, text: str | None) -> tuple[str, float]:
-        """The language of a text and its share of all corrected counts; ties go to the first name."""
+    def decide(self, text: str | None) -> tuple[str, float, float]:
+        """The language of a text, its share of all corrected counts, and how familiar the text is; ties go to the first name.
+
+        A text is as familiar as the share of its n-grams that the language's
+        filter holds. Short texts get what chance may have taken from them.
+        """
         hashes = gram_hashes(text) if text else ()
         if not len(hashes) or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         hits = _bit_counts(self.containing(hashes), len(self.languages))
         corrected = np.maximum(0.0, (hits - len(hashes) * self.false_positives) / (1 - self.false_positives))
         best = int(corrected.argmax())
         total = corrected.sum()
-        return self.languages[best], float(corrected[best] / total) if total else 1 / len(self.languages)
+        score = float(corrected[best] / total) if total else 1 / len(self.languages)
+        return self.languages[best], score, float(hits[best] / len(hashes) + len(hashes) ** -0.5)
 
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,18 +145,28 @@ def fit_language_filters(
 
 
 def language_of(filters: LanguageFilters) -> Callable[[Column | str], Column]:
-    """A function of a text column that gives a struct (language, score).
+    """A function of a text column that gives a struct (language, score, familiar).
 
-    The language is ``und`` with score 0 if the text is null or has no letter.
+    The language is ``und`` with zeros if the text is null or has no letter.
     """
 
-    @F.pandas_udf("language string, score double")
+    @F.pandas_udf("language string, score double, familiar double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([filters.decide(t) for t in texts], columns=["language", "score"])
+        return pd.DataFrame([filters.decide(t) for t in texts], columns=["language", "score", "familiar"])
 
     return identify
 
 
+def least_familiar(documents: DataFrame, identify: Callable[[Column | str], Column], sample_rows: int = 20_000) -> float:
+    """How familiar a text has to be to count as written in a learned language.
+
+    That is half of what 99 in 100 texts of known language reach, among at most about ``sample_rows``.
+    """
+    rows = documents.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    familiar = bounded_sample(rows, sample_rows, "text").select(identify("text")["familiar"].alias("familiar"))
+    return (familiar.agg(F.percentile_approx("familiar", 0.01)).first()[0] or 0.0) / 2
+
+
 @F.pandas_udf(BooleanType())
 def has_letters(texts: pd.Series) -> pd.Series:
     """Whether a text has any letter; a null one has none."""
