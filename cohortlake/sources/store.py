@@ -2,10 +2,14 @@
 
 Each layer is a catalog namespace and each table a folder at
 ``<root>/<layer>/<table>`` with one Parquet folder per version. A write makes
-a new version, compares the number of rows that it reads back with the number
-that it wrote, and only then publishes the version, as one small file. Readers
-take the newest published version. Files of earlier versions stay where they
-are, so a job that still reads one is never disturbed, and jobs may overlap.
+a new version and reads it back: the number of its rows, and a checksum of
+their content, must be those of the rows that went in.
+
+A run writes all its tables, checks them, and then publishes them together:
+one small file names the version of every table. Before that, only the store
+that wrote a version reads it; a run that fails a check changes nothing for
+others. Files of earlier versions stay where they are, so a job that still
+reads one is never disturbed, and jobs may overlap.
 
 Published tables can be read by name (``silver.patient_encounters``), through
 a view that moves to each new version together with its schema.
@@ -20,20 +24,20 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.sources.tables import read_if_present
 
 # Bumped when the on-disk layout of a job's tables or checkpoints changes, so
 # a new layout never resumes from an old one.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
-PUBLISHED_SCHEMA = "version string, rows bigint"
+PUBLISHED_SCHEMA = "layer string, name string, version string"
 
 
 class WriteCheckFailed(RuntimeError):
-    """A written table did not read back with the rows the write produced."""
+    """A written table did not read back with the rows that went in."""
 
 
 class SchemaChanged(RuntimeError):
@@ -97,6 +101,7 @@ class LayerStore:
         self.root = root.rstrip("/")
         self.register = register
         self.schemas = schemas or {}
+        self._written: dict[tuple[str, str], str] = {}
 
     @classmethod
     def for_data(cls, spark: SparkSession, data_dir: str, run: str = "", register: bool = True) -> LayerStore:
@@ -112,10 +117,14 @@ class LayerStore:
         return _join(self.root, layer, table)
 
     def _current(self, layer: str, table: str) -> str | None:
-        """The folder of the newest published version."""
-        published = read_if_present(self.spark, _join(self.path(layer, table), "published", "*"), PUBLISHED_SCHEMA)
-        newest = published.agg(F.max("version")).first()[0] if published is not None else None
-        return newest and _join(self.path(layer, table), newest)
+        """The folder of the version to read: this store's own, or else the newest published one."""
+        version = self._written.get((layer, table))
+        if version is None:
+            published = read_if_present(self.spark, _join(self.root, "published", "*"), PUBLISHED_SCHEMA)
+            if published is not None:
+                of_table = published.where((F.col("layer") == layer) & (F.col("name") == table))
+                version = of_table.agg(F.max("version")).first()[0]
+        return version and _join(self.path(layer, table), version)
 
     def exists(self, layer: str, table: str) -> bool:
         return self._current(layer, table) is not None
@@ -126,22 +135,8 @@ class LayerStore:
             raise FileNotFoundError(f"{layer}.{table} has not been written under {self.root}")
         return self.spark.read.parquet(current)
 
-    def _publish(self, layer: str, table: str, version: str, rows: int) -> None:
-        mark = self.spark.createDataFrame([(version, rows)], PUBLISHED_SCHEMA).coalesce(1)
-        mark.write.parquet(_join(self.path(layer, table), "published", version))
-        if not self.register:
-            return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.schemas.get(layer, layer)}")
-        view = f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS SELECT * FROM parquet.`{self._current(layer, table)}`"
-        try:
-            self.spark.sql(view)
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
-                raise
-            self.spark.sql(view)  # another job made the view at the same moment
-
-    def overwrite(self, df: DataFrame, layer: str, table: str, keep_schema: bool = False) -> int:
-        """Replace a table's rows and schema with a new, verified version, and return its row count.
+    def write(self, df: DataFrame, layer: str, table: str, keep_schema: bool = False) -> int:
+        """Make and verify a new version of a table for ``publish``, and return its row count.
 
         With ``keep_schema`` the existing table's schema must equal the new rows' schema.
         """
@@ -153,12 +148,58 @@ class LayerStore:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = _join(self.path(layer, table), version)
         seen = Observation(f"write_{version}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        written, read_back = seen.get["rows"], self.spark.read.parquet(path).count()
+        df.observe(seen, *content_checks(df)).write.parquet(path)
+        found = self.spark.read.parquet(path)
+        written, read_back = seen.get, found.agg(*content_checks(found)).first().asDict()
         if read_back != written:
-            raise WriteCheckFailed(f"{layer}.{table}: wrote {written} rows, read back {read_back}")
-        self._publish(layer, table, version, read_back)
-        return read_back
+            raise WriteCheckFailed(f"{layer}.{table}: wrote {written}, read back {read_back}")
+        self._written[layer, table] = version
+        return read_back["rows"]
+
+    def publish(self) -> None:
+        """Let everyone read the versions that this store has written since it last published, all at once."""
+        written, self._written = self._written, {}
+        if not written:
+            return
+        rows = [(layer, table, version) for (layer, table), version in written.items()]
+        marks = self.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1)
+        marks.write.parquet(_join(self.root, "published", max(written.values())))
+        if self.register:
+            for layer, table in written:
+                self._name(layer, table)
+
+    def _name(self, layer: str, table: str) -> None:
+        """Point the table's name to its newest version. A table of that name that isn't a view is kept under another."""
+        name = self.name(layer, table)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.schemas.get(layer, layer)}")
+        view = f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{self._current(layer, table)}`"
+        try:
+            self.spark.sql(view)
+        except AnalysisException as error:
+            if error.getCondition() == "EXPECT_VIEW_NOT_TABLE.NO_ALTERNATIVE":
+                self.spark.sql(f"ALTER TABLE {name} RENAME TO {name}_until_{time.time_ns()}")
+            elif error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":  # another job made the view at the same moment
+                raise
+            self.spark.sql(view)
+
+    def overwrite(self, df: DataFrame, layer: str, table: str, keep_schema: bool = False) -> int:
+        """Write a table and publish it, with all else that this store has written."""
+        rows = self.write(df, layer, table, keep_schema)
+        self.publish()
+        return rows
+
+
+def content_checks(df: DataFrame) -> list[Column]:
+    """Row count and two checksums of all rows, whatever their order.
+
+    A lost row shows in all three; one lost and another doubled, in the checksums.
+    """
+    row = F.xxhash64(*(df[f"`{name}`"] for name in df.columns))
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.shiftright(row, 32)), F.lit(0)).alias("hash_sum"),
+        F.coalesce(F.bit_xor(row), F.lit(0)).alias("hash_xor"),
+    ]
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from cohortlake.jobs import refresh as refresh_jobs
 from cohortlake.plans import history, refresh, silver
 from cohortlake.sources import landing, tables
 from cohortlake.sources.schemas import LANDING_FILES
-from cohortlake.sources.store import LayerStore, SchemaChanged
+from cohortlake.sources.store import LayerStore, SchemaChanged, content_checks
 
 from compare import same_rows
 
@@ -33,6 +33,7 @@ def test_refresh_twice_gives_the_same_tables(spark, sf0001, scratch_dir):
     total = store.read("gold", "readmissions_summary").first().total_encounters
     for name in ("readmission_by_los", "readmission_by_discharge", "readmission_by_admission_type"):
         assert store.read("gold", name).agg(F.sum("total_cases")).first()[0] == total
+    store.publish()
     assert spark.table("silver.patient_encounters").count() == dict(first)["patient_encounters"]
 
 
@@ -44,6 +45,45 @@ def test_rows_only_overwrite_refuses_a_new_schema(spark, scratch_dir):
     assert store.overwrite(spark.range(5), "silver", "t", keep_schema=True) == 5
 
 
+def test_a_failed_check_leaves_all_names_on_earlier_rows(spark, sf0001, monkeypatch):
+    inputs = tables.register(spark, sf0001, "landed_for_failure", ("raw_encounters", "ids_mapping"))
+    schemas = ("silver_for_failure", "gold_for_failure")
+    before = refresh_jobs.refresh_named_tables(spark, *inputs, *schemas).collect()
+    spark.sql("CREATE OR REPLACE VIEW landed_for_failure.raw_encounters AS SELECT * FROM parquet.`{}` LIMIT 9".format(
+        tables.table_path(sf0001, "raw_encounters")))
+
+    def failing(store):
+        assert store.read("silver", "patient_encounters").count() < 10  # the run itself sees its new rows
+        raise refresh.LayerCheckFailed("made to fail by the test")
+
+    monkeypatch.setattr(refresh, "check_gold", failing)
+    with pytest.raises(refresh.LayerCheckFailed):
+        refresh_jobs.refresh_named_tables(spark, *inputs, *schemas)
+    for row in before:
+        assert spark.table(f"{row.layer}_for_failure.{row.table_name}").count() == row.row_count
+
+
+def test_tables_are_published_together(spark, scratch_dir):
+    writer, reader = (LayerStore(spark, os.path.join(scratch_dir, "lake"), register=False) for _ in range(2))
+    writer.write(spark.range(3), "silver", "one")
+    writer.write(spark.range(4), "gold", "two")
+    assert (writer.read("silver", "one").count(), reader.exists("silver", "one"), reader.exists("gold", "two")) == (3, False, False)
+    writer.publish()
+    assert (reader.read("silver", "one").count(), reader.read("gold", "two").count()) == (3, 4)
+
+
+def test_checksums_notice_a_row_lost_and_another_doubled(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id int, text string")
+    other = spark.createDataFrame([(3, "c"), (1, "a"), (1, "a")], "id int, text string")
+
+    def found(df):
+        return df.agg(*content_checks(df)).first().asDict()
+
+    assert found(rows) == found(rows.orderBy(F.desc("id"))) != found(other)
+    assert found(rows)["rows"] == found(other)["rows"]
+    assert found(rows.limit(0)) == {"rows": 0, "hash_sum": 0, "hash_xor": 0}
+
+
 def test_a_new_schema_shows_by_name_while_earlier_readers_go_on(spark, scratch_dir):
     store = LayerStore(spark, os.path.join(scratch_dir, "lake"))
     store.overwrite(spark.range(3).toDF("a"), "silver", "changing", keep_schema=True)
@@ -121,9 +161,12 @@ def test_tables_named_in_the_catalog_are_rebuilt_and_described(spark, sf0001, sc
     schemas = ("silver_by_name", "gold_by_name")
     spark.sql("CREATE DATABASE IF NOT EXISTS silver_by_name")
     spark.sql("CREATE VIEW silver_by_name.diagnoses_count AS SELECT 1 AS another_column")
+    spark.sql("CREATE TABLE silver_by_name.patient_encounters USING parquet AS SELECT 1 AS another_column")
     first = refresh_jobs.refresh_named_tables(spark, *inputs, *schemas).collect()
     assert len(first) == 47
     assert first == refresh_jobs.refresh_named_tables(spark, *inputs, *schemas).collect()
+    (replaced,) = [t.name for t in spark.catalog.listTables("silver_by_name") if t.name.startswith("patient_encounters_until")]
+    assert spark.table(f"silver_by_name.{replaced}").columns == ["another_column"]
     enc = silver.patient_encounters(tables.raw_encounters(spark, sf0001))
     got = [(r.position, r.column_name, r.data_type, r.row_count) for r in first if r.table_name == "patient_encounters"]
     assert got == [(i, name, kind, enc.count()) for i, (name, kind) in enumerate(enc.dtypes, 1)]
