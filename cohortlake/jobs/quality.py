@@ -92,9 +92,15 @@ def outcome_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_patient_encounters(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Store the encounters landed before ``cutoff``, merge the later lines into them, and report the changes."""
-    store = LayerStore.for_data(spark, data_dir, "upsert", register=False)
+    """Load the lines landed before ``cutoff`` into silver and gold, merge the later ones into them, and report the changes."""
+    store = LayerStore.for_data(spark, data_dir)
     raw = tables.raw_encounters(spark, data_dir)
     is_early = history.landed_before(cutoff)
-    store.overwrite(silver.latest_encounters(raw.where(is_early)), "silver", "encounter_versions")
-    return refresh.upsert_encounters(store, raw.where(~is_early))
+    refresh.bronze_to_silver(store, raw.where(is_early), tables.ids_mapping(spark, data_dir))
+    refresh.silver_to_gold(store)
+    report = refresh.upsert_encounters(store, raw.where(~is_early), raw)
+    store.write(silver.diagnoses_count(raw), "silver", "diagnoses_count")
+    refresh.check_silver(store)
+    refresh.check_gold(store)
+    store.publish()
+    return report

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.jobs import quality as quality_jobs
 from cohortlake.jobs import refresh as refresh_jobs
-from cohortlake.plans import history, refresh, silver
+from cohortlake.plans import gold, history, lookups, refresh, silver
 from cohortlake.sources import landing, tables
 from cohortlake.sources.schemas import LANDING_FILES
 from cohortlake.sources.store import LayerStore, SchemaChanged, content_checks
@@ -175,22 +175,32 @@ def test_tables_named_in_the_catalog_are_rebuilt_and_described(spark, sf0001, sc
 def test_stored_tables_stay_the_same_when_a_job_runs_again(spark, sf0001):
     raw = tables.raw_encounters(spark, sf0001)
     lines, kept = raw.select("source_file").distinct(), silver.patient_encounters(raw)
-    store, upserted, withdrawn = (LayerStore.for_data(spark, sf0001, run, register=False) for run in ("", "upsert", "withdrawal"))
+    dims = lookups.dimensions(tables.ids_mapping(spark, sf0001))
+
+    def check_published(encounters):
+        """Silver and gold, read by others, are those of a full rebuild."""
+        store = LayerStore.for_data(spark, sf0001)
+        assert same_rows(spark.table("silver.patient_encounters").collect(), encounters.collect())
+        rebuilt = gold.gold_tables(encounters, dims[lookups.ADMISSION_TYPE], dims[lookups.DISCHARGE_DISPOSITION])
+        for name, expected in rebuilt.items():
+            assert same_rows(store.read("gold", name).collect(), expected.collect()), name
+        return store
+
     for _ in range(2):
         quality_jobs.encounter_version_history(spark, sf0001)
         quality_jobs.upsert_patient_encounters(spark, sf0001)
-        refresh_jobs.withdraw_landed_files(spark, sf0001)
+        store = check_published(kept)
         assert store.read("silver", "encounter_history").count() == history.versions(raw).count()
-        merged = upserted.read("silver", "encounter_versions").select(*silver.ENCOUNTER_COLUMNS)
-        assert same_rows(merged.collect(), kept.collect())
-        bronze, gone = (withdrawn.read("bronze", t) for t in ("encounters", "withdrawn_lines"))
+        assert store.read("silver", "diagnoses_count").count() == silver.diagnoses_count(raw).count()
+        changes = refresh_jobs.withdraw_landed_files(spark, sf0001).collect()
+        bronze, gone = (LayerStore.for_data(spark, sf0001).read("bronze", t) for t in ("encounters", "withdrawn_lines"))
         assert bronze.count() + gone.count() == raw.count() and gone.count() > 0
         files = [df.select("source_file").distinct() for df in (bronze, gone)]
         assert files[0].intersect(files[1]).isEmpty() and files[0].union(files[1]).count() == lines.count()
-        after = withdrawn.read("silver", "patient_encounters")
-        assert same_rows(after.collect(), silver.patient_encounters(bronze).collect())
-        summary = withdrawn.read("gold", "readmissions_summary").first()
-        assert summary.total_encounters == after.count()
+        store = check_published(silver.patient_encounters(bronze))
+        assert len(changes) > 0
+    # The files are gone already: nothing changes.
+    assert refresh.withdraw_files(store, gone.select(F.col("source_file").alias("file_name")).distinct()).isEmpty()
 
 
 def test_quarantine_and_landing_reconciliation_tables(spark, sf0001, scratch_dir):
