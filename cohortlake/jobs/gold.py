@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.plans import gold, lookups, silver
+from cohortlake.plans import gold, lookups, segment_counts, silver
 from cohortlake.sources import tables
 from cohortlake.sources.store import materialize
 
@@ -55,16 +55,8 @@ def readmission_by_diagnosis_count(spark: SparkSession, data_dir: str) -> DataFr
     return gold.readmission_by_diagnosis_count(_diagnoses(spark, data_dir))
 
 
-def silver_and_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The silver encounter table and all seven gold tables over it.
-
-    Silver is written once to the shared checkpoint folder, so all that is
-    made of it reads its rows instead of deriving them from raw again.
-    """
-    dims = lookups.dimensions(tables.ids_mapping(spark, data_dir))
-    enc = materialize(_encounters(spark, data_dir))
-    return enc, gold.gold_tables(enc, dims[lookups.ADMISSION_TYPE], dims[lookups.DISCHARGE_DISPOSITION])
-
-
 def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return silver_and_gold(spark, data_dir)[1]
+    """All seven gold tables, from one pass over silver whose counts are kept in the shared checkpoint folder."""
+    dims = lookups.dimensions(tables.ids_mapping(spark, data_dir))
+    counts = materialize(segment_counts.segment_counts(_encounters(spark, data_dir)))
+    return segment_counts.gold_tables(counts, dims[lookups.ADMISSION_TYPE], dims[lookups.DISCHARGE_DISPOSITION])

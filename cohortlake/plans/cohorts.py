@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions import outcomes, text
 from cohortlake.operators.rates import rate_by, rate_by_label
 from cohortlake.plans import silver
-from cohortlake.plans.gold import STAY_LABEL_SQL, label_rate_sql, rate_sql
+from cohortlake.plans.gold import label_rate_sql, rate_sql
 
 # Segment kinds of the long segment table, in the order the gold tables list them.
 SEGMENT_KINDS = ("age", "diagnosis", "length_of_stay", "discharge", "admission_type")
@@ -246,22 +246,6 @@ READMISSION_BY_ADMISSION_SOURCE_SQL = label_rate_sql(
 READMISSION_ANY_BY_AGE_SQL = rate_sql(
     "age", "age_bucket", where="age IS NOT NULL", event="readmitted IN ('<30', '>30')"
 )
-READMISSION_SEGMENT_SETS_SQL = " UNION ALL ".join(
-    f"SELECT '{kind}' AS segment_kind, * FROM ({rates})"
-    for kind, rates in (
-        ("age", rate_sql("age", "segment", where="age IS NOT NULL")),
-        ("diagnosis", rate_sql("diag_1", "segment", where="diag_1 IS NOT NULL")),
-        ("length_of_stay", rate_sql(STAY_LABEL_SQL, "segment", where="time_in_hospital IS NOT NULL")),
-        ("discharge", label_rate_sql("discharge_dim", "discharge_disposition_id", "segment")),
-        ("admission_type", label_rate_sql("admission_type_dim", "admission_type_id", "segment")),
-    )
-)
-READMISSION_BY_AGE_AND_LOS_SQL = f"""
-SELECT age AS age_bucket, {STAY_LABEL_SQL} AS los_bucket, CAST(count(*) AS BIGINT) AS total_cases,
-       CAST(count(*) FILTER (WHERE readmitted = '<30') AS BIGINT) AS readmitted_cases,
-       CAST(count(*) FILTER (WHERE readmitted = '<30') AS DOUBLE) / count(*) AS readmission_rate
-FROM enc WHERE age IS NOT NULL GROUP BY 1, 2
-"""
 READMISSION_BY_MEDICAL_SPECIALTY_SQL = rate_sql(
     "coalesce(NULLIF(NULLIF(trim(raw_medical_specialty, ' '), ''), '?'), 'Unknown')", "medical_specialty", _LATEST
 )
@@ -291,12 +275,6 @@ SELECT patient_id, CAST(count(*) AS BIGINT) AS encounters,
 FROM enc GROUP BY patient_id
 ORDER BY readmitted_30d DESC, encounters DESC, patient_id LIMIT {TOP_PATIENTS}
 """
-TOP_RISK_SEGMENTS_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY readmission_rate DESC, total_cases DESC, segment_kind, segment) AS INTEGER) AS rank,
-       segment_kind, segment, total_cases, readmitted_cases, readmission_rate
-FROM ({READMISSION_SEGMENT_SETS_SQL}) WHERE total_cases >= {TOP_SEGMENT_MIN_CASES}
-ORDER BY rank LIMIT {TOP_SEGMENTS}
-"""
 STAY_BY_OUTCOME_SQL = """
 SELECT readmitted, CAST(count(*) AS BIGINT) AS encounters, avg(CAST(time_in_hospital AS DOUBLE)) AS avg_stay,
        min(time_in_hospital) AS min_stay, max(time_in_hospital) AS max_stay

@@ -159,7 +159,6 @@ PANEL_AGE_SQL = "SELECT age_bucket, readmission_rate FROM readmission_by_age"
 PANEL_DIAGNOSIS_SQL = (
     f"SELECT diag_1, readmission_rate FROM readmission_by_diagnosis WHERE total_cases >= {DIAGNOSIS_MIN_CASES}"
 )
-PANEL_LOS_SQL = "SELECT los_bucket, readmission_rate FROM readmission_by_los"
 PANEL_DISCHARGE_SQL = (
     "SELECT discharge_disposition, readmission_rate FROM readmission_by_discharge "
     f"WHERE total_cases >= {DISCHARGE_MIN_CASES} "
@@ -170,15 +169,3 @@ PANEL_ADMISSION_TYPE_SQL = (
     "WHERE admission_type IS NULL OR admission_type NOT IN ('Trauma Center', 'Not Mapped', 'NULL', 'Not Available') "
     "GROUP BY admission_type"
 )
-METRIC_DATASET_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS dataset, CAST(count(*) AS BIGINT) AS count FROM {t}"
-    for t in (
-        "readmissions_summary",
-        "readmission_distribution",
-        "readmission_by_age",
-        "readmission_by_diagnosis",
-        "readmission_by_los",
-        "readmission_by_discharge",
-        "readmission_by_admission_type",
-    )
-)

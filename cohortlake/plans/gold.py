@@ -150,13 +150,6 @@ READMISSION_BY_AGE_SQL = rate_sql("age", "age_bucket", where="age IS NOT NULL")
 READMISSION_BY_DIAGNOSIS_SQL = (
     rate_sql("diag_1", "diag_1", where="diag_1 IS NOT NULL") + " ORDER BY total_cases DESC, diag_1"
 )
-# Days 1 to 7 are listed; every other stay is in the last bucket. The labels sort in bucket order.
-STAY_LABEL_SQL = """coalesce(map_extract(MAP {
-  1: '1-3 days', 2: '1-3 days', 3: '1-3 days', 4: '4-7 days', 5: '4-7 days', 6: '4-7 days', 7: '4-7 days'
-}, time_in_hospital)[1], '8+ days')"""
-READMISSION_BY_LOS_SQL = (
-    rate_sql(STAY_LABEL_SQL, "los_bucket", where="time_in_hospital IS NOT NULL") + " ORDER BY los_bucket"
-)
 
 
 def label_rate_sql(dim: str, key: str, alias: str, source: str = "enc") -> str:
@@ -200,7 +193,6 @@ def over_gold(sql: str) -> str:
         "readmission_distribution": READMISSION_DISTRIBUTION_SQL,
         "readmission_by_age": READMISSION_BY_AGE_SQL,
         "readmission_by_diagnosis": READMISSION_BY_DIAGNOSIS_SQL,
-        "readmission_by_los": READMISSION_BY_LOS_SQL,
         "readmission_by_discharge": READMISSION_BY_DISCHARGE_SQL,
         "readmission_by_admission_type": READMISSION_BY_ADMISSION_TYPE_SQL,
     }
