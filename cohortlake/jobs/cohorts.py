@@ -28,6 +28,11 @@ def readmission_segment_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def readmission_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    dims = lookups.dimensions(tables.ids_mapping(spark, data_dir))
+    return cohorts.readmission_cube(_enc(spark, data_dir), dims[lookups.ADMISSION_TYPE], dims[lookups.DISCHARGE_DISPOSITION])
+
+
 def readmission_by_age_and_los(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.readmission_by_age_and_los(_enc(spark, data_dir))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions import outcomes, text
+from cohortlake.operators.joins import lookup_label
 from cohortlake.operators.rates import rate_by, rate_by_label
 from cohortlake.plans import silver
 from cohortlake.plans.gold import label_rate_sql, rate_sql
@@ -94,6 +95,31 @@ def readmission_by_age_and_los(enc: DataFrame) -> DataFrame:
     )
 
 
+def readmission_cube(enc: DataFrame, admission_type_dim: DataFrame, discharge_dim: DataFrame) -> DataFrame:
+    """30-day rate for every combination of age band, stay, discharge and admission type, and every coarser one.
+
+    ``level`` tells which traits a row is split by: 8 for age, 4 for stay, 2
+    for discharge and 1 for admission type, added up; the others are NULL.
+    Encounters are counted per combination of ids before labels are attached.
+    """
+    ids = ["age_bucket", "los_bucket", "discharge_disposition_id", "admission_type_id"]
+    counted = (
+        enc.withColumns({"age_bucket": F.col("age"), "los_bucket": outcomes.los_bucket()})
+        .groupBy(*ids)
+        .agg(F.count(F.lit(1)).alias("total_cases"), F.count_if(outcomes.readmitted_30d()).alias("readmitted_cases"))
+    )
+    for dim, key, name in (
+        (discharge_dim, "discharge_disposition_id", "discharge_disposition"),
+        (admission_type_dim, "admission_type_id", "admission_type"),
+    ):
+        counted = lookup_label(counted, dim, key, key, "description", name)
+    traits = ["age_bucket", "los_bucket", "discharge_disposition", "admission_type"]
+    sums = (F.sum(c).alias(c) for c in ("total_cases", "readmitted_cases"))
+    cube = counted.cube(*traits).agg((F.lit(15) - F.grouping_id()).cast("int").alias("level"), *sums)
+    rate = F.col("readmitted_cases").cast("double") / F.col("total_cases")
+    return cube.select("level", *traits, "total_cases", "readmitted_cases", rate.alias("readmission_rate"))
+
+
 def readmission_by_medical_specialty(raw: DataFrame) -> DataFrame:
     specialty = F.coalesce(text.clean_text("medical_specialty"), F.lit("Unknown"))
     enc = encounters_with(raw, specialty.alias("medical_specialty"))
