@@ -17,7 +17,7 @@ from cohortlake.llm.page_wrappers import main_texts
 from cohortlake.llm.quality_discriminant import fit_quality_discriminant, quality_of
 from cohortlake.llm.rule_outliers import fit_rule_model, judged_by
 from cohortlake.llm.simhash_groups import as_hex, near_duplicate_groups
-from cohortlake.llm.token_alignment import aligned_with, with_link_support
+from cohortlake.llm.token_alignment import with_alignment, with_link_support
 from cohortlake.llm.token_counts import with_token_counts
 from cohortlake.llm.url_model import Rule, judged_urls
 from cohortlake.sources.tables import read_table
@@ -149,8 +149,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies correspond in every document, and how usual these links are."""
     with open(vocabulary_path("piece_bpe_32k.model"), "rb") as file:
-        align = aligned_with(bpe.read_vocabulary(vocabulary_path("byte_bpe_50k.json")), file.read())
-    aligned = read_table(spark, data_dir, "documents").select("doc_id", align("text").alias("found"))
-    digest = F.when(F.col("found.groups") == "", "").otherwise(F.sha2("found.groups", 256)).alias("groups_sha256")
-    numbers = ("found.n_a", "found.n_b", "found.n_groups", "found.n_links")
-    return with_link_support(aligned.select("doc_id", *numbers, digest, "found.links"))
+        vocabularies = bpe.read_vocabulary(vocabulary_path("byte_bpe_50k.json")), file.read()
+    aligned = with_alignment(read_table(spark, data_dir, "documents").select("doc_id", "text"), *vocabularies)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return with_link_support(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"))

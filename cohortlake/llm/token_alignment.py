@@ -6,6 +6,10 @@ of one sequence for the ends of the other, from the middle outwards. Both
 halves are then cut in the same way. What has no cut left is a group: tokens
 that only correspond as a whole. The two tokens over any byte are linked.
 
+Both vocabularies have an end before each blank between words, so a word is
+cut in the same way wherever it stands. The words that a task hasn't met yet
+are aligned together, as one text, and remembered.
+
 Vocabularies are a byte-level one of the ``tokenizers`` library (A) and a
 ``sentencepiece`` model that puts a blank before each text (B). A reads that
 blank as well. Null and empty texts have no tokens. Nor have texts that either
@@ -18,12 +22,13 @@ import json
 import os
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -32,16 +37,18 @@ from cohortlake.llm.frequencies import key_counts, stored, stored_frequencies, s
 
 #: Where tokens of A start and stop, the same for B, and the number of groups in which they correspond.
 Group = tuple[int, int, int, int, int]
+#: What a word adds to its text: tokens of A and of B, groups, the groups as text, and the linked ids as packed integers.
+Word = tuple[int, int, int, str, bytes]
 
 _BLANK_LETTER = "▁"
-#: A blank between words. Every token of either vocabulary ends before it, so each word is encoded once.
+#: A blank between words.
 _WORD_BORDER = re.compile(r"(?<=\S) (?!\Z)")
-_KNOWN_WORDS = 250_000
+_KNOWN_WORDS = 400_000
 _TEXTS_AT_ONCE = 100
 _NO_LINKS = np.empty(0, np.int64)
-_ALIGNED = pa.struct([
-    ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
-    ("groups", pa.string()), ("links", pa.map_(pa.int64(), pa.int32())),
+ALIGNED = StructType([
+    *(StructField(name, LongType()) for name in ("n_a", "n_b", "n_groups", "n_links")),
+    StructField("groups", StringType()), StructField("links", MapType(LongType(), IntegerType())),
 ])
 
 
@@ -83,12 +90,6 @@ def shared_groups(a_ends: list[int], b_ends: list[int]) -> Iterator[Group]:
             waiting.append((a_from, a_cut, b_from, b_cut))
 
 
-def linked_tokens(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all tokens of A and B that overlap: one pair for each stretch without an end."""
-    ends = np.union1d(a_ends, b_ends)
-    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-
-
 class TokenPair:
     """Two vocabularies, and the bytes of their tokens."""
 
@@ -106,32 +107,32 @@ class TokenPair:
         ]
         lengths = (np.array(list(map(len, tokens)), np.int64) for tokens in (self._a_bytes, self._b_bytes))
         self._a_lengths, self._b_lengths = lengths
-        self._words: dict[str, tuple[bytes, bytes] | None] = {}
+        self._words: dict[str, Word | None] = {}
 
     def _learn(self, words: list[str]) -> None:
-        """Note the ids in A and in B of each word after a blank, read as one text; None for a word that either changes."""
+        """Align both token sequences of all words, read as one text, and note what falls to each word.
+
+        None is noted for a word that either vocabulary changes.
+        """
         if not words:
             return
         text = " ".join(words)
         data, found = f" {text}".encode(), []
-        stops = np.cumsum([len(word.encode()) + 1 for word in words])
         a_ids = self._a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
         for ids, tokens, lengths in ((a_ids, self._a_bytes, self._a_lengths), (self._b.encode(text), self._b_bytes, self._b_lengths)):
-            if b"".join(map(tokens.__getitem__, ids)) != data:
-                break
-            ids = np.array(ids, np.int32)
-            cuts = [0, *(4 * np.searchsorted(np.cumsum(lengths[ids]), stops) + 4).tolist()]
-            found.append(map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:])))
-        if len(found) == 2:
-            self._words.update(zip(words, zip(*found)))
+            if b"".join(map(tokens.__getitem__, ids)) == data:
+                ids = np.array(ids, np.int64)
+                found += [ids, np.cumsum(lengths[ids])]
+        if len(found) == 4:
+            self._words.update(zip(words, _by_word(np.cumsum([len(word.encode()) + 1 for word in words]), *found)))
         elif len(words) == 1:
             self._words[text] = None
         else:
             self._learn(words[: len(words) // 2])
             self._learn(words[len(words) // 2 :])
 
-    def encode(self, texts: list[str | None]) -> Iterator[list[np.ndarray] | None]:
-        """For each text, ids and ends in A, then in B, of a blank and the text; None if it has no tokens."""
+    def align(self, texts: list[str | None]) -> Iterator[tuple]:
+        """What ``with_alignment`` adds for each text; links as the pairs in order and how often each stands there."""
         split = [_WORD_BORDER.split(text) if text else [] for text in texts]
         words = set().union(*split)
         if len(self._words) > _KNOWN_WORDS:  # go on with those in use
@@ -144,55 +145,65 @@ class TokenPair:
         for words in split:
             found = [self._words[word] for word in words]
             if not found or None in found:
-                yield None
+                yield 0, 0, 0, 0, "", _NO_LINKS, _NO_LINKS
                 continue
-            a_ids, b_ids = (np.frombuffer(b"".join(part), np.int32) for part in zip(*found))
-            yield [a_ids, np.cumsum(self._a_lengths[a_ids]), b_ids, np.cumsum(self._b_lengths[b_ids])]
+            n_a, n_b, n_groups, groups, links = zip(*found)
+            pairs = np.frombuffer(b"".join(links), np.int64)
+            yield sum(n_a), sum(n_b), sum(n_groups), len(pairs), ";".join(groups), *np.unique(pairs, return_counts=True)
 
 
-def _written(groups: list[Group], a_ids: np.ndarray, b_ids: np.ndarray) -> str:
-    a, b = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
-    return ";".join(
-        f"{','.join(a[i:j])}|{','.join(b[k:m])}" if n == 1 else ";".join(map("|".join, zip(a[i:j], b[k:m])))
-        for i, j, k, m, n in groups
-    )
+def _written(groups: Iterator[Group], a_ids: np.ndarray, b_ids: np.ndarray) -> list[str]:
+    """Every group as text."""
+    a, b, found = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist())), []
+    for a_from, a_to, b_from, b_to, n in groups:
+        if n == 1:
+            found.append(f"{','.join(a[a_from:a_to])}|{','.join(b[b_from:b_to])}")
+        else:
+            found += map("|".join, zip(a[a_from:a_to], b[b_from:b_to]))
+    return found
 
 
-def _aligned_rows(texts: list[str | None], pair: TokenPair) -> Iterator[tuple]:
-    for found in pair.encode(texts):
-        if found is None:
-            yield 0, 0, 0, 0, "", _NO_LINKS, _NO_LINKS
-            continue
-        a_ids, a_ends, b_ids, b_ends = found
-        groups = list(shared_groups(a_ends.tolist(), b_ends.tolist()))
-        a_at, b_at = linked_tokens(a_ends, b_ends)
-        links, times = np.unique(a_ids[a_at].astype(np.int64) << 32 | b_ids[b_at], return_counts=True)
-        yield len(a_ids), len(b_ids), sum(n for *_, n in groups), len(a_at), _written(groups, a_ids, b_ids), links, times
+def _by_word(stops: np.ndarray, a_ids: np.ndarray, a_ends: np.ndarray, b_ids: np.ndarray, b_ends: np.ndarray) -> Iterator[Word]:
+    """Align a text and divide the result among its words, which end at ``stops``; both sequences end there as well."""
+    groups = _written(shared_groups(a_ends.tolist(), b_ends.tolist()), a_ids, b_ids)
+    ends = np.union1d(a_ends, b_ends)
+    links = (a_ids[np.searchsorted(a_ends, ends)] << 32 | b_ids[np.searchsorted(b_ends, ends)]).tobytes()
+    shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    places = (np.searchsorted(of, stops, "right").tolist() for of in (a_ends, b_ends, shared, ends))
+    before = (0, 0, 0, 0)
+    for now in zip(*places):
+        n_a, n_b, n_groups, _ = (stop - start for start, stop in zip(before, now))
+        yield n_a, n_b, n_groups, ";".join(groups[before[2] : now[2]]), links[8 * before[3] : 8 * now[3]]
+        before = now
 
 
-def aligned_with(byte_vocabulary: str, piece_model: bytes) -> Callable[[Column | str], Column]:
-    """A function of a text column that aligns both token sequences of each text.
+def _packed(rows: list[tuple]) -> list[pa.Array]:
+    *plain, links, times = zip(*rows)
+    ends = np.cumsum([0, *map(len, links)], dtype=np.int32)
+    maps = pa.MapArray.from_arrays(ends, pa.array(np.concatenate(links)), pa.array(np.concatenate(times).astype(np.int32)))
+    return [*map(pa.array, plain), maps]
 
-    Gives n_a, n_b, n_groups, n_links, the groups as text (``a1,a2|b1;a3|b2``,
-    ids in order) and how often each pair of ids is linked, A's id in the upper half of the key.
-    """
 
-    def packed(rows: list[tuple]) -> pa.Array:
-        *plain, links, times = zip(*rows)
-        ends = np.cumsum([0, *map(len, links)], dtype=np.int32)
-        maps = pa.MapArray.from_arrays(ends, pa.array(np.concatenate(links)), pa.array(np.concatenate(times).astype(np.int32)))
-        return pa.StructArray.from_arrays([*(pa.array(c, f.type) for c, f in zip(plain, _ALIGNED)), maps], fields=list(_ALIGNED))
+def with_alignment(docs: DataFrame, byte_vocabulary: str, piece_model: bytes) -> DataFrame:
+    """Align both token sequences of each document's ``text``, beside the document's other columns without the text.
 
-    @F.arrow_udf("n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links map<bigint, int>")
-    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    Adds n_a, n_b, n_groups, n_links, groups as text (``a1,a2|b1;a3|b2``, ids
+    in order) and links: how often each pair of ids is linked, with A's id in
+    the upper half of the key. These take the place of columns of the same name.
+    """
+    others = [field for field in docs.schema.fields if field.name not in ("text", *ALIGNED.names)]
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has its own core only
         pair = TokenPair(byte_vocabulary, piece_model)
-        for texts in batches:
-            parts = (texts[at : at + _TEXTS_AT_ONCE].to_pylist() for at in range(0, len(texts), _TEXTS_AT_ONCE))
-            yield pa.concat_arrays([*(packed(list(_aligned_rows(part, pair))) for part in parts), pa.array([], _ALIGNED)])
-
-    # Many columns are drawn from one call; said to vary, it isn't made anew for each.
-    return align.asNondeterministic()
+        for batch in batches:
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):  # the groups of a text take several times its size
+                *own, texts = batch.slice(at, _TEXTS_AT_ONCE).columns
+                columns = [*own, *_packed(list(pair.align(texts.to_pylist())))]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], *ALIGNED.names])
+
+    rows = docs.select(*(F.col(f"`{field.name}`") for field in others), "text")
+    return rows.mapInArrow(align, StructType([*others, *ALIGNED.fields]))
 
 
 def with_link_support(docs: DataFrame, frequencies: str = "links") -> DataFrame:

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cohortlake.llm.bpe import read_vocabulary
-from cohortlake.llm.token_alignment import TokenPair, aligned_with, shared_groups, with_link_support
+from cohortlake.llm.token_alignment import TokenPair, shared_groups, with_alignment, with_link_support
 
 TEXTS = [
     "Plain words, isn't it?  Two blanks \n\n <s> <|endoftext|> end ", None, "", " ", "a", "a▁b", "你好 \U0001f600 é\x85 x\n  y",
@@ -67,13 +67,27 @@ def plain(vocabularies):
     return encode
 
 
+def assert_aligned(found, encoded):
+    n_a, n_b, n_groups, n_links, groups = found
+    if encoded is None:
+        assert found == (0, 0, 0, 0, "")
+        return
+    a, a_ends, b, b_ends = encoded
+    a_ids, b_ids = zip(*(group.split("|") for group in groups.split(";")))
+    assert [int(i) for part in a_ids for i in part.split(",")] == a
+    assert [int(i) for part in b_ids for i in part.split(",")] == b
+    lengths = [len(part.split(",")) for part in a_ids]
+    assert [a_ends[at - 1] for at in accumulate(lengths)] == sorted({*a_ends} & {*b_ends})
+    assert (n_a, n_b, n_groups, n_links) == (len(a), len(b), len(a_ids), len({*a_ends} | {*b_ends}))
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(alphabet="ab' \n\ts1.é▁你<>\x00\x1c\xa0　", max_size=16))
 def test_words_encode_as_in_the_whole_text(plain, vocabularies, text):
     pair = getattr(test_words_encode_as_in_the_whole_text, "pair", None) or TokenPair(*vocabularies)
     test_words_encode_as_in_the_whole_text.pair = pair
-    (found,) = pair.encode([text])
-    assert (found and [part.tolist() for part in found]) == plain(text)
+    (found,) = pair.align([text])
+    assert_aligned(found[:5], plain(text))
 
 
 def test_links_and_their_support(spark, documents, vocabularies, plain):
@@ -88,22 +102,15 @@ def test_links_and_their_support(spark, documents, vocabularies, plain):
     expected = {
         i: (len(doc), sum(counts[a, b] == highest[b] for a, b in doc), sum(counts[link] for link in doc)) for i, doc in enumerate(links)
     }
-    found = documents(texts).select("doc_id", "row", "hash", aligned_with(*vocabularies)("text").alias("f"))
-    supported = with_link_support(found.select("doc_id", "row", "hash", "f.n_links", "f.links"))
+    found = with_alignment(documents(texts), *vocabularies)
+    supported = with_link_support(found.select("doc_id", "row", "hash", "n_links", "links"))
     assert supported.columns == ["doc_id", "row", "hash", "n_links", "n_best", "count_sum"]
     assert {r.doc_id: (r.n_links, r.n_best, r.count_sum) for r in supported.collect()} == expected
-    assert with_link_support(found.limit(0).select("doc_id", "f.links")).isEmpty()
+    assert with_link_support(found.limit(0).select("doc_id", "links")).isEmpty()
 
 
 def test_groups_are_written_with_their_ids(documents, vocabularies, plain):
-    rows = documents(TEXTS).select("doc_id", aligned_with(*vocabularies)("text").alias("f")).select("doc_id", "f.*").collect()
+    rows = with_alignment(documents(TEXTS).withColumnRenamed("hash", "groups"), *vocabularies).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
-        found = plain(TEXTS[row.doc_id])
-        if found is None:
-            assert (row.groups, row.n_a, row.n_b, row.n_groups, row.n_links, row.links) == ("", 0, 0, 0, 0, {})
-            continue
-        a_ids, b_ids = zip(*(group.split("|") for group in row.groups.split(";")))
-        assert [int(i) for part in a_ids for i in part.split(",")] == found[0]
-        assert [int(i) for part in b_ids for i in part.split(",")] == found[2]
-        assert (row.n_a, row.n_b, row.n_groups) == (len(found[0]), len(found[2]), len({*found[1]} & {*found[3]}))
+        assert_aligned((row.n_a, row.n_b, row.n_groups, row.n_links, row.groups), plain(TEXTS[row.doc_id]))
