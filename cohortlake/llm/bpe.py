@@ -36,9 +36,8 @@ _END_SHIFT = 0x10000
 _START = -1
 #: Characters that end a piece for ``str.split`` but not for the vocabulary's own library.
 _NO_BLANKS = "\x1c\x1d\x1e\x1f"
-_CACHED_PIECES = 100_000
+_CACHED_PIECES = 200_000
 _CACHED_PAIRS = 200_000
-_CACHED_BORDERS = 10_000
 _CACHED_LENGTH = 64
 
 
@@ -128,7 +127,8 @@ class WordEncoder:
         usable = {tokens[i]: i for i, text in symbols.items() if self._builds(text)}
         self._final = _tokens_by_suffix({t.removesuffix(WORD_END): i for t, i in usable.items() if t.endswith(WORD_END)})
         self._inner = _tokens_by_suffix({t: i for t, i in usable.items() if not t.endswith(WORD_END)})
-        self._fits = _Fits(self._merges, lru_cache(_CACHED_BORDERS)(self._border))
+        self._fits = _Fits(self._merges, lru_cache(None)(self._border))
+        self._word_ids = _Known(self._ids)
         self._piece_ids = _Known(self._encode_piece)
 
     @staticmethod
@@ -218,7 +218,7 @@ class WordEncoder:
 
     def _encode_plain(self, text: str) -> Iterator[bytes]:
         for word in self._words.findall(self._normal(text)):
-            yield self._ids(word)
+            yield self._word_ids[word]
 
 
 @lru_cache(maxsize=2)
