@@ -89,8 +89,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in shards of equal row counts, along a curve through language, source and length."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     rows = read_table(spark, data_dir, "documents").select(
-        "doc_id", size.alias("size"), F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"), "lang", "source"
-    )
+        # First, so that equal texts stand side by side.
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"), "doc_id", size.alias("size"), "lang", "source",
+    )
     placed = with_shards(rows, ["lang", "source", "size"], SHARDS)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
