@@ -1,28 +1,31 @@
 """URL filtering by rules, and by character language models where no rule applies.
 
 Two Markov models of variable order learn how accepted and rejected URLs are
-spelled. A context is used as far back as it was seen often enough, and its
-estimate is smoothed with those of all shorter ones. A URL is judged by the
-difference of its log-likelihoods under the two models, divided by its length,
-against a threshold calibrated on URLs that the models haven't seen.
+spelled. A context is used as far back as it was seen, and its estimate is
+smoothed with those of all shorter ones. A URL is judged by the difference of
+its log-likelihoods under the two models, divided by its length, against a
+threshold calibrated on URLs that the models haven't seen.
+
+Both models are one Spark table with a row for each distinct step, that is a
+character with those before it. No context is left out, however many there are.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, MapType, StringType
+
+from cohortlake.llm.frequencies import stored, stored_frequencies, summed_values
 
+#: Characters that the longest context has.
 ORDER = 5
-#: The share of all characters that must follow a context for it to be kept; bounds the models' size.
-MIN_CONTEXT_SHARE = 1e-5
 _ALPHABET = 256
 _BINS = 100
 
@@ -56,76 +59,74 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _spelling(address: str) -> str:
-    """Digits are all alike to the models; the ends are marked."""
-    return "\t" + re.sub(r"[0-9]", "0", address) + "\n"
+@F.pandas_udf(MapType(StringType(), IntegerType()))
+def steps_of(addresses: pd.Series) -> pd.Series:
+    """How often each step stands in an address: a character after the ``ORDER`` characters before it.
 
+    Digits are all alike, and the ends are marked.
+    """
 
-def _count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter[tuple[bool, str, str]] = Counter()
-    for batch in batches:
-        for accepted, address in zip(batch["accepted"], batch["address"], strict=True):
-            text = _spelling(address)
-            for at in range(1, len(text)):
-                for back in range(min(at, ORDER) + 1):
-                    counts[accepted, text[at - back : at], text[at]] += 1
-    rows = [(*key, n) for key, n in counts.items()]
-    yield pd.DataFrame(rows, columns=["accepted", "context", "next", "n"])
+    def steps(address: str) -> Counter[str]:
+        text = "\t" * ORDER + re.sub(r"[0-9]", "0", address) + "\n"
+        return Counter(text[at : at + ORDER + 1] for at in range(len(text) - ORDER))
 
+    return addresses.fillna("").map(steps)
 
-class UrlModels:
-    """``followers[accepted][context]`` counts the characters seen after a context."""
 
-    def __init__(self, followers: dict[bool, dict[str, dict[str, int]]], threshold: float = 0.0):
-        self.followers, self.threshold = followers, threshold
-        self.usable = all(followers.get(side) for side in (True, False))
+def step_ratios(steps: DataFrame) -> DataFrame:
+    """Adds ``log_ratio`` to ``steps`` (key, accepted, rejected, more): how much likelier accepted addresses have a step.
 
-    def _log_share(self) -> Callable[[bool, str, str], float]:
-        @lru_cache(200_000)
-        def share(accepted: bool, context: str, following: str) -> float:
-            shorter = share(accepted, context[1:], following) if context else 1 / _ALPHABET
-            seen = self.followers[accepted].get(context)
-            if not seen:
-                return shorter
-            return (seen.get(following, 0) + len(seen) * shorter) / (sum(seen.values()) + len(seen))
+    ``accepted`` and ``rejected`` say how often the step was learned, zero
+    included. A context's estimate gives the next shorter one as much weight as
+    the context has different followers. No key of a join or window has more
+    rows than there are characters.
+    """
+    ends = F.explode(F.transform(F.sequence(F.lit(1), F.lit(ORDER + 1)), lambda n: F.right("key", n))).alias("end")
+    of_end = steps.select(ends, "accepted", "rejected").groupBy("end").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+    context = Window.partitionBy(F.expr("left(end, length(end) - 1)"))
+    sides = ("accepted", "rejected")
+    counts = stored(
+        of_end.select(
+            "end", F.length("end").alias("length"), *sides,
+            *(F.sum(side).over(context).alias(f"{side}_all") for side in sides),
+            *(F.count_if(F.col(side) > 0).over(context).alias(f"{side}_kinds") for side in sides),
+        )
+    )
 
-        return share
+    def share(side: str, shorter: Column) -> Column:
+        seen, kinds = F.col(f"{side}_all"), F.col(f"{side}_kinds")
+        return F.when(seen > 0, (F.col(side) + kinds * shorter) / (seen + kinds)).otherwise(shorter)
 
-    def differences(self, addresses: Sequence[str]) -> list[float]:
-        """Log-likelihood as accepted less that as rejected, per character; 0 if a side has no examples."""
-        if not self.usable:
-            return [0.0] * len(addresses)
-        share, found = self._log_share(), []
-        for address in addresses:
-            text = _spelling(address)
-            steps = [(text[max(0, at - ORDER) : at], text[at]) for at in range(1, len(text))]
-            found.append(sum(math.log(share(True, *s) / share(False, *s)) for s in steps) / len(steps))
-        return found
+    shares = counts.where("length = 1").select("end", *(share(side, F.lit(1 / _ALPHABET)).alias(side) for side in sides))
+    for length in range(2, ORDER + 2):
+        shorter = shares.select(F.col("end").alias("shorter"), *(F.col(side).alias(f"{side}_shorter") for side in sides))
+        longer = counts.where(F.col("length") == length).withColumn("shorter", F.right("end", F.lit(length - 1)))
+        shares = longer.join(shorter, "shorter").select("end", *(share(side, F.col(f"{side}_shorter")).alias(side) for side in sides))
+    ratios = shares.select(F.col("end").alias("key"), F.ln(F.col("accepted") / F.col("rejected")).alias("log_ratio"))
+    return steps.join(ratios, "key")
 
 
-def fit_url_models(examples: DataFrame) -> UrlModels:
-    """Learn from ``examples`` (address: host and path, accepted: boolean), all of them.
+def with_difference(addresses: DataFrame) -> DataFrame:
+    """Adds ``difference`` to rows with an ``address`` and ``accepted``: true, false, or null where that isn't known.
 
-    One address in five is kept for the threshold, which is set where the
-    shares of accepted and rejected ones on the wrong side are smallest
-    together. Without examples of both kinds, nothing is rejected.
+    It is the address's log-likelihood as accepted less that as rejected, per
+    character, after learning from all rows with ``accepted`` that aren't
+    ``held``. It is null for all rows unless some were accepted and some rejected.
     """
-    known = examples.select("address", "accepted").where("address IS NOT NULL AND accepted IS NOT NULL")
-    held = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
-    counted = known.where(~held).mapInPandas(_count_contexts, "accepted boolean, context string, next string, n long")
-    counts = counted.groupBy("accepted", "context", "next").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("accepted", "context").agg(F.sum("n").alias("of_context"))
-    characters = totals.where("context = ''").select("accepted", F.col("of_context").alias("of_all"))
-    often = totals.join(F.broadcast(characters), "accepted").where(F.col("of_context") >= MIN_CONTEXT_SHARE * F.col("of_all"))
-    followers: dict[bool, dict[str, dict[str, int]]] = {}
-    for row in counts.join(often, ["accepted", "context"], "left_semi").toLocalIterator():
-        followers.setdefault(row["accepted"], {}).setdefault(row["context"], {})[row["next"]] = row["n"]
-    models = UrlModels(followers)
-    if models.usable:
-        binned = F.round(url_difference(models)("address") * _BINS).cast("int")
-        bins = known.where(held).groupBy("accepted", binned.alias("bin")).count().toPandas()
-        models.threshold = _threshold(bins)
-    return models
+    rows = stored_frequencies(addresses.withColumn("frequencies", steps_of("address")))
+    entries = rows.select(F.explode("frequencies").alias("key", "times"), F.when(~F.col("held"), F.col("accepted")).alias("side"))
+    steps = stored(
+        entries.groupBy("key").agg(
+            F.count("*").alias("n_rows"),
+            F.sum(F.when(F.col("side"), F.col("times")).otherwise(0)).alias("accepted"),
+            F.sum(F.when(~F.col("side"), F.col("times")).otherwise(0)).alias("rejected"),
+        )
+    )
+    if not all(steps.agg(F.sum("accepted"), F.sum("rejected")).first()):
+        return rows.drop("frequencies", "row").withColumn("difference", F.lit(None).cast("double"))
+    summed = summed_values(rows, stored(step_ratios(steps)), ["log_ratio"])
+    # Sums of the same numbers in another order differ in the last digits.
+    return summed.withColumn("difference", F.round(F.col("log_ratio") / (F.length("address") + 1), 9)).drop("log_ratio")
 
 
 def _threshold(bins: pd.DataFrame) -> float:
@@ -142,31 +143,27 @@ def _threshold(bins: pd.DataFrame) -> float:
     return float(wrong.index[best] + wrong.index[max(best - 1, 0)]) / 2 / _BINS
 
 
-def url_difference(models: UrlModels) -> Callable[[Column | str], Column]:
-    """A function of an address column (host and path) that gives its difference; accepted if at the threshold or over."""
-
-    @F.pandas_udf("double")
-    def difference(addresses: pd.Series) -> pd.Series:
-        return pd.Series(models.differences(addresses.fillna("").tolist()), dtype="float64")
-
-    return difference
-
-
 def judged_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Judge the urls of ``pages`` (page_id, url) by ``rules``, and the rest by what the rules' own urls look like.
 
     Returns page_id, host, path, rule (null if none fits), difference and
-    verdict. A url without a host is as unknown as an empty one: it is allowed
-    unless a rule blocks it.
+    verdict. One known address in five is kept from the models for the
+    threshold, which is set where the shares of accepted and rejected ones on
+    the wrong side are smallest together. A url without a host is as unknown as
+    an empty one: it is allowed unless a rule blocks it. So are all urls if the
+    rules don't both allow and block some; their difference is null.
     """
     located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     matched = located.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)).withColumn(
         "address", F.concat("host", "path")
     )
-    examples = matched.where("match IS NOT NULL").select("address", (F.col("match.verdict") == "allow").alias("accepted"))
-    models = fit_url_models(examples)
-    scored = matched.withColumn("difference", url_difference(models)("address"))
-    likely = (F.col("difference") >= models.threshold) | (F.col("host") == "") | F.lit(not models.usable)
+    known = matched.withColumns(
+        {"accepted": F.col("match.verdict") == "allow", "held": F.pmod(F.xxhash64("address"), F.lit(5)) == 0}
+    )
+    scored = stored(with_difference(known))
+    in_bin = F.round(F.col("difference") * _BINS).cast("int").alias("bin")
+    bins = scored.where("held AND accepted IS NOT NULL AND difference IS NOT NULL").groupBy("accepted", in_bin).count().toPandas()
+    likely = F.coalesce(F.col("difference") >= _threshold(bins), F.lit(True)) | (F.col("host") == "")
     return scored.select(
         "page_id", "host", "path", "match.rule", "difference",
         F.coalesce("match.verdict", F.when(likely, "allow").otherwise("block")).alias("verdict"),
