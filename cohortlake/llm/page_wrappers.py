@@ -2,24 +2,29 @@
 
 Pages of one host come from few templates. A wrapper is a union-free regular
 expression over the elements of a page: each element holds a sequence of
-child elements that occur once, optionally (``?``) or repeatedly (``+``), and
-text that is fixed or a slot. It starts as the first page's own tokens. Each
-further page is aligned with it; a mismatch is resolved by making elements
-optional, folding neighbours of one kind into a repeated group, or turning
-fixed text into a slot. Wrappers of parts of a host's pages are aligned with
-each other in the same way, so all pages count and no task needs them all.
+child elements that occur once, optionally or repeatedly, and text that is
+fixed or a slot. It starts as the first page's own elements. Each further page
+is aligned with it; a mismatch is resolved by making elements optional, folding
+neighbours of one kind into a repeated group, or turning fixed text into a
+slot. Wrappers of parts of a host's pages are aligned with each other in the
+same way, so all pages count and no task needs them all.
 
 The wrapper shows where a host keeps its article: where most text is, of which
-text that is alike on several pages counts little. A page's main text is all
-that stands there, whether other pages have it too or not.
+text that is alike on several pages counts little. If no element marks the
+article, what stands before and after it with the same text on all pages is
+left out. All else in the article stays, whether other pages have it or not.
+Pages may be nested to any depth.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from html import unescape
+from itertools import pairwise
 
 import pandas as pd
 import xxhash
@@ -65,14 +70,12 @@ _TOKEN = re.compile(
 _NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that are a part of an article, never the whole of it.
 TEXT_BLOCKS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+#: Those that belong to an article beside them even if all pages have them.
+_ARTICLE_BLOCKS = TEXT_BLOCKS - {"dl", "li", "ol", "ul"}
 #: How much less a text counts in the search for the article if it is alike on several pages.
 FIXED_TEXT_SHARE = 0.1
 #: Wrappers of one host that one task aligns in each round but the last.
 ROUND = 32
-#: Longer fixed texts are kept as a hash.
-_LONGEST_TEXT = 64
-#: Elements of one sequence that are looked through for the end of a mismatch.
-_LOOK_AHEAD = 8
 
 
 def parse(html: str) -> list:
@@ -84,6 +87,7 @@ def parse(html: str) -> list:
     """
     root: list = ["", False, []]
     stack, text = [root], []
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         if text:
@@ -92,10 +96,13 @@ def parse(html: str) -> list:
             text.clear()
 
     def close(names: str, within: frozenset[str] = frozenset()) -> None:
+        if not any(opened[name] for name in names.split()):
+            return
         for at in range(len(stack) - 1, 0, -1):
             name = stack[at][0].partition(".")[0]
             if name in names.split():
                 end_block()
+                opened.subtract(e[0].partition(".")[0] for e in stack[at:])
                 del stack[at:]
                 return
             if name in within:
@@ -118,7 +125,7 @@ def parse(html: str) -> list:
             close(name)
             continue
         if stack[-1][0].partition(".")[0] == "p":
-            stack.pop()
+            close("p")
         if name in _CLOSES:
             close(_CLOSES[name], frozenset(("ul", "ol", "dl", "table", "select")))
         if name in VOID:
@@ -126,6 +133,7 @@ def parse(html: str) -> list:
         element = [*_named(name, token[4]), []]
         stack[-1][2].append(element)
         stack.append(element)
+        opened[name] += 1
     text.append(html[at:])
     end_block()
     _open_article(root)
@@ -173,91 +181,169 @@ def _open_article(page: list) -> None:
         max(held, key=lambda h: (h[1], h[0]))[2][1] = 0
 
 
-def wrapper_of(element: list) -> dict:
-    """The wrapper that fits one element: ``has`` child wrappers, ``text`` (fixed text, or True for a slot).
+class Part:
+    """An element of a wrapper, as ``n`` pages have it.
 
-    ``n`` is the number of pages known to have the element, ``size`` the length of all text right in it.
+    ``same`` is a hash of all text in it if that is alike wherever it stands,
+    ``own`` the length of the text right in it, and ``repeated`` says that a
+    page can have several in a row. In a page's own wrapper, ``element`` is
+    the page's element.
     """
-    found: dict = {"is": element[0], "aside": element[1], "n": 1, "size": 0, "has": []}
-    for child in element[2]:
-        if isinstance(child, str):
-            found["size"] += len(child)
-            fixed = child if len(child) <= _LONGEST_TEXT else xxhash.xxh3_128_hexdigest(child.encode("utf-8", "replace"))
-            found["text"] = True if "text" in found else fixed
-        elif not child[1]:
-            found["has"].append(wrapper_of(child))
-    found["has"] = _folded(found["has"])
-    return found
-
-
-def _folded(items: list[dict]) -> list[dict]:
-    """Fold elements of one kind into a repeated element where the first stands, so that each kind is there once."""
-    folded: dict[str, dict] = {}
-    for item in items:
-        kind = item["is"]
-        folded[kind] = aligned(folded[kind], item, same_page=True) | {"+": 1} if kind in folded else item
-    return [*folded.values()]
-
-
-def aligned(one: dict, other: dict, same_page: bool = False) -> dict:
-    """The wrapper that fits all that either of two wrappers of the same kind of element fits."""
-    pages = max(one["n"], other["n"]) if same_page else one["n"] + other["n"]
-    both = {"is": one["is"], "aside": one["aside"], "n": pages, "size": one["size"] + other["size"]}
-    both |= {mark: 1 for mark in "?+" if mark in one or mark in other}
-    texts = [w["text"] for w in (one, other) if "text" in w]
-    if texts:
-        both["text"] = texts[0] if len(texts) == 2 and texts[0] == texts[1] else True
-    left, right = list(one["has"]), list(other["has"])
-    items: list[dict] = []
-    while left and right:
-        if left[0]["is"] == right[0]["is"]:
-            items.append(aligned(left.pop(0), right.pop(0), same_page))
-            continue
-        # The nearest element that both have ends the mismatch; what stands before it is optional.
-        skip = {w["is"]: at for at, w in reversed([*enumerate(right[:_LOOK_AHEAD])])}
-        ends = [(at + skip[w["is"]], at, skip[w["is"]]) for at, w in enumerate(left[:_LOOK_AHEAD]) if w["is"] in skip]
-        _, i, j = min(ends, default=(0, min(len(left), _LOOK_AHEAD), min(len(right), _LOOK_AHEAD)))
-        items += [w | {"?": 1} for w in left[:i] + right[:j]]
-        del left[:i], right[:j]
-    both["has"] = _folded(items + [w | {"?": 1} for w in left + right])
-    return both
 
+    __slots__ = ("element", "kind", "n", "own", "parts", "repeated", "same")
 
-def _mass(wrapper: dict) -> float:
-    fixed = wrapper["n"] > 1 and wrapper.get("text") is not True
-    return wrapper["size"] * (FIXED_TEXT_SHARE if fixed else 1) + sum(map(_mass, wrapper["has"]))
+    def __init__(self, kind: str, n: int = 1, own: int = 0, same: str = "", repeated: bool = False, element: list | None = None):
+        self.kind, self.n, self.own, self.same, self.repeated, self.element = kind, n, own, same, repeated, element
+        self.parts: list[Part] = []
 
+    def in_order(self) -> list[tuple[int, Part]]:
+        """This part and all within it, each with the place in the list of the one around it."""
+        found, waiting = [], [(-1, self)]
+        while waiting:
+            around, part = waiting.pop()
+            waiting += [(len(found), inner) for inner in reversed(part.parts)]
+            found.append((around, part))
+        return found
 
-def article_path(wrapper: dict) -> list[str]:
-    """The way from a page's root to its article.
+    def to_json(self) -> str:
+        return json.dumps([[around, p.kind, p.n, p.own, p.same, p.repeated] for around, p in self.in_order()])
 
-    An ``article`` or ``main`` element leads there; without one, the way
-    follows the child with most text as long as that has most of the text.
-    """
-    marked: list[tuple[int, list[str]]] = []
+    @staticmethod
+    def from_json(text: str) -> Part:
+        parts: list[Part] = []
+        for around, *values in json.loads(text):
+            parts.append(Part(*values))
+            if around >= 0:
+                parts[around].parts.append(parts[-1])
+        return parts[0]
 
-    def search(node: dict, path: list[str]) -> None:
-        for child in node["has"]:
-            here = [*path, child["is"]]
-            if _ARTICLE.match(child["is"]):
-                marked.append((_mass(child), here))
-            search(child, here)
 
-    search(wrapper, [])
+#: What stands at one place of several wrappers: which of them has it, and the part.
+Column = list[tuple[int, Part]]
+
+
+def wrapper_of(page: list) -> Part:
+    """The wrapper that fits one page: its elements without the asides."""
+    whole = Part(page[0], element=page)
+    waiting = [whole]
+    while waiting:
+        part = waiting.pop()
+        part.parts = [Part(c[0], element=c) for c in part.element[2] if not isinstance(c, str) and not c[1]]
+        waiting += part.parts
+    for _, part in reversed(whole.in_order()):
+        texts = [c for c in part.element[2] if isinstance(c, str)]
+        part.own = sum(map(len, texts))
+        if held := [*texts, *(p.same for p in part.parts if p.same)]:
+            part.same = xxhash.xxh3_64_hexdigest("\n".join(held).encode("utf-8", "replace"))
+    return whole
+
+
+def aligned(one: Part, other: Part) -> Part:
+    """The wrapper that fits all pages that either of two wrappers fits."""
+    top: list[Part] = []
+    waiting: list[tuple[Column, list[Part]]] = [([(0, one), (1, other)], top)]
+    while waiting:
+        column, place = waiting.pop()
+        if len(column) == 1:
+            place.append(column[0][1])
+            continue
+        pages: dict[int, int] = {}
+        for side, part in column:
+            pages[side] = max(part.n, pages.get(side, 0))
+        same = {part.same for _, part in column}
+        several = len(pages) < len(column) or any(part.repeated for _, part in column)
+        own = sum(part.own for _, part in column)
+        both = Part(column[0][1].kind, sum(pages.values()), own, same.pop() if len(same) == 1 else "", several)
+        place.append(both)
+        columns = reduce(_side_by_side, ([[(side, inner)] for inner in part.parts] for side, part in column))
+        waiting += [(inner, both.parts) for inner in reversed(columns)]
+    return top[0]
+
+
+def _side_by_side(left: list[Column], right: list[Column]) -> list[Column]:
+    """Join two sequences. Elements with the same text belong together; mismatches are resolved between them."""
+    where = {(c[0][1].kind, c[0][1].same): at for at, c in enumerate(right) if c[0][1].same}
+    joined: list[Column] = []
+    i = j = 0
+    for at, column in enumerate(left):
+        other = where.get((column[0][1].kind, column[0][1].same), -1)
+        if other >= j:
+            joined += [*_resolved(left[i:at], right[j:other]), column + right[other]]
+            i, j = at + 1, other + 1
+    return joined + _resolved(left[i:], right[j:])
+
+
+def _resolved(left: list[Column], right: list[Column]) -> list[Column]:
+    """Pair elements of one kind from both ends. Between them, each kind becomes one optional or repeated element.
+
+    Neighbours of a kind that is in the mismatch are folded into it.
+    """
+    one, other = ([column[0][1].kind for column in side] for side in (left, right))
+    shorter, start, end = min(len(one), len(other)), 0, 0
+    while start < shorter and one[start] == other[start]:
+        start += 1
+    while end < shorter - start and one[-1 - end] == other[-1 - end]:
+        end += 1
+    odd = {*one[start : len(one) - end], *other[start : len(other) - end]}
+    while start and one[start - 1] in odd:
+        start -= 1
+    while end and one[-end] in odd:
+        end -= 1
+    folded: dict[str, Column] = {}
+    for column in left[start : len(one) - end] + right[start : len(other) - end]:
+        folded.setdefault(column[0][1].kind, []).extend(column)
+    first = [a + b for a, b in zip(left[:start], right[:start], strict=True)]
+    last = [a + b for a, b in zip(left[len(one) - end :], right[len(other) - end :], strict=True)]
+    return [*first, *folded.values(), *last]
+
+
+def _is_fixed(part: Part) -> bool:
+    return part.n > 1 and part.same != ""
+
+
+def article_path(wrapper: Part) -> tuple[list[Part], bool]:
+    """The parts from a page's root to its article, and whether an ``article`` or ``main`` element marks it.
+
+    Without such an element, the way follows the part with most text as long
+    as that has most of the text. Fixed text counts little.
+    """
+    parts = wrapper.in_order()
+    mass, depth = [0.0] * len(parts), [0] * len(parts)
+    for at in range(len(parts) - 1, -1, -1):
+        around, part = parts[at]
+        mass[at] += part.own * (FIXED_TEXT_SHARE if _is_fixed(part) else 1)
+        if around >= 0:
+            mass[around] += mass[at]
+    for at, (around, _) in enumerate(parts[1:], 1):
+        depth[at] = depth[around] + 1
+    marked = [at for at, (around, part) in enumerate(parts) if around >= 0 and _ARTICLE.match(part.kind)]
     if marked:
-        most = max(mass for mass, _ in marked)
-        return max((p for mass, p in marked if 2 * mass >= most), key=lambda p: ("article" in p[-1], len(p)))
-    path, node = [], wrapper
-    while node["has"]:
-        best = max(node["has"], key=_mass)
-        if "+" in best or best["is"].partition(".")[0] in TEXT_BLOCKS or 2 * _mass(best) <= _mass(node):
+        most = max(mass[at] for at in marked)
+        at = max((at for at in marked if 2 * mass[at] >= most), key=lambda at: ("article" in parts[at][1].kind, depth[at]))
+        path = []
+        while at >= 0:
+            path.append(parts[at][1])
+            at = parts[at][0]
+        return path[::-1], True
+    of_part = {id(part): mass[at] for at, (_, part) in enumerate(parts)}
+    path = [wrapper]
+    while path[-1].parts:
+        best = max(path[-1].parts, key=lambda part: of_part[id(part)])
+        # One page alone doesn't tell neighbours of one kind apart.
+        alike = best.repeated or best.n == 1 and sum(part.kind == best.kind for part in path[-1].parts) > 1
+        if alike or best.kind.partition(".")[0] in TEXT_BLOCKS or 2 * of_part[id(best)] <= of_part[id(path[-1])]:
             break
-        node = best
-        path.append(node["is"])
-    return path
+        path.append(best)
+    return path, False
+
 
+def _matches(around: Part, page: Part) -> list[tuple[list[Part], list[Part]]]:
+    """Which parts of a wrapper's element the parts of a page's element are, in page order."""
+    columns = _side_by_side([[(0, part)] for part in around.parts], [[(1, part)] for part in page.parts])
+    return [([p for side, p in c if not side], [p for side, p in c if side]) for c in columns]
 
-def main_text(html: str | None, wrapper: dict | None) -> str:
+
+def main_text(html: str | None, wrapper: Part | None) -> str:
     """All blocks of a page's article, in page order, with an empty line between them.
 
     A page that has no text where its host's others have their article is
@@ -265,36 +351,60 @@ def main_text(html: str | None, wrapper: dict | None) -> str:
     """
     if not html:
         return ""
-    page = parse(html)
-    for known in (wrapper, None):
-        blocks = _blocks_at(page, article_path(known or wrapper_of(page)))
-        if blocks:
+    page = wrapper_of(parse(html))
+    for known in (wrapper, page):
+        if known and (blocks := _article_blocks(page, known)):
             return "\n\n".join(blocks)
-    return "\n\n".join(_blocks_at(page, []))
+    return "\n\n".join(_blocks([page.element], set()))
 
 
-def _blocks_at(page: list, path: list[str]) -> list[str]:
-    nodes, blocks = [page], []
-    for step in path:
-        nodes = [c for e in nodes for c in e[2] if not isinstance(c, str) and c[0] == step and not c[1]]
-    for element in nodes:
-        _fill(element, blocks)
-    return blocks
+def _article_blocks(page: Part, wrapper: Part) -> list[str]:
+    path, marked = article_path(wrapper)
+    found = [page]
+    for around, step in pairwise(path):
+        if marked:
+            found = [part for outer in found for part in outer.parts if part.kind == step.kind]
+        else:
+            found = [part for outer in found for known, own in _matches(around, outer) if step in known for part in own]
+    around_it = set() if marked else {id(part.element) for outer in found for part in _surroundings(path[-1], outer)}
+    return _blocks([part.element for part in found], around_it)
+
+
+def _surroundings(around: Part, page: Part) -> list[Part]:
+    """What stands before and after an unmarked article in the same element.
+
+    These are parts with the same text on all pages, and what only some pages have outside them.
+    """
+    known = {id(own): parts for parts, owns in _matches(around, page) for own in owns}
+
+    def edge(parts: list[Part]) -> list[Part]:
+        end = 0
+        for at, part in enumerate(parts, 1):
+            usual = [p for p in known[id(part)] if p.n == around.n]
+            if usual and all(map(_is_fixed, usual)) and part.kind.partition(".")[0] not in _ARTICLE_BLOCKS:
+                end = at
+            elif usual:
+                break
+        return parts[:end]
+
+    before = edge(page.parts)
+    return before + edge(page.parts[::-1]) if len(before) < len(page.parts) else []
 
 
-def _fill(element: list, blocks: list[str]) -> None:
-    for child in element[2]:
-        if isinstance(child, str):
-            blocks.append(child)
-        elif not child[1]:
-            _fill(child, blocks)
+def _blocks(elements: list[list], without: set[int]) -> list[str]:
+    """The texts in ``elements`` in page order, but for asides and the elements whose ids are in ``without``."""
+    blocks, waiting = [], elements[::-1]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, str):
+            blocks.append(item)
+        else:
+            waiting += [c for c in reversed(item[2]) if isinstance(c, str) or not c[1] and id(c) not in without]
+    return blocks
 
 
 def _together(wrappers: list[str]) -> str:
-    found: dict | None = None
-    for text in sorted(wrappers):
-        found = aligned(found, json.loads(text)) if found else json.loads(text)
-    return json.dumps(found)
+    return reduce(aligned, map(Part.from_json, sorted(wrappers))).to_json()
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -304,14 +414,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """
 
     def of_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[str, dict] = {}
+        found: dict[str, Part] = {}
         for batch in batches:
             for host, html in zip(batch["host"], batch["html"], strict=True):
                 own = wrapper_of(parse(html))
                 found[host] = aligned(found[host], own) if host in found else own
         if found:
             part = TaskContext.get().partitionId()
-            yield pd.DataFrame({"host": [*found], "part": part, "wrapper": [json.dumps(w) for w in found.values()]})
+            yield pd.DataFrame({"host": [*found], "part": part, "wrapper": [w.to_json() for w in found.values()]})
 
     @F.pandas_udf("string")
     def together(wrappers: pd.Series) -> pd.Series:
@@ -339,7 +449,7 @@ def main_texts(pages: DataFrame, broadcast_bytes: int = 16_000_000) -> DataFrame
 
     @F.pandas_udf("string")
     def extract(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        known = {w: json.loads(w) for w in wrapper.dropna().unique()}
+        known = {w: Part.from_json(w) for w in wrapper.dropna().unique()}
         return pd.Series([main_text(h, known.get(w)) for h, w in zip(html, wrapper, strict=True)], dtype=object)
 
     joined = located.join(F.broadcast(wrappers) if size <= broadcast_bytes else wrappers, "host", "left")

@@ -1,7 +1,6 @@
-import json
 from functools import reduce
 
-from cohortlake.llm.page_wrappers import aligned, article_path, infer_wrappers, main_text, main_texts, parse, wrapper_of
+from cohortlake.llm.page_wrappers import Part, aligned, article_path, infer_wrappers, main_text, main_texts, parse, wrapper_of
 from cohortlake.llm.url_model import Rule, judged_urls
 
 PAGE = (
@@ -20,10 +19,11 @@ def test_the_article_comes_out_in_blocks():
 def test_wrappers_fold_repeats_and_mark_what_is_optional():
     one = wrapper_of(parse("<main><h2>a</h2><p>b</p><p>c</p></main>"))
     both = aligned(one, wrapper_of(parse("<main><h2>a</h2><table><tr><td>1</table><p>d</p></main>")))
-    heading, table, block = both["has"][0]["has"]
-    assert heading["text"] == "a" and "?" not in heading
-    assert "?" in table and "+" in block and block["text"] is True
-    assert article_path(both) == ["main"]
+    heading, *others = both.parts[0].parts
+    assert heading.same and heading.n == both.n == 2
+    table, block = sorted(others, key=lambda part: part.kind, reverse=True)
+    assert table.n == 1 and block.repeated and block.n == 2 and not block.same
+    assert [part.kind for part in article_path(both)[0]] == ["", "main"]
 
 
 def test_pages_of_a_host_share_a_wrapper(spark):
@@ -42,7 +42,7 @@ def test_pages_of_a_host_share_a_wrapper(spark):
 
 def test_wrappers_are_plain_json():
     own = wrapper_of(parse(PAGE.format(1)))
-    assert json.loads(json.dumps(own)) == own
+    assert Part.from_json(own.to_json()).to_json() == own.to_json()
 
 
 def _host_wrapper(pages):
@@ -89,7 +89,7 @@ def test_a_wrapper_does_not_grow_with_the_number_of_pages():
     html = "<body class='page-{0}'><div id='box-{0}' class='c{0} box'><article id='post-{0}' class='post-{0} post'>{1}</article></div>"
     kinds = ("<p>Text {0}</p>", "<h2>Part {0}</h2>", "<ul><li>Item {0}</ul>", "<blockquote>Quote {0}</blockquote>")
     pages = [html.format(i, "".join(kinds[(i * k * k + k) % 4].format(i) for k in range(i % 13 + 4))) for i in range(300)]
-    few, many = (len(json.dumps(_host_wrapper(pages[:n]))) for n in (30, 300))
+    few, many = (len(_host_wrapper(pages[:n]).to_json()) for n in (30, 300))
     assert many < 1.2 * few
     assert "Text 7" in main_text(pages[7], _host_wrapper(pages))
 
@@ -97,7 +97,25 @@ def test_a_wrapper_does_not_grow_with_the_number_of_pages():
 def test_wrappers_of_many_parts_become_one_for_each_host(spark):
     pages = spark.range(200).selectExpr("concat('h', id % 2) AS host", "concat('<article><p>Text ', id, '</p></article>') AS html")
     found = infer_wrappers(pages.repartition(70)).collect()
-    assert sorted((r["host"], json.loads(r["wrapper"])["n"]) for r in found) == [("h0", 100), ("h1", 100)]
+    assert sorted((r["host"], Part.from_json(r["wrapper"]).n) for r in found) == [("h0", 100), ("h1", 100)]
+
+
+def test_the_article_of_plain_blocks_is_what_differs_between_pages(spark):
+    html = "<body>{1}<div>Home News Contact</div><div><h1>Story {0}</h1><p>Text {0}</p></div>{2}<div>Copyright by us</div></body>"
+    more = {3: ("<div>We use cookies</div>", ""), 4: ("", "<div>More of story 4</div>")}
+    pages = [html.format(i, *more.get(i, ("", ""))) for i in range(20)]
+    assert main_text(pages[1], None) != "Story 1\n\nText 1"  # one page alone doesn't tell
+    rows = spark.createDataFrame([(i, "http://a.example/", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_texts(rows.repartition(4)).collect()}
+    assert all(found[i] == f"Story {i}\n\nText {i}" for i in range(20) if i != 4)
+    assert found[4] == "Story 4\n\nText 4\n\nMore of story 4"
+
+
+def test_pages_nested_to_any_depth_give_their_text():
+    deep = "<div>" * 100_000 + "<p>Deep text</p>"
+    wrapper = _host_wrapper([deep, deep.replace("Deep", "Other"), "<div><p>Short</p></div>"])
+    assert main_text(deep, None) == main_text(deep, Part.from_json(wrapper.to_json())) == "Deep text"
+    assert main_text("<article>" + deep + "</section>" * 100_000 + "</article>", None) == "Deep text"
 
 
 RULES = [Rule("block", "net", "/"), Rule("allow", "good.net", "/en/"), Rule("allow", "org", "/")]
