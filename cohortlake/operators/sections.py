@@ -48,14 +48,9 @@ def tag_sections(
     )
     filled = marked.withColumn("__local", F.last("__marker", ignorenulls=True).over(in_block))
 
-    # One row per block that contains a marker: the block's last marker.
-    block_last = (
-        marked.filter(F.col("__marker").isNotNull())
-        .groupBy("__block")
-        .agg(F.max_by("__marker", F.col(ordinal)).alias("__block_last"))
-    )
-    # Every block present, with the marker carried in from earlier blocks.
-    blocks = marked.select("__block").distinct().join(block_last, "__block", "left")
+    # One row per block: its last marker, if it has any, and from that the marker carried in from earlier blocks.
+    marked_at = F.when(F.col("__marker").isNotNull(), F.col(ordinal))
+    blocks = marked.groupBy("__block").agg(F.max_by("__marker", marked_at).alias("__block_last"))
     earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.select(
         "__block", F.last("__block_last", ignorenulls=True).over(earlier).alias("__carried")

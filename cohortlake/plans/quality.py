@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions import outcomes, text
 from cohortlake.operators.checks import column_profile, distinct_with_null, preview_table, profile_schema
-from cohortlake.operators.joins import maybe_broadcast
+from cohortlake.operators.joins import join_spread
 from cohortlake.plans import silver
 
-# Largest manifest, in files, that is broadcast to the raw scan.
-MANIFEST_BROADCAST_ROWS = 1_000_000
-
 SECONDS_PER_DAY = 24 * 60 * 60
 
 
@@ -163,18 +160,10 @@ def landing_file_reconciliation(raw: DataFrame, manifest: DataFrame) -> DataFram
     )
 
 
-def _with_manifest(raw: DataFrame, manifest: DataFrame, cols) -> DataFrame:
-    files = maybe_broadcast(manifest.select(*cols), MANIFEST_BROADCAST_ROWS)
-    return raw.join(files, raw["source_file"] == files["file_name"], "inner")
-
-
 def late_landed_lines(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines that landed more than a day after their file was registered."""
-    joined = _with_manifest(
-        raw.select("source_file", "line_no", "landed_at"),
-        manifest,
-        ["file_name", F.col("landed_at").alias("file_landed_at")],
-    )
+    registered = manifest.select(F.col("file_name").alias("source_file"), F.col("landed_at").alias("file_landed_at"))
+    joined = join_spread(raw.select("source_file", "line_no", "landed_at"), registered, "source_file")
     delay_us = F.unix_micros("landed_at") - F.unix_micros("file_landed_at")
     return (
         joined.filter(delay_us > SECONDS_PER_DAY * 1_000_000)
@@ -190,13 +179,18 @@ def late_landed_lines(raw: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def feed_quality_summary(raw: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per sending feed: files with lines, lines, and the share the silver cleaning rejects."""
+    """Per sending feed: files with lines, lines, and the share the silver cleaning rejects.
+
+    Lines are counted per file before they meet the manifest.
+    """
     lines = silver.clean_encounter_lines(raw).withColumn("reason", silver.reject_reason())
-    joined = _with_manifest(lines.select("source_file", "reason"), manifest, ["file_name", "feed_id"])
-    return joined.groupBy("feed_id").agg(
-        F.count_distinct("source_file").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("rejected"),
+    per_file = lines.groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
+    )
+    return per_file.join(manifest.select("file_name", "feed_id"), "file_name").groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("lines").alias("lines"),
+        F.sum("rejected").alias("rejected"),
     ).withColumn("reject_rate", F.col("rejected").cast("double") / F.col("lines").cast("double"))
 
 
