@@ -13,7 +13,7 @@ both word ends. Everything else only separates words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from cohortlake.llm.samples import bounded_sample, pieces
+from cohortlake.llm.samples import pieces
 
 UNDETERMINED = "und"
 WORD_BITS = 64
 GRAM_LENGTHS = (2, 3, 4)
 PROBES = 3
+COUNTED_GRAMS = 1 << 21
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,26 +118,37 @@ class LanguageFilters:
         return self.languages[best], score, float(hits[best] / len(hashes) + len(hashes) ** -0.5)
 
 
+def _blocks(texts: Iterable[str]) -> Iterator[np.ndarray]:
+    """The n-gram hashes of all texts, joined into arrays of about ``COUNTED_GRAMS``, so that long texts need little memory."""
+    block, size = [], 0
+    for text in texts:
+        block.append(gram_hashes(text))
+        size += len(block[-1])
+        if size >= COUNTED_GRAMS:
+            yield np.concatenate(block)
+            block, size = [], 0
+    if size:
+        yield np.concatenate(block)
+
+
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for language, texts in batch.groupby("lang")["text"]:
-            grams, counts = np.unique(np.concatenate([gram_hashes(t) for t in texts]), return_counts=True)
-            yield pd.DataFrame({"lang": language, "gram": grams.view(np.int64), "n": counts})
+            for block in _blocks(texts):
+                grams, counts = np.unique(block, return_counts=True)
+                yield pd.DataFrame({"lang": language, "gram": grams.view(np.int64), "n": counts})
 
 
-def fit_language_filters(
-    documents: DataFrame, sample_rows: int = 20_000, min_share: float = 1e-4
-) -> LanguageFilters:
-    """Learn filters from ``documents`` (text, lang).
+def fit_language_filters(documents: DataFrame, min_share: float = 1e-4) -> LanguageFilters:
+    """Learn filters from all ``documents`` (text, lang).
 
-    At most about ``sample_rows`` rows are read. An n-gram enters a language's
-    filter if it makes up at least ``min_share`` of the n-grams seen in that
-    language, which bounds every filter by ``1 / min_share`` entries. Rows
-    without text or lang are left out; with no rows left, every text is
-    undetermined.
+    An n-gram enters a language's filter if it makes up at least ``min_share``
+    of the n-grams in that language, which bounds every filter by
+    ``1 / min_share`` entries. Rows without text or lang are left out; with no
+    rows left, every text is undetermined.
     """
     rows = documents.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    counted = bounded_sample(rows, sample_rows, "text").mapInPandas(_count_grams, "lang string, gram long, n long")
+    counted = rows.mapInPandas(_count_grams, "lang string, gram long, n long")
     counts = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= min_share * F.col("total"))
@@ -157,13 +169,13 @@ def language_of(filters: LanguageFilters) -> Callable[[Column | str], Column]:
     return identify
 
 
-def least_familiar(documents: DataFrame, identify: Callable[[Column | str], Column], sample_rows: int = 20_000) -> float:
+def least_familiar(documents: DataFrame, identify: Callable[[Column | str], Column]) -> float:
     """How familiar a text has to be to count as written in a learned language.
 
-    That is half of what 99 in 100 texts of known language reach, among at most about ``sample_rows``.
+    That is half of what 99 in 100 of all texts of known language reach.
     """
-    rows = documents.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    familiar = bounded_sample(rows, sample_rows, "text").select(identify("text")["familiar"].alias("familiar"))
+    rows = documents.where("text IS NOT NULL AND lang IS NOT NULL")
+    familiar = rows.select(identify("text")["familiar"].alias("familiar"))
     return (familiar.agg(F.percentile_approx("familiar", 0.01)).first()[0] or 0.0) / 2
 
 

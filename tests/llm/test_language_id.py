@@ -1,6 +1,6 @@
 import numpy as np
 
-from cohortlake.llm.language_id import LanguageFilters, fit_language_filters, gram_hashes, language_of
+from cohortlake.llm.language_id import LanguageFilters, fit_language_filters, gram_hashes, language_of, least_familiar
 from corpus_pipeline import identified_language
 
 ENGLISH = "the weather was fine and they walked along the river for an hour"
@@ -53,3 +53,15 @@ def test_texts_in_unknown_languages_go(spark, documents):
     foreign = ["これは知らない言語の文章です。" * 3, "Ez egy magyar szöveg, amelyet nem ismerünk, és sokáig tart"]
     rows = documents([ENGLISH, GERMAN, ENGLISH.upper() + " 1999", "the river", *foreign], ["en", "de", "en", None, None, None])
     assert sorted(r["doc_id"] for r in identified_language(spark, rows, "").collect()) == [0, 1, 2, 3]
+
+
+def test_every_text_counts_however_many_there_are(spark, documents):
+    rare = {f"l{i:02}": chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i) for i in range(20)}  # made-up languages of one text each
+    many = spark.range(60_000).selectExpr("concat('the river ', id) AS text", "'en' AS lang")
+    rows = many.unionByName(documents([*rare.values()], [*rare]).select("text", "lang"))
+    filters = fit_language_filters(rows)
+    assert filters.languages == ("en", *rare)
+    unlike = spark.range(700).selectExpr("concat('qxz', id) AS text", "'en' AS lang")
+    known = many.unionByName(unlike)
+    reached = known.select(language_of(filters)("text")["familiar"].alias("f")).toPandas()["f"].sort_values().to_numpy()
+    assert least_familiar(known, language_of(filters)) == reached[int(np.ceil(len(reached) / 100)) - 1] / 2
