@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from cohortlake.sources.store import materialize
 
 CELL_BITS = 8
-#: Rows whose texts are looked at for the borders between cells. They shift borders, never lose a row.
-SAMPLED_ROWS = 20_000
 
 
 def hilbert_index(cells: np.ndarray, bits: int = CELL_BITS) -> np.ndarray:
@@ -50,11 +48,24 @@ def hilbert_index(cells: np.ndarray, bits: int = CELL_BITS) -> np.ndarray:
 
 
 def _text_edges(rows: DataFrame, column: str) -> list[str]:
-    """The values that cut a text column into equally full cells, from a sample of about ``SAMPLED_ROWS`` rows."""
-    share = SAMPLED_ROWS / max(rows.count(), SAMPLED_ROWS)
-    sampled = rows.sample(share, seed=1).select(F.coalesce(column, F.lit("")).alias("value"))
-    values = sorted(row["value"] for row in sampled.collect())
-    return [values[len(values) * at // 2**CELL_BITS] for at in range(1, 2**CELL_BITS)] if values else []
+    """The values that cut a text column into equally full cells: every value's rows count."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(F.coalesce(column, F.lit("")).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    # The part of each value must be the same in both passes below, so it is written down once.
+    ranged = materialize(counts.repartitionByRange(parts, "value").withColumn("part", F.spark_partition_id()))
+    sizes = ranged.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    total, cells = sum(r["n"] for r in sizes), 2**CELL_BITS
+    if not total:
+        return []
+    before = np.cumsum([0, *[r["n"] for r in sizes]]).tolist()
+    offsets = rows.sparkSession.createDataFrame([(r["part"], n) for r, n in zip(sizes, before)], "part int, before long")
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("value")) + F.col("before")
+    placed = ranged.join(F.broadcast(offsets), "part").select("value", "n", upto.alias("upto"))
+    # Cell ``at`` begins at row ``total * at // cells`` in the order of values.
+    first = F.greatest(F.lit(1), F.expr(f"((upto - n) * {cells} + {total - 1}) div {total}"))
+    after = F.least(F.lit(cells), F.expr(f"(upto * {cells} + {total - 1}) div {total}"))
+    borders = placed.select("value", (after - first).alias("times")).where("times > 0").collect()
+    return sorted(r["value"] for r in borders for _ in range(r["times"]))
 
 
 def _number_edges(rows: DataFrame, column: str) -> list[float]:

@@ -1,6 +1,6 @@
 import numpy as np
 
-from cohortlake.llm.hilbert_shards import hilbert_index, with_shards
+from cohortlake.llm.hilbert_shards import _text_edges, hilbert_index, with_shards
 
 
 def test_the_curve_visits_every_cell_by_single_steps():
@@ -33,3 +33,10 @@ def test_long_common_beginnings_are_told_apart(spark):
     assert list(found.columns) == ["id", "source", "rank", "curve", "shard", "slot"]
     assert (found["rank"] == found["id"]).all()
     assert (found.groupby("shard")["source"].nunique() == 1).all() and found["curve"].nunique() == 4
+
+
+def test_text_cells_are_equally_full_over_all_rows(spark):
+    for n in (0, 5, 40_000):
+        rows = spark.range(n).selectExpr("CASE WHEN id % 3 > 0 THEN lpad(string(id * 7919 % 40009), 5, '0') WHEN id % 2 > 0 THEN 'x' END AS kind")
+        values = sorted(r["kind"] or "" for r in rows.collect())
+        assert _text_edges(rows, "kind") == ([values[n * at // 256] for at in range(1, 256)] if n else [])
