@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortlake.llm.quality_discriminant import fit_quality_discriminant, quality_of
 from cohortlake.llm.rule_outliers import calibrated_threshold, fit_rule_model, judged_by
@@ -69,3 +70,23 @@ def test_without_labels_only_the_fixed_rules_reject(spark, documents):
     assert rows.where(~judge("text")["kept"] & ~judge("text")["base_failed"]).isEmpty()
     assert calibrated_threshold(np.array([0.4, 0.9]), np.array([True, True]), 0.1) == 1.0
     assert len(pd.DataFrame(judge.func(pd.Series([], dtype=object)))) == 0
+
+
+def test_every_label_counts_for_the_threshold(spark, documents):
+    rows, labels = _corpus(documents, spark)
+    texts = {r["doc_id"]: r["text"] for r in rows.collect()}
+    good, bad = texts[0], texts[90]
+    # Made-up texts: the few bad ones among many labels decide.
+    many = spark.range(50_000).selectExpr("id AS doc_id", "id % 10000 = 7 AS odd").select(
+        "doc_id", F.when(F.col("odd"), bad).otherwise(good).alias("text"), (~F.col("odd")).cast("int").alias("quality")
+    )
+    model = fit_rule_model(many, many)
+    judged = model.judge(pd.Series([good, bad]))
+    assert judged["kept"].tolist() == [True, False]
+
+
+def test_scores_that_stand_for_many_rows_count_as_often():
+    scores, good, rows = np.array([0.2, 0.5, 0.6, 0.9]), np.array([True, True, False, False]), np.array([900, 3, 5, 2])
+    for lost in (0.0, 0.01):
+        repeated = calibrated_threshold(np.repeat(scores, rows), np.repeat(good, rows), lost)
+        assert calibrated_threshold(scores, good, lost, rows) == repeated == 0.55
