@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from cohortlake.plans import drift, visits
+from cohortlake.sources import tables
 from cohortlake.sources.schemas import ENCOUNTER_DATES, RAW_ENCOUNTERS
 
 
@@ -74,6 +75,12 @@ def test_curve_falls_at_each_readmission(raw, dates):
     assert [r.not_readmitted for r in got] == pytest.approx([2 / 3, 1 / 3])
 
 
+def test_labels_are_compared_without_reading_the_lines_again(spark, sf0001, capsys):
+    labelled = visits.stated_and_derived_outcomes(tables.raw_encounters(spark, sf0001), tables.encounter_dates(spark, sf0001))
+    labelled.explain()
+    assert "raw_encounters" not in capsys.readouterr().out
+
+
 def test_drift_is_the_distance_to_the_month_before(spark):
     def line(no, month, race):
         row = dict.fromkeys(RAW_ENCOUNTERS.names) | {"source_file": "f", "line_no": no, "race": race}
