@@ -13,7 +13,7 @@ from cohortlake.jobs import quality as quality_jobs
 from cohortlake.jobs import refresh as refresh_jobs
 from cohortlake.plans import gold, history, lookups, refresh, silver
 from cohortlake.sources import landing, tables
-from cohortlake.sources.schemas import LANDING_FILES
+from cohortlake.sources.schemas import LANDING_FILES, RAW_ENCOUNTERS
 from cohortlake.sources.store import LayerStore, SchemaChanged, content_checks
 
 from compare import same_rows
@@ -130,6 +130,26 @@ def test_ingest_loads_each_line_once_and_releases_files_announced_late(spark, sf
     assert landing.announced(lines, early).count() == expected.count() - held.count()
 
 
+def test_ingest_and_many_announced_files_move_no_single_line(spark, scratch_dir, capsys):
+    landing_dir, kept, checkpoint = (os.path.join(scratch_dir, x) for x in ("landing", "kept", "checkpoint"))
+    # Made-up lines, of which the first ten land twice.
+    no = F.col("id") % 500
+    rows = spark.range(510).select(
+        *[{"line_no": no, "source_file": F.lit("f7")}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_ENCOUNTERS]
+    )
+    rows.coalesce(1).write.parquet(landing_dir)
+    landing.ingest_landed_files(spark, landing_dir, kept, checkpoint)
+    lines = landing.kept_lines(spark, kept)
+    assert sorted(r.line_no for r in lines.collect()) == list(range(500))
+    assert lines.where("line_no >= 10").select(F.input_file_name()).distinct().count() == 1
+
+    manifest = spark.range(150_000).select(F.concat(F.lit("f"), "id").alias("file_name"))
+    announced = landing.announced(lines, manifest)
+    announced.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert announced.count() == 500
+
+
 def test_a_failed_read_of_kept_lines_stops_the_ingest(spark, sf0001, scratch_dir):
     landing_dir, kept, checkpoint = (os.path.join(scratch_dir, x) for x in ("landing", "kept", "checkpoint"))
     raw = tables.raw_encounters(spark, sf0001).limit(20)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions import text
 from cohortlake.operators import filters, ordering, rates
 from cohortlake.operators.checks import check_unique_key, column_profile, preview_table, profile_schema
-from cohortlake.operators.dedupe import keep_first, latest_per_key
+from cohortlake.operators.dedupe import keep_first, latest_per_key, without_copies
 from cohortlake.operators.sections import tag_sections
 
 
@@ -42,6 +42,16 @@ def test_dedupe_with_a_hot_key(spark):
     assert {tuple(r) for r in keep_first(df, ["k"], ["t"]).collect()} == {("hot", 0, "v0"), ("cold", 1, "only")}
 
 
+def test_only_rows_with_copies_move(spark):
+    rows = [(f"k{i}", i, None) for i in range(90)] + [("hot", 1, "x")] * 200 + [(None, None, "y")] * 3 + [("k1", None, "z")]
+    df = spark.createDataFrame(rows, "k string, t int, v string").repartition(5).withColumn("home", F.spark_partition_id())
+    columns = ["k", "t", "v"]
+    for most in (0, 100):
+        got = without_copies(df, ["k", "t"], most)
+        assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, df.select(columns).distinct().collect()))
+    assert got.where("v IS NULL AND home <> spark_partition_id()").isEmpty()
+
+
 def test_rates_and_shares(spark):
     df = spark.createDataFrame([("a", "<30"), ("a", None), ("b", "NO")], "g string, r string")
     event = F.coalesce(F.col("r") == "<30", F.lit(False))
