@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlake.operators.dedupe import without_copies
 from cohortlake.sources.schemas import LINE_KEY, RAW_ENCOUNTERS
+from cohortlake.sources.store import materialize
 
 # Columns that name a row or its landing; their values differ from month to month by nature.
 IDENTIFYING_COLUMNS = ("encounter_id", "patient_nbr", *LINE_KEY, "landed_at")
@@ -23,21 +25,22 @@ def monthly_value_drift(raw: DataFrame) -> DataFrame:
     values found again; so one ordered look back per value is enough.
     """
     utc_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("landed_at") / _DAY_MICROS).cast("int"))
-    lines = raw.dropDuplicates(list(LINE_KEY)).withColumn("month", F.trunc(utc_day, "month"))
-    # One row per calendar month, small enough for every task.
-    in_time = Window.partitionBy().orderBy("month")
-    months = (
-        lines.groupBy("month")
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .withColumn("month_before", F.lag("month").over(in_time))
-        .withColumn("lines_before", F.lag("lines").over(in_time))
-    )
+    lines = without_copies(raw, LINE_KEY).withColumn("month", F.trunc(utc_day, "month"))
     cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in WATCHED_COLUMNS]
-    counted = (
+    counted = materialize(
         lines.select("month", F.inline(F.array(*cells)))
         .groupBy("column_name", "value", "month")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+    # One row per calendar month, small enough for every task. Each line has one value in any column.
+    in_time = Window.partitionBy().orderBy("month")
+    months = (
+        counted.where(F.col("column_name") == WATCHED_COLUMNS[0])
+        .groupBy("month")
+        .agg(F.sum("rows").alias("lines"))
+        .withColumn("month_before", F.lag("month").over(in_time))
+        .withColumn("lines_before", F.lag("lines").over(in_time))
+    )
     of_value = Window.partitionBy("column_name", "value").orderBy("month")
     seen = counted.withColumn("last_seen", F.lag("month").over(of_value)).withColumn(
         "last_rows", F.lag("rows").over(of_value)

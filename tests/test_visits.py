@@ -93,3 +93,8 @@ def test_drift_is_the_distance_to_the_month_before(spark):
     race = [(r.month, r.lines, r.new_values, r.drift) for r in got if r.column_name == "race"]
     assert race == [(day("2025-03-01"), 2, 1, 0.5), (day("2025-04-01"), 1, 0, 1.0)]
     assert all(r.drift == 0 for r in got if r.column_name != "race")
+
+
+def test_drift_reads_counted_values_only(spark, sf0001, capsys):
+    drift.monthly_value_drift(tables.raw_encounters(spark, sf0001)).explain()
+    assert "raw_encounters" not in capsys.readouterr().out
