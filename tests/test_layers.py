@@ -105,6 +105,21 @@ def test_overlapping_refreshes_leave_whole_tables(spark, sf0001):
     assert gold_rows["readmissions_summary"] == all_rows["readmissions_summary"] == 1
 
 
+def test_jobs_that_publish_one_name_at_once_never_take_it_away(spark, scratch_dir):
+    stores = [LayerStore(spark, os.path.join(scratch_dir, f"lake{i}"), schemas={"silver": "silver_at_once"}) for i in range(8)]
+    for store in stores:
+        store.write(spark.range(3), "silver", "numbers")
+
+    def publish(store):
+        for _ in range(15):
+            store._name("silver", "numbers")
+            assert spark.table("silver_at_once.numbers").columns == ["id"]
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(publish, stores))
+    assert spark.table("silver_at_once.numbers").count() == 3
+
+
 def test_ingest_loads_each_line_once_and_releases_files_announced_late(spark, sf0001, scratch_dir):
     raw = tables.raw_encounters(spark, sf0001)
     files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
